@@ -140,3 +140,76 @@ def pii_exposure(spark: SparkSession, root: str) -> DataFrame:
 
 def lineage_access_gaps(spark: SparkSession, root: str) -> DataFrame:
     return A.lineage_access_gaps(_cat(spark, root))
+
+
+# Time ranges.
+def previous_end_time(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import intervals
+
+    return intervals.previous_end_time(_cat(spark, root))
+
+
+def overlapping_partitions(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import intervals
+
+    return intervals.overlapping_partitions(_cat(spark, root))
+
+
+def partition_time_gaps(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import intervals
+
+    return intervals.partition_time_gaps(_cat(spark, root))
+
+
+def check_no_overlap(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import intervals
+
+    return intervals.check_no_overlap(_cat(spark, root))
+
+
+# Lineage, for every version of the catalog as a root.
+def lineage_downstream(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import lineage
+
+    cat = _cat(spark, root)
+    return lineage.lineage_downstream(cat, lineage.all_version_roots(cat))
+
+
+def lineage_upstream(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import lineage
+
+    cat = _cat(spark, root)
+    return lineage.lineage_upstream(cat, lineage.all_version_roots(cat))
+
+
+def lineage_edges(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import lineage
+
+    cat = _cat(spark, root)
+    out = lineage.lineage_edges(cat, lineage.all_version_roots(cat))
+    return out.drop(*[c for c in out.columns if c.startswith("_")])
+
+
+def lineage_nodes(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import lineage
+
+    cat = _cat(spark, root)
+    return lineage.lineage_nodes(cat, lineage.all_version_roots(cat))
+
+
+def downstream_impact_counts(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import lineage
+
+    return lineage.downstream_impact_counts(_cat(spark, root))
+
+
+def lineage_components(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import lineage
+
+    return lineage.lineage_components(_cat(spark, root))
+
+
+def approx_downstream_reach(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import lineage
+
+    return lineage.approx_downstream_reach(_cat(spark, root))
