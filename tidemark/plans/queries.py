@@ -213,3 +213,28 @@ def approx_downstream_reach(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.operators import lineage
 
     return lineage.approx_downstream_reach(_cat(spark, root))
+
+
+# Integrity checks.
+def check_rows(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import checks
+
+    return checks.check_rows(_cat(spark, root))
+
+
+def check_unique(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import checks
+
+    return checks.check_unique(_cat(spark, root))
+
+
+def check_references(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import checks
+
+    return checks.check_references(_cat(spark, root))
+
+
+def check_exists(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import checks
+
+    return checks.check_exists(_cat(spark, root))
