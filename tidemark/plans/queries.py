@@ -238,3 +238,34 @@ def check_exists(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.operators import checks
 
     return checks.check_exists(_cat(spark, root))
+
+
+# Partition directories and the lake listing.
+def discover_partitions(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import partitions
+
+    return partitions.discover_catalog_partitions(_cat(spark, root))
+
+
+def probe_paths(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import partitions
+
+    return partitions.probe_partition_paths(_cat(spark, root))
+
+
+def check_partition_registered(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import partitions
+
+    return partitions.check_partition_registered(_cat(spark, root))
+
+
+def lake_catalog_reconcile(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import partitions
+
+    return partitions.lake_catalog_reconcile(_cat(spark, root))
+
+
+def parse_partition_paths(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import partitions
+
+    return partitions.parse_partition_paths(_cat(spark, root))
