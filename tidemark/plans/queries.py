@@ -269,3 +269,67 @@ def parse_partition_paths(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.operators import partitions
 
     return partitions.parse_partition_paths(_cat(spark, root))
+
+
+# Bulk changes decided against the stored catalog.
+def add_members(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import changes
+
+    return changes.add_members(_cat(spark, root))
+
+
+def add_datasets(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import changes
+
+    return changes.add_datasets(_cat(spark, root))
+
+
+def add_partitions(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import changes
+
+    return changes.add_partitions(_cat(spark, root))
+
+
+def add_connections(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import changes
+
+    return changes.add_connections(_cat(spark, root))
+
+
+def publish_versions(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import changes
+
+    return changes.publish_versions(_cat(spark, root))
+
+
+def add_versions(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import changes
+
+    return changes.add_versions(_cat(spark, root))
+
+
+def clone_versions(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import changes
+
+    return changes.clone_versions(_cat(spark, root))
+
+
+def queue_partitions(spark: SparkSession, root: str) -> DataFrame:
+    from pyspark.sql import functions as F
+
+    from tidemark.operators import changes
+
+    return changes.queue_partitions(_cat(spark, root), F.current_timestamp())
+
+
+def apply_statuses(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import changes
+
+    current, _rejected = changes.apply_statuses(_cat(spark, root))
+    return current
+
+
+def sync_partitions(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import partitions
+
+    return partitions.sync_partitions(_cat(spark, root))
