@@ -146,3 +146,16 @@ class Catalog:
 def load_catalog(spark: SparkSession, root: str, verify: bool = True) -> Catalog:
     """Open the catalog stored under ``root`` (one Parquet table per name)."""
     return Catalog(spark, root, verify)
+
+
+def stream_source(path: str) -> str:
+    """A streaming source path for a stored table.
+
+    A table stored as a folder of Parquet files is streamed from the folder. A
+    table stored as a single file is matched by a glob naming exactly that
+    file, since file streams read folders or globs.
+    """
+    if os.path.isdir(path) or "://" in path:
+        return path
+    head, name = os.path.split(path)
+    return os.path.join(head, name[:-1] + f"[{name[-1]}]")

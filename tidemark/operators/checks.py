@@ -70,26 +70,30 @@ def _row_rules(table: str, df: DataFrame) -> list[tuple[str, str, Column]]:
     return rules
 
 
+def failed_rules(table: str, df: DataFrame) -> Column:
+    """Array of (column, rule) structs for every rule the row breaks; empty when clean."""
+    checks = [F.when(F.coalesce(bad, F.lit(False)), F.struct(F.lit(col).alias("column"),
+                                                            F.lit(rule).alias("rule")))
+              for col, rule, bad in _row_rules(table, df)]
+    return F.filter(F.array(*checks), lambda x: x.isNotNull())
+
+
 def row_violations(table: str, df: DataFrame) -> DataFrame:
-    """(table, row_key, column, rule) for every rule a row of ``df`` breaks, with the row.
+    """(table, row_key, column, rule) for every rule a row of ``df`` breaks.
 
     All rules are evaluated in one projection; the failing ones are kept in an
     array and exploded, so a clean row produces nothing.
     """
-    checks = [F.when(F.coalesce(bad, F.lit(False)), F.struct(F.lit(col).alias("column"),
-                                                            F.lit(rule).alias("rule")))
-              for col, rule, bad in _row_rules(table, df)]
-    failed = F.filter(F.array(*checks), lambda x: x.isNotNull())
     return (df.select(F.lit(table).alias("table"), row_key(table).alias("row_key"),
-                      F.explode(failed).alias("_f"), F.struct(*df.columns).alias("_row"))
-            .select("table", "row_key", "_f.column", "_f.rule", "_row"))
+                      F.explode(failed_rules(table, df)).alias("_f"))
+            .select("table", "row_key", "_f.column", "_f.rule"))
 
 
 def check_rows(cat: Catalog, tables: Sequence[str] = ROW_RULE_TABLES) -> DataFrame:
     """Every row that breaks a required, length, order, range, time or enum rule."""
     out = None
     for t in tables:
-        found = row_violations(t, cat.table(t)).drop("_row")
+        found = row_violations(t, cat.table(t))
         out = found if out is None else out.unionByName(found)
     return out.distinct()
 

@@ -9,13 +9,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tidemark.catalog import load_catalog
+from tidemark.catalog import load_catalog as open_catalog
 from tidemark.operators import access as A
 from tidemark.operators import views as V
 
 
 def _cat(spark: SparkSession, root: str):
-    return load_catalog(spark, root)
+    return open_catalog(spark, root)
 
 
 # Listings.
@@ -333,3 +333,109 @@ def sync_partitions(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.operators import partitions
 
     return partitions.sync_partitions(_cat(spark, root))
+
+
+# Summaries.
+def status_change_counts(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import stats
+
+    return stats.status_change_counts(_cat(spark, root))
+
+
+def partition_size_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import stats
+
+    return stats.partition_size_quantiles(_cat(spark, root))
+
+
+def schema_diff(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import stats
+
+    return stats.schema_diff(_cat(spark, root))
+
+
+def pii_column_inventory(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import stats
+
+    return stats.pii_column_inventory(_cat(spark, root))
+
+
+def render_connections(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import stats
+
+    return stats.render_connections(_cat(spark, root))
+
+
+def version_detail(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import stats
+
+    return stats.version_detail(_cat(spark, root))
+
+
+# Jobs that write; outputs go to a fresh folder under the session's shared output folder.
+def load_catalog(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import jobs
+
+    return jobs.load_catalog_summary(_cat(spark, root))
+
+
+def catalog_ingest(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import jobs
+    from tidemark.session import work_dir
+
+    return jobs.catalog_ingest(spark, root, work_dir(spark, "catalog_ingest"))
+
+
+def dataset_listing_export(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import jobs
+    from tidemark.session import work_dir
+
+    return jobs.export_dataset_listing(_cat(spark, root), work_dir(spark, "dataset_listing"))
+
+
+def catalog_integrity_audit(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import jobs
+    from tidemark.session import work_dir
+
+    return jobs.run_integrity_audit(_cat(spark, root), work_dir(spark, "integrity_audit"))
+
+
+def verify_partitions(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.plans import jobs
+    from tidemark.session import work_dir
+
+    return jobs.verify_partitions(_cat(spark, root), work_dir(spark, "partition_statuses"))
+
+
+# Streams, drained to completion.
+def status_stream_apply(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.catalog import stream_source
+    from tidemark.session import work_dir
+    from tidemark.streaming import status
+
+    out = work_dir(spark, "status_stream")
+    cat = _cat(spark, root)
+    return status.apply_status_stream(spark, stream_source(cat.path_of("status_reports")),
+                                      f"{out}/tables", f"{out}/checkpoint")
+
+
+def late_status_reports(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.catalog import stream_source
+    from tidemark.session import work_dir
+    from tidemark.streaming import status
+
+    out = work_dir(spark, "late_reports")
+    cat = _cat(spark, root)
+    return status.late_reports_stream(spark, stream_source(cat.path_of("status_reports")),
+                                      f"{out}/tables", f"{out}/checkpoint")
+
+
+def listing_stream_register(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.catalog import stream_source
+    from tidemark.session import work_dir
+    from tidemark.streaming import listing
+
+    out = work_dir(spark, "listing_stream")
+    cat = _cat(spark, root)
+    return listing.register_listing_stream(cat, stream_source(cat.path_of("lake_listing")),
+                                           f"{out}/tables", f"{out}/checkpoint")
