@@ -59,9 +59,9 @@ def merge_keyed(target: DataFrame, updates: DataFrame, keys: Sequence[str],
 
     Merging the same updates again changes nothing.
     """
-    last = latest_per_key(updates, keys, order)
+    last = latest_per_key(updates, keys, order).select(*target.columns)
     kept = target.join(last.select(*keys), list(keys), "left_anti")
-    return kept.unionByName(last.select(*target.columns))
+    return kept.unionByName(last)
 
 
 class SnapshotTable:
@@ -109,8 +109,10 @@ class SnapshotTable:
         current = self.read(schema)
         if current is None:
             merged = latest_per_key(updates, keys, order)
+            if schema is not None:
+                merged = merged.select(*schema.fieldNames())
         else:
-            merged = merge_keyed(current, updates.select(*current.columns), keys, order)
+            merged = merge_keyed(current, updates, keys, order)
         written = self.write(merged)
         return self.spark.read.parquet(written)
 

@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark import schema as S
 from tidemark.catalog import Catalog
@@ -48,7 +49,8 @@ def register_listing_stream(cat: Catalog, source: str, out: str, checkpoint: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(join_path(seen_dir, f"batch_id={batch_id}"))
-        listing = (spark.read.schema(S.TABLES["lake_listing"].add("batch_id", "long"))
+        with_batch = T.StructType(S.TABLES["lake_listing"].fields + [T.StructField("batch_id", T.LongType())])
+        listing = (spark.read.schema(with_batch)
                    .parquet(seen_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id"))
         touched = _touched_versions(versions, partitions.listing_dirs(batch)).checkpoint()
         sub = cat.with_tables(
@@ -70,7 +72,10 @@ def register_listing_stream(cat: Catalog, source: str, out: str, checkpoint: str
     return table.read(_schema()).select(*[f.split()[0] for f in REGISTERED.split(", ")])
 
 
-def _schema():
-    from pyspark.sql import types as T
-
-    return T._parse_datatype_string(REGISTERED)
+def _schema() -> T.StructType:
+    return T.StructType([
+        T.StructField("hub_id", T.StringType()), T.StructField("dataset_id", T.StringType()),
+        T.StructField("version", T.IntegerType()), T.StructField("path", T.StringType()),
+        T.StructField("partition_values", T.ArrayType(T.StringType())),
+        T.StructField("row_count", T.LongType()), T.StructField("start_time", T.TimestampType()),
+        T.StructField("end_time", T.TimestampType())])
