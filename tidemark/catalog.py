@@ -27,6 +27,16 @@ def _strip_nullability(dt: T.DataType) -> T.DataType:
     return dt
 
 
+_VERIFIED: dict[tuple[str, float, str], bool] = {}
+
+
+def _stamp(path: str) -> float | None:
+    try:
+        return os.stat(path).st_mtime
+    except OSError:
+        return None
+
+
 def read_table(spark: SparkSession, path: str, schema: T.StructType, verify: bool = True) -> DataFrame:
     """Read a Parquet table with a declared schema, never an inferred one.
 
@@ -35,12 +45,18 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, verify: boo
     error rather than a silent cast or a column of nulls.
     """
     if verify:
-        stored = spark.read.parquet(path).schema
-        if _strip_nullability(stored) != _strip_nullability(schema):
-            raise SchemaMismatch(
-                f"{path}: stored schema {stored.simpleString()} differs from declared "
-                f"{schema.simpleString()}"
-            )
+        # A local file that was verified and has not changed since is not read again.
+        stamp = _stamp(path)
+        memo = (path, stamp, schema.json()) if stamp is not None else None
+        if memo is None or memo not in _VERIFIED:
+            stored = spark.read.parquet(path).schema
+            if _strip_nullability(stored) != _strip_nullability(schema):
+                raise SchemaMismatch(
+                    f"{path}: stored schema {stored.simpleString()} differs from declared "
+                    f"{schema.simpleString()}"
+                )
+            if memo is not None:
+                _VERIFIED[memo] = True
     return spark.read.schema(schema).parquet(path)
 
 

@@ -5,9 +5,10 @@ currently belongs to. Grants are ranked none < reader < writer < admin (never
 compared as text: ``writer`` sorts above ``admin``). A ``none`` grant never
 lowers another team's grant.
 
-The grant table is small (teams x hubs), so it is broadcast behind a size check
-into the membership join, and the per-(user, hub) maximum is a map-side
-combined aggregate.
+The grant table is small (teams x hubs); Spark broadcasts it into the
+membership join when its measured size is under the broadcast threshold (and
+adaptive execution checks again at run time), and the per-(user, hub) maximum
+is a map-side combined aggregate.
 """
 
 from __future__ import annotations
@@ -22,7 +23,6 @@ from tidemark.operators.common import (
     current_published,
     current_role_rows,
     live_memberships,
-    small,
 )
 from tidemark.operators.views import current_members, current_roles, list_hubs
 
@@ -40,7 +40,7 @@ def effective_access(cat: Catalog) -> DataFrame:
     members = live_memberships(cat).select("team_id", "user_id").distinct()
     roles = current_role_rows(cat).select(
         "team_id", "hub_id", access_rank(F.col("access_level")).alias("rank"))
-    return (members.join(small(roles), "team_id", "inner")
+    return (members.join(roles, "team_id", "inner")
             .groupBy("user_id", "hub_id").agg(F.max("rank").alias("rank"))
             .select("user_id", "hub_id", level_of_rank(F.col("rank")).alias("access_level")))
 
@@ -84,7 +84,7 @@ def readable_hubs(cat: Catalog) -> DataFrame:
     """For every user, the existing hubs the user may read, with hub and team names."""
     readers = (effective_access(cat).filter(access_rank(F.col("access_level")) >= 1)
                .select("user_id", F.col("hub_id").alias("id")))
-    return (readers.join(small(list_hubs(cat)), "id", "inner")
+    return (readers.join(list_hubs(cat), "id", "inner")
             .select("user_id", "id", "name", "team_id", "team_name", "created_at"))
 
 
@@ -92,15 +92,16 @@ def team_non_members(cat: Catalog) -> DataFrame:
     """For every team, the users who are not its current members.
 
     The result is by definition a product of teams and users minus live
-    memberships. Teams are a small fixed dimension, so they are broadcast
-    (after a size check) and every user row is expanded on its own executor;
-    the membership anti join is shuffled by (team, user).
+    memberships. Teams are a small fixed dimension: when their measured size
+    is under the broadcast threshold Spark broadcasts them and every user row
+    is expanded where it lies; the membership anti join is shuffled by
+    (team, user).
     """
     teams = cat.teams.select(F.col("id").alias("team_id"))
     users = cat.users.select("id", "email", "created_at")
     live = (cat.team_members.filter(F.col("deleted_at").isNull())
             .select("team_id", F.col("user_id").alias("id")).distinct())
-    return (users.crossJoin(small(teams))
+    return (users.crossJoin(teams)
             .join(live, ["team_id", "id"], "left_anti")
             .select("team_id", "id", "email", "created_at"))
 
@@ -153,7 +154,7 @@ def pii_exposure(cat: Catalog) -> DataFrame:
     readable = effective_access(cat).filter(access_rank(F.col("access_level")) >= 1)
     per_hub = pii_datasets(cat).groupBy("hub_id").agg(
         F.countDistinct("dataset_id").alias("n_pii_datasets"))
-    return (readable.join(small(per_hub), "hub_id", "left")
+    return (readable.join(per_hub, "hub_id", "left")
             .select("user_id", "hub_id", "access_level",
                     F.coalesce("n_pii_datasets", F.lit(0)).cast("bigint").alias("n_pii_datasets")))
 
@@ -167,8 +168,8 @@ def lineage_access_gaps(cat: Catalog) -> DataFrame:
     roles = current_roles(cat).select(F.col("team_id").alias("child_team_id"),
                                       F.col("hub_id").alias("parent_hub_id"),
                                       F.col("access_level").alias("parent_access_level"))
-    return (edges.join(small(owners), "child_hub_id", "inner")
-            .join(small(roles), ["child_team_id", "parent_hub_id"], "left")
+    return (edges.join(owners, "child_hub_id", "inner")
+            .join(roles, ["child_team_id", "parent_hub_id"], "left")
             .filter(F.col("parent_access_level").isNull()
                     | (F.col("parent_access_level") == "none"))
             .select(*EDGE, "child_team_id", "parent_access_level"))

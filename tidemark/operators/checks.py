@@ -19,7 +19,7 @@ from tidemark import schema as S
 from tidemark.catalog import Catalog
 from tidemark.functions.access import is_valid_level
 from tidemark.functions.keys import EDGE, VK, all_not_null, vk_text
-from tidemark.operators.common import small, valid_status
+from tidemark.operators.common import valid_status
 
 ROW_RULE_TABLES = ("users", "teams", "hubs", "team_roles", "team_members", "datasets",
                    "dataset_versions", "published_versions", "dataset_partitions", "status_reports")
@@ -225,7 +225,7 @@ def check_exists(cat: Catalog) -> DataFrame:
     ds = cat.datasets.select("hub_id", F.col("id").alias("dataset_id"),
                              F.lit(True).alias("dataset_found")).distinct()
     vs = cat.dataset_versions.select(*VK, F.lit(True).alias("version_found")).distinct()
-    return (asked.join(small(hubs), "hub_id", "left")
+    return (asked.join(hubs, "hub_id", "left")
             .join(ds, ["hub_id", "dataset_id"], "left")
             .join(vs, VK, "left")
             .select(*VK, *[F.coalesce(c, F.lit(False)).alias(c)

@@ -12,11 +12,6 @@ from tidemark.functions.access import is_valid_level
 from tidemark.functions.keys import VK
 from tidemark.schema import STATUSES
 
-# Fixed lookup frames (types, backends, connectors, hubs of a catalog) are
-# broadcast only below this many rows; above it they join by shuffle.
-BROADCAST_ROW_LIMIT = 100_000
-
-
 def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | str],
                  latest: bool = True) -> DataFrame:
     """Top-1 row per key: the greatest (or least) ``order`` tuple wins.
@@ -33,8 +28,12 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
 
 
 def distinct_ids(df: DataFrame, key: str = "id") -> DataFrame:
-    """One row per id for tables whose rows equal in id are exact copies."""
-    return df.dropDuplicates([key])
+    """One row per id for tables whose rows equal in id are exact copies.
+
+    Removing exact repeats is a hash aggregate on the whole row (combined
+    map-side); for such tables it leaves one row per id.
+    """
+    return df.distinct()
 
 
 def first_version_rows(cat: Catalog) -> DataFrame:
@@ -81,12 +80,3 @@ def current_status(cat: Catalog) -> DataFrame:
     reports = cat.status_reports.filter(valid_status(F.col("status"))).select(
         "partition_id", "status", "updated_at", "report_id")
     return pick_per_key(reports, ["partition_id"], ["updated_at", "report_id"])
-
-
-def small(df: DataFrame, limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
-    """Broadcast-hint a lookup frame only when its row count is within ``limit``.
-
-    The count runs on the (small, fixed-size) lookup only. Beyond the limit the
-    frame is returned as is and joins by shuffle.
-    """
-    return F.broadcast(df) if df.limit(limit + 1).count() <= limit else df

@@ -4,9 +4,9 @@ Edges run parent -> child between version keys, often across hubs. The graph is
 mostly a layered DAG but may hold self edges and imported cycles, so every
 traversal is a semi-naive breadth-first expansion that keeps the set of
 visited (root, node) pairs and only expands nodes never seen before; it ends
-on any graph. Each hop is one join and one anti join, and the visited set is
-checkpointed to the shared checkpoint folder every hop so the plan never grows
-with the depth.
+on any graph. Each hop is one join and one anti join; each hop's new pairs are
+checkpointed to the shared checkpoint folder, so the plan of a hop never holds
+more than the union of earlier checkpointed hops.
 """
 
 from __future__ import annotations
@@ -64,7 +64,8 @@ def reachable_nodes(edges: DataFrame, roots: DataFrame, downstream: bool = True,
         hops += 1
         if max_hops is not None and hops > max_hops:
             raise RuntimeError(f"lineage walk did not end within {max_hops} hops")
-        visited = visited.unionByName(nxt).checkpoint()
+        # The visited set is a union of checkpointed hops; nothing is rewritten.
+        visited = visited.unionByName(nxt)
         frontier = nxt
     return visited
 
@@ -180,10 +181,12 @@ def downstream_impact_counts(cat: Catalog) -> DataFrame:
 def lineage_components(cat: Catalog, max_rounds: int | None = None) -> DataFrame:
     """Connected components of the lineage graph, ignoring direction.
 
-    Each node starts labelled with its own key text and repeatedly takes the
-    smallest label among itself and its neighbours until nothing changes; the
-    final label is the smallest key of the component. Each round is a join and
-    a grouped minimum, checkpointed.
+    Each node starts labelled with its own key text. A round lets every node
+    take the smallest label among itself and its neighbours, then jumps each
+    label to the label of the node it names (pointer jumping), which shortens
+    long chains geometrically. Rounds repeat until no label changes; the final
+    label is the smallest key of the component. Each round is two joins and a
+    grouped minimum, checkpointed.
     """
     spark = cat.spark
     checkpoint_dir(spark)
@@ -203,8 +206,11 @@ def lineage_components(cat: Catalog, max_rounds: int | None = None) -> DataFrame
         offered = (links.join(labels, links["b"] == labels["key"], "inner")
                    .select(F.col("a").alias("key"), F.col("label").alias("offer"))
                    .groupBy("key").agg(F.min("offer").alias("offer")))
-        nxt = (labels.join(offered, "key", "left")
-               .select("key", F.least("label", F.coalesce("offer", "label")).alias("label"))
+        spread = (labels.join(offered, "key", "left")
+                  .select("key", F.least("label", F.coalesce("offer", "label")).alias("label")))
+        hop = spread.select(F.col("key").alias("label"), F.col("label").alias("_via"))
+        nxt = (spread.join(hop, "label", "left")
+               .select("key", F.least("label", F.coalesce("_via", "label")).alias("label"))
                .checkpoint())
         changed = nxt.join(labels.withColumnRenamed("label", "_old"), "key") \
             .filter(F.col("label") != F.col("_old")).limit(1).count()

@@ -23,8 +23,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
+# Groups up to this many rows are scanned by a plain window, one task per group.
+WINDOW_GROUP_LIMIT = 2_000_000
+
+
+def _window_scan(df: DataFrame, group: list[str], order: list[str], value: str) -> DataFrame:
+    w = Window.partitionBy(*group).orderBy(*order)
+    return (df.withColumn("prior_max", F.max(value).over(w.rowsBetween(Window.unboundedPreceding, -1)))
+            .withColumn("prev_value", F.lag(value).over(w))
+            .withColumn("position", F.row_number().over(w).cast("bigint")))
+
+
 def prefix_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], value: str,
-                chunks: int | None = None) -> DataFrame:
+                chunks: int | None = None, group_limit: int | None = WINDOW_GROUP_LIMIT) -> DataFrame:
     """Add ``prior_max``, ``prev_value`` and ``position`` to every row.
 
     ``prior_max``: the greatest ``value`` over all rows before this one in its
@@ -35,12 +46,18 @@ def prefix_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], value
     the order total within a group. Group columns may hold nulls; a null forms
     its own group.
 
-    The input is range-partitioned into ``chunks`` parts and checkpointed to
+    The largest group is measured first (one grouped count). When every group
+    has at most ``group_limit`` rows a plain window does the scan. Otherwise
+    the input is range-partitioned into ``chunks`` parts and checkpointed to
     pin the chunk ids, so a retried task sees the same chunks.
     """
     spark = df.sparkSession
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group, order = list(group), list(order)
+    if group_limit is not None and group:
+        largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+        if largest <= group_limit:
+            return _window_scan(df, group, order, value)
     ranged = (df.repartitionByRange(n, *[F.col(c) for c in group + order])
               .withColumn("_chunk", F.spark_partition_id())
               .checkpoint())

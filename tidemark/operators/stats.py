@@ -14,7 +14,6 @@ from tidemark.operators.common import (
     current_status,
     distinct_ids,
     first_version_rows,
-    small,
     valid_status,
 )
 from tidemark.operators.ordered import prefix_scan
@@ -91,7 +90,7 @@ def pii_column_inventory(cat: Catalog) -> DataFrame:
     cols = (cat.dataset_versions.select(*VK, F.explode("columns").alias("c"))
             .filter(F.coalesce(F.col("c.has_pii"), F.lit(False))))
     hubs = cat.hubs.select(F.col("id").alias("hub_id"), F.col("name").alias("hub_name"))
-    return (cur.join(cols, VK, "inner").join(small(hubs), "hub_id", "left")
+    return (cur.join(cols, VK, "inner").join(hubs, "hub_id", "left")
             .select("hub_id", "hub_name", "dataset_id", "dataset_name", "version",
                     F.col("c.name").alias("column_name"), F.col("c.type_id").alias("type_id"),
                     F.col("c.position").alias("position")))

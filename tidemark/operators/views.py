@@ -19,7 +19,6 @@ from tidemark.operators.common import (
     distinct_ids,
     live_memberships,
     pick_per_key,
-    small,
 )
 
 
@@ -36,7 +35,7 @@ def list_teams(cat: Catalog) -> DataFrame:
 def list_hubs(cat: Catalog) -> DataFrame:
     """Hubs with their owning team's name, oldest first."""
     teams = cat.teams.select(F.col("id").alias("team_id"), F.col("name").alias("team_name"))
-    return (cat.hubs.join(small(teams), "team_id", "inner")
+    return (cat.hubs.join(teams, "team_id", "inner")
             .select("id", "name", "team_id", "team_name", "created_at")
             .orderBy("created_at", "id"))
 
@@ -71,7 +70,7 @@ def current_members(cat: Catalog) -> DataFrame:
 def current_roles(cat: Catalog) -> DataFrame:
     """The newest grant of every team on every existing hub, even a downgrade."""
     hubs = cat.hubs.select(F.col("id").alias("hub_id"), F.col("name").alias("hub_name"))
-    return (current_role_rows(cat).join(small(hubs), "hub_id", "inner")
+    return (current_role_rows(cat).join(hubs, "hub_id", "inner")
             .select("team_id", "hub_id", "hub_name", "access_level", "created_at"))
 
 
@@ -146,7 +145,7 @@ def published_with_names(cat: Catalog) -> DataFrame:
     hubs = cat.hubs.select(F.col("id").alias("hub_id"), F.col("name").alias("hub_name"))
     ds = cat.datasets.select("hub_id", F.col("id").alias("dataset_id"),
                              F.col("name").alias("dataset_name"))
-    return (current_published(cat).join(small(hubs), "hub_id", "inner").join(ds, ["hub_id", "dataset_id"], "inner")
+    return (current_published(cat).join(hubs, "hub_id", "inner").join(ds, ["hub_id", "dataset_id"], "inner")
             .select("hub_id", "dataset_id", "version", "hub_name", "dataset_name", "published_at"))
 
 
@@ -183,10 +182,10 @@ def lookup_names(cat: Catalog) -> DataFrame:
             .filter(all_not_null("hub_id", "dataset_id")).distinct())
     hubs = cat.hubs.select(F.col("id").alias("hub_id"), F.col("name").alias("hub_name"), "team_id")
     teams = cat.teams.select(F.col("id").alias("team_id"), F.col("name").alias("team_name"))
-    hub_names = hubs.join(small(teams), "team_id", "left")
+    hub_names = hubs.join(teams, "team_id", "left")
     ds = cat.datasets.select("hub_id", F.col("id").alias("dataset_id"),
                              F.col("name").alias("dataset_name"))
-    return (keys.join(small(hub_names), "hub_id", "left").join(ds, ["hub_id", "dataset_id"], "left")
+    return (keys.join(hub_names, "hub_id", "left").join(ds, ["hub_id", "dataset_id"], "left")
             .select("hub_id", "dataset_id", "hub_name", "team_id", "team_name", "dataset_name"))
 
 

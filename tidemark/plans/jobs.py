@@ -15,7 +15,6 @@ from tidemark import schema as S
 from tidemark.catalog import Catalog, read_table
 from tidemark.functions.keys import VK, vk_text
 from tidemark.operators import checks, intervals, partitions, views
-from tidemark.operators.common import small
 from tidemark.sources.sinks import SnapshotTable, append_rows, join_path, replace_table
 
 
@@ -84,7 +83,7 @@ def catalog_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
 def export_dataset_listing(cat: Catalog, out: str) -> DataFrame:
     """Write the main listing (live datasets with current versions), partitioned by hub."""
     hubs = cat.hubs.select(F.col("id").alias("hub_id"), F.col("name").alias("hub_name"))
-    listing = views.list_datasets(cat).join(small(hubs), "hub_id", "left").select(
+    listing = views.list_datasets(cat).join(hubs, "hub_id", "left").select(
         "hub_id", "hub_name", "id", "name", "version", "created_at", "published_at")
     written = replace_table(listing.repartition("hub_id"), out, ["hub_id"])
     return written.select("hub_id", "hub_name", "id", "name", "version", "created_at",
