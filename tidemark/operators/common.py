@@ -27,13 +27,14 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], order: Sequence[Column | st
     return df.groupBy(*keys).agg(pick.alias("_row")).select("_row.*")
 
 
-def distinct_ids(df: DataFrame, key: str = "id") -> DataFrame:
+def distinct_ids(df: DataFrame, *cols: str) -> DataFrame:
     """One row per id for tables whose rows equal in id are exact copies.
 
-    Removing exact repeats is a hash aggregate on the whole row (combined
-    map-side); for such tables it leaves one row per id.
+    Only ``cols`` (which must include ``id``) are kept, so the scan reads just
+    those columns; removing exact repeats of them is a hash aggregate combined
+    map-side, and leaves one row per id.
     """
-    return df.distinct()
+    return (df.select(*cols) if cols else df).distinct()
 
 
 def first_version_rows(cat: Catalog) -> DataFrame:

@@ -24,8 +24,8 @@ def previous_end_time(cat: Catalog) -> DataFrame:
     Deleted partitions are included. Order: start time ascending with nulls
     last, then id.
     """
-    parts = (distinct_ids(cat.dataset_partitions).filter(all_not_null(*VK))
-             .select(*VK, "id", "start_time", "end_time")
+    parts = (distinct_ids(cat.dataset_partitions, "id", *VK, "start_time", "end_time")
+             .filter(all_not_null(*VK))
              .withColumn("_no_start", F.col("start_time").isNull()))
     scanned = prefix_scan(parts, VK, ["_no_start", "start_time", "id"], "end_time")
     return scanned.select(*VK, "id", "start_time", "end_time",
@@ -34,7 +34,8 @@ def previous_end_time(cat: Catalog) -> DataFrame:
 
 def timed_partitions(cat: Catalog) -> DataFrame:
     """Live partitions with a proper range: both bounds set and end after start."""
-    return (distinct_ids(cat.dataset_partitions)
+    return (distinct_ids(cat.dataset_partitions, "id", *VK, "partition_values", "start_time",
+                         "end_time", "deleted_at")
             .filter(all_not_null(*VK, "start_time", "end_time") & F.col("deleted_at").isNull()
                     & (F.col("end_time") > F.col("start_time")))
             .select(*VK, "id", "partition_values", "start_time", "end_time"))

@@ -136,7 +136,7 @@ def probe_partition_paths(cat: Catalog) -> DataFrame:
 
 def live_partitions(cat: Catalog) -> DataFrame:
     """Live partitions with a path and a full version key, one row per id."""
-    return (distinct_ids(cat.dataset_partitions)
+    return (distinct_ids(cat.dataset_partitions, "id", *VK, "path", "deleted_at")
             .filter(F.col("deleted_at").isNull() & all_not_null(*VK, "path")))
 
 
@@ -221,7 +221,8 @@ def parse_partition_paths(cat: Catalog) -> DataFrame:
     """
     v = first_version_rows(cat).select(*VK, strip_trailing_slash(F.col("path")).alias("root"),
                                        F.coalesce("partition_keys", _empty()).alias("keys"))
-    parts = (distinct_ids(cat.dataset_partitions).filter(F.col("path").isNotNull())
+    parts = (distinct_ids(cat.dataset_partitions, "id", *VK, "path", "partition_values")
+             .filter(F.col("path").isNotNull())
              .select("id", *VK, "path", "partition_values")
              .join(v, VK, "inner"))
     p, root = F.col("path"), F.col("root")

@@ -41,7 +41,7 @@ def partition_size_quantiles(cat: Catalog, accuracy: int = 10_000) -> DataFrame:
     millions of partitions is summarized map-side like any other; each
     quantile is an actual row count within ``1/accuracy`` of its rank.
     """
-    parts = (distinct_ids(cat.dataset_partitions)
+    parts = (distinct_ids(cat.dataset_partitions, "id", *VK, "row_count", "deleted_at")
              .filter(F.col("deleted_at").isNull() & all_not_null(*VK, "row_count")
                      & (F.col("row_count") >= 0)))
     q = F.percentile_approx("row_count", [0.5, 0.9, 0.99], accuracy)
@@ -124,7 +124,8 @@ def version_detail(cat: Catalog) -> DataFrame:
                             c["type_id"].alias("type_id"), c["is_nullable"].alias("is_nullable"),
                             c["is_unique"].alias("is_unique"), c["has_pii"].alias("has_pii"))))
                         .alias("columns")))
-    parts = distinct_ids(cat.dataset_partitions).filter(all_not_null(*VK))
+    parts = distinct_ids(cat.dataset_partitions, "id", *VK, "start_time", "end_time") \
+        .filter(all_not_null(*VK))
     status = current_status(cat).select(F.col("partition_id").alias("id"), "status")
     per_status = (parts.join(status, "id", "left")
                   .withColumn("status", F.coalesce("status", F.lit("unknown")))
@@ -149,3 +150,62 @@ def version_detail(cat: Catalog) -> DataFrame:
                     "partition_status_counts", "first_start", "last_end",
                     F.coalesce("n_parent_edges", F.lit(0)).cast("bigint").alias("n_parent_edges"),
                     F.coalesce("n_child_edges", F.lit(0)).cast("bigint").alias("n_child_edges")))
+
+
+def dataset_freshness(cat: Catalog) -> DataFrame:
+    """How far each live dataset's current published version reaches, and how verified it is.
+
+    Per live dataset with a current publication: its live partitions, the
+    latest end time they cover, how many are currently ``ok``, how many were
+    never checked, and the latest status time. A staleness alert compares
+    ``covered_until`` with the expected delivery time.
+    """
+    live = cat.datasets.filter(F.col("deleted_at").isNull()).select(
+        "hub_id", F.col("id").alias("dataset_id"))
+    cur = current_published(cat).select(*VK).join(live, DK, "inner")
+    parts = (distinct_ids(cat.dataset_partitions, "id", *VK, "end_time", "deleted_at")
+             .filter(F.col("deleted_at").isNull() & all_not_null(*VK))
+             .join(cur, VK, "left_semi")
+             .select("id", *VK, "end_time"))
+    status = current_status(cat).select(F.col("partition_id").alias("id"), "status", "updated_at")
+    per_version = (parts.join(status, "id", "left").groupBy(*VK).agg(
+        F.count("*").alias("n_live_partitions"),
+        F.max("end_time").alias("covered_until"),
+        F.count(F.when(F.col("status") == "ok", 1)).alias("n_ok"),
+        F.count(F.when(F.col("status").isNull(), 1)).alias("n_unverified"),
+        F.max("updated_at").alias("last_verified_at")))
+    return (cur.join(per_version, VK, "left")
+            .select(*VK, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c)
+                           for c in ("n_live_partitions",)],
+                    "covered_until",
+                    *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_ok", "n_unverified")],
+                    "last_verified_at"))
+
+
+def hub_lineage_matrix(cat: Catalog) -> DataFrame:
+    """Lineage between hubs: per (parent hub, child hub), edges and versions on each side.
+
+    A dependency map for ownership reviews: which hubs feed which, and how
+    widely. Distinct edges only; edges within one hub are included.
+    """
+    edges = cat.dependencies.distinct().filter(all_not_null("parent_hub_id", "child_hub_id"))
+    parent = F.concat_ws(":", "parent_hub_id", "parent_dataset_id", F.col("parent_version").cast("string"))
+    child = F.concat_ws(":", "child_hub_id", "child_dataset_id", F.col("child_version").cast("string"))
+    return edges.groupBy("parent_hub_id", "child_hub_id").agg(
+        F.count("*").cast("bigint").alias("n_edges"),
+        F.countDistinct(parent).cast("bigint").alias("n_parent_versions"),
+        F.countDistinct(child).cast("bigint").alias("n_child_versions"))
+
+
+def publication_history(cat: Catalog) -> DataFrame:
+    """Per dataset: how often and when it was published, and its current version."""
+    pv = cat.published_versions
+    cur = current_published(cat).select(*DK, F.col("version").alias("current_version"))
+    hist = pv.groupBy(*DK).agg(
+        F.count("*").cast("bigint").alias("n_publications"),
+        F.countDistinct("version").cast("bigint").alias("n_versions_published"),
+        F.min("published_at").alias("first_published_at"),
+        F.max("published_at").alias("last_published_at"))
+    return hist.join(cur, DK, "inner").select(
+        *DK, "n_publications", "n_versions_published", "first_published_at", "last_published_at",
+        "current_version")

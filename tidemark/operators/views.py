@@ -45,17 +45,21 @@ def current_published_versions(cat: Catalog) -> DataFrame:
     return current_published(cat).select("hub_id", "dataset_id", "version", "published_at")
 
 
-def list_datasets(cat: Catalog) -> DataFrame:
+def live_datasets_with_current(cat: Catalog) -> DataFrame:
     """Every live dataset with its current published version, null if never published.
 
-    The catalog's main listing, oldest first. The publication log is reduced to
-    one row per dataset (a map-side combined aggregate) before the join.
+    The publication log is reduced to one row per dataset (a map-side combined
+    aggregate) before the join. Unordered.
     """
     cur = current_published(cat).withColumnRenamed("dataset_id", "id")
     return (cat.datasets.filter(F.col("deleted_at").isNull())
             .join(cur, ["hub_id", "id"], "left")
-            .select("hub_id", "id", "name", "created_at", "version", "published_at")
-            .orderBy("created_at", "id"))
+            .select("hub_id", "id", "name", "created_at", "version", "published_at"))
+
+
+def list_datasets(cat: Catalog) -> DataFrame:
+    """The catalog's main listing: live datasets with their current version, oldest first."""
+    return live_datasets_with_current(cat).orderBy("created_at", "id")
 
 
 def current_members(cat: Catalog) -> DataFrame:
@@ -107,7 +111,8 @@ def partitions_with_status(cat: Catalog) -> DataFrame:
     Ordered within a version by end time ascending (nulls last), then start time
     descending (nulls first), as the catalog's detail page lists them.
     """
-    parts = distinct_ids(cat.dataset_partitions).filter(all_not_null(*VK))
+    parts = distinct_ids(cat.dataset_partitions, "id", *VK, "partition_values", "path",
+                         "row_count", "start_time", "end_time", "created_at").filter(all_not_null(*VK))
     status = current_status(cat).select("partition_id", "status", "updated_at")
     return (parts.join(status, parts["id"] == status["partition_id"], "left")
             .select("id", *VK, "partition_values", "path", "row_count", "start_time", "end_time",
@@ -118,7 +123,7 @@ def partitions_with_status(cat: Catalog) -> DataFrame:
 
 def unhealthy_partitions(cat: Catalog) -> DataFrame:
     """Live partitions whose current status is not ok, including never checked ones."""
-    parts = (distinct_ids(cat.dataset_partitions)
+    parts = (distinct_ids(cat.dataset_partitions, "id", *VK, "path", "deleted_at")
              .filter(all_not_null(*VK) & F.col("deleted_at").isNull()))
     status = current_status(cat).select("partition_id", "status", "updated_at")
     return (parts.join(status, parts["id"] == status["partition_id"], "left")
@@ -165,7 +170,8 @@ def published_tree(cat: Catalog) -> DataFrame:
 
 def list_partitions(cat: Catalog) -> DataFrame:
     """Every registered partition of every version, newest first within a version."""
-    return (distinct_ids(cat.dataset_partitions).filter(all_not_null(*VK))
+    return (distinct_ids(cat.dataset_partitions, "id", *VK, "path", "created_at")
+            .filter(all_not_null(*VK))
             .select(*VK, "id", "path", "created_at")
             .orderBy(*VK, F.desc_nulls_last("created_at"), "id")
             .drop("created_at"))
@@ -227,7 +233,7 @@ def hub_storage_summary(cat: Catalog) -> DataFrame:
           .agg(F.count("*").alias("n_live_datasets")))
     vs = (cat.dataset_versions.select(*VK).distinct().groupBy("hub_id")
           .agg(F.count("*").alias("n_versions")))
-    parts = (distinct_ids(cat.dataset_partitions)
+    parts = (distinct_ids(cat.dataset_partitions, "id", "hub_id", "row_count", "deleted_at")
              .filter(F.col("deleted_at").isNull() & F.col("hub_id").isNotNull())
              .groupBy("hub_id")
              .agg(F.count("*").alias("n_live_partitions"),
@@ -243,7 +249,8 @@ def hub_storage_summary(cat: Catalog) -> DataFrame:
 
 def version_coverage_summary(cat: Catalog) -> DataFrame:
     """Per version: partition counts, claimed rows and the covered time span."""
-    parts = distinct_ids(cat.dataset_partitions).filter(all_not_null(*VK))
+    parts = distinct_ids(cat.dataset_partitions, "id", *VK, "row_count", "start_time", "end_time",
+                         "deleted_at").filter(all_not_null(*VK))
     live = F.col("deleted_at").isNull()
     return parts.groupBy(*VK).agg(
         F.count(F.when(live, 1)).alias("n_live"),

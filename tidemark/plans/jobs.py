@@ -41,11 +41,12 @@ def catalog_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Read raw catalog tables, quarantine broken or repeated rows, write clean tables.
 
     A row is quarantined when it breaks a row rule of its table; of identical
-    rows all but one are quarantined as repeats. Clean rows go to
-    ``out/clean/<table>``, quarantined rows (with table and broken rule) to
-    ``out/quarantine/<table>``; both are replaced on every run. Returns one row
-    per table with rows read, clean and quarantined, counted from the written
-    output.
+    rows all but one are quarantined as repeats. Each table is written once,
+    to ``out/<table>``, split into ``state=clean`` (the clean rows) and
+    ``state=quarantine`` (the quarantined rows with ``_rule``, the broken
+    rules, and ``_copies``, how many input rows they stand for); the folder is
+    replaced on every run. Returns one row per table with rows read, clean and
+    quarantined, counted from the written output.
     """
     summary = None
     for t in S.TABLE_NAMES:
@@ -54,28 +55,29 @@ def catalog_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
         if t in checks.ROW_RULE_TABLES:
             failed = F.transform(checks.failed_rules(t, df),
                                  lambda f: F.concat_ws(":", f["column"], f["rule"]))
-            rules = F.when(F.size(failed) > 0, failed)
+            rules = F.when(F.size(failed) > 0, F.array_join(failed, ","))
         else:
-            rules = F.lit(None).cast("array<string>")
-        flagged = df.select(F.struct(*cols).alias("_row"), rules.alias("rules"))
-        # One copy of each distinct clean row is kept; the other copies are repeats.
-        counted = flagged.groupBy("_row", "rules").agg(F.count("*").alias("_n"))
-        clean = counted.filter(F.col("rules").isNull()).select("_row.*")
-        bad = counted.filter(F.col("rules").isNotNull()).select(
-            "_row.*", F.lit(t).alias("_table"), F.array_join("rules", ",").alias("_rule"),
+            rules = F.lit(None).cast("string")
+        counted = (df.select(F.struct(*cols).alias("_row"), rules.alias("_broken"))
+                   .groupBy("_row", "_broken").agg(F.count("*").alias("_n")))
+        clean = counted.filter(F.col("_broken").isNull()).select(
+            "_row.*", F.lit("clean").alias("state"), F.lit(None).cast("string").alias("_rule"),
+            F.lit(1).cast("bigint").alias("_copies"))
+        broken = counted.filter(F.col("_broken").isNotNull()).select(
+            "_row.*", F.lit("quarantine").alias("state"), F.col("_broken").alias("_rule"),
             F.col("_n").alias("_copies"))
-        repeats = counted.filter(F.col("rules").isNull() & (F.col("_n") > 1)).select(
-            "_row.*", F.lit(t).alias("_table"), F.lit("repeat").alias("_rule"),
+        repeats = counted.filter(F.col("_broken").isNull() & (F.col("_n") > 1)).select(
+            "_row.*", F.lit("quarantine").alias("state"), F.lit("repeat").alias("_rule"),
             (F.col("_n") - 1).alias("_copies"))
-        clean_out = replace_table(clean, join_path(out, "clean", t))
-        quarantine = replace_table(bad.unionByName(repeats), join_path(out, "quarantine", t))
-        counts = (df.agg(F.count("*").alias("rows_read"))
-                  .crossJoin(clean_out.agg(F.count("*").alias("rows_clean")))
-                  .crossJoin(quarantine.agg(F.coalesce(F.sum("_copies"), F.lit(0))
-                                            .alias("rows_quarantined")))
-                  .select(F.lit(t).alias("table"), F.col("rows_read").cast("bigint"),
-                          F.col("rows_clean").cast("bigint"),
-                          F.col("rows_quarantined").cast("bigint")))
+        written = replace_table(clean.unionByName(broken).unionByName(repeats),
+                                join_path(out, t), ["state"])
+        counts = written.agg(
+            F.sum("_copies").cast("bigint").alias("rows_read"),
+            F.count(F.when(F.col("state") == "clean", 1)).cast("bigint").alias("rows_clean"),
+            F.coalesce(F.sum(F.when(F.col("state") == "quarantine", F.col("_copies"))), F.lit(0))
+            .cast("bigint").alias("rows_quarantined"))
+        counts = counts.select(F.lit(t).alias("table"), F.coalesce("rows_read", F.lit(0)).cast("bigint")
+                               .alias("rows_read"), "rows_clean", "rows_quarantined")
         summary = counts if summary is None else summary.unionByName(counts)
     return replace_table(summary, join_path(out, "summary"))
 
@@ -83,9 +85,9 @@ def catalog_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
 def export_dataset_listing(cat: Catalog, out: str) -> DataFrame:
     """Write the main listing (live datasets with current versions), partitioned by hub."""
     hubs = cat.hubs.select(F.col("id").alias("hub_id"), F.col("name").alias("hub_name"))
-    listing = views.list_datasets(cat).join(hubs, "hub_id", "left").select(
+    listing = views.live_datasets_with_current(cat).join(hubs, "hub_id", "left").select(
         "hub_id", "hub_name", "id", "name", "version", "created_at", "published_at")
-    written = replace_table(listing.repartition("hub_id"), out, ["hub_id"])
+    written = replace_table(listing.sortWithinPartitions("hub_id"), out, ["hub_id"])
     return written.select("hub_id", "hub_name", "id", "name", "version", "created_at",
                           "published_at")
 

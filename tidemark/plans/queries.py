@@ -439,3 +439,21 @@ def listing_stream_register(spark: SparkSession, root: str) -> DataFrame:
     cat = _cat(spark, root)
     return listing.register_listing_stream(cat, stream_source(cat.path_of("lake_listing")),
                                            f"{out}/tables", f"{out}/checkpoint")
+
+
+def dataset_freshness(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import stats
+
+    return stats.dataset_freshness(_cat(spark, root))
+
+
+def hub_lineage_matrix(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import stats
+
+    return stats.hub_lineage_matrix(_cat(spark, root))
+
+
+def publication_history(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import stats
+
+    return stats.publication_history(_cat(spark, root))
