@@ -66,20 +66,22 @@ def discover_partitions(versions: DataFrame, listing: DataFrame) -> DataFrame:
     dirs = listing_dirs(listing)
     present = dirs.select(F.col("dir").alias("root"), F.lit(True).alias("_present"))
     rooted = v.join(present, "root", "left")
-    missing = (rooted.filter(F.col("_present").isNull())
+    no_array = F.lit(None).cast("array<string>")
+    no_error = F.lit(None).cast("string")
+    # Roots that are missing, and roots that are their own partition, in one pass.
+    at_root = (rooted.filter(F.col("_present").isNull() | (F.size("keys") == 0))
                .select(*VK, "root", F.col("root").alias("path"),
-                       F.lit(None).cast("array<string>").alias("partition_values"),
-                       F.lit("missing_root").alias("error")))
-    found = rooted.filter(F.col("_present").isNotNull()).drop("_present")
-    whole = (found.filter(F.size("keys") == 0)
-             .select(*VK, "root", F.col("root").alias("path"), _empty().alias("partition_values"),
-                     F.lit(None).cast("string").alias("error")))
+                       F.when(F.col("_present").isNull(), no_array).otherwise(_empty())
+                       .alias("partition_values"),
+                       F.when(F.col("_present").isNull(), F.lit("missing_root")).otherwise(no_error)
+                       .alias("error")))
+    found = rooted.filter(F.col("_present").isNotNull() & (F.size("keys") > 0)).drop("_present")
 
     # Every directory paired with each of its ancestors that can be a root at
     # most ``max_keys`` levels up.
     max_keys = _keys_upper_bound(versions)
     if max_keys == 0:
-        return missing.unionByName(whole)
+        return at_root
     segs = F.split(F.col("dir"), "/")
     n = F.size(segs)
     below = (dirs.withColumn("_segs", segs)
@@ -87,7 +89,7 @@ def discover_partitions(versions: DataFrame, listing: DataFrame) -> DataFrame:
              .select("dir", "_segs", "_d",
                      F.array_join(F.slice("_segs", 1, F.size("_segs") - F.col("_d")), "/")
                      .alias("root")))
-    paired = (below.join(found.filter(F.size("keys") > 0), "root", "inner")
+    paired = (below.join(found, "root", "inner")
               .filter(F.col("_d") <= F.size("keys")))
     rel = F.slice("_segs", F.size("_segs") - F.col("_d") + 1, F.col("_d"))
     paired = paired.withColumn("_rel", rel)
@@ -98,19 +100,15 @@ def discover_partitions(versions: DataFrame, listing: DataFrame) -> DataFrame:
                        lambda ok: ok)
     own = F.element_at("_rel", F.col("_d"))
     due = F.element_at("keys", F.col("_d"))
-    judged = (paired.filter(reached)
-              .withColumn("_ok", segment_has_key(own, due))
-              .filter(F.col("_ok") | ~is_hidden(own)))
-    leaves = (judged.filter(F.col("_ok") & (F.col("_d") == F.size("keys")))
-              .select(*VK, "root", F.col("dir").alias("path"),
-                      F.transform("_rel", lambda s: decode_value(
-                          F.regexp_extract(s, "(?s)^[^=]*=(.*)$", 1))).alias("partition_values"),
-                      F.lit(None).cast("string").alias("error")))
-    wrong = (judged.filter(~F.col("_ok"))
-             .select(*VK, "root", F.col("dir").alias("path"),
-                     F.lit(None).cast("array<string>").alias("partition_values"),
-                     F.lit("wrong_key").alias("error")))
-    return missing.unionByName(whole).unionByName(leaves).unionByName(wrong)
+    ok = segment_has_key(own, due)
+    leaf = ok & (F.col("_d") == F.size("keys"))
+    values = F.transform("_rel", lambda s: decode_value(F.regexp_extract(s, "(?s)^[^=]*=(.*)$", 1)))
+    # Leaves and wrong keys in one pass; intermediate levels and ignored names drop out.
+    below_root = (paired.filter(reached & (leaf | (~ok & ~is_hidden(own))))
+                  .select(*VK, "root", F.col("dir").alias("path"),
+                          F.when(leaf, values).otherwise(no_array).alias("partition_values"),
+                          F.when(leaf, no_error).otherwise(F.lit("wrong_key")).alias("error")))
+    return at_root.unionByName(below_root)
 
 
 def discover_catalog_partitions(cat: Catalog) -> DataFrame:
