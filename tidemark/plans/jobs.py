@@ -152,3 +152,156 @@ def register_new_partitions(cat: Catalog, partitions_path: str, batch: str) -> D
     staged = rows.checkpoint()
     append_rows(staged, partitions_path)
     return staged
+
+
+# Bulk changes as jobs: decide, commit the decisions, then append the accepted rows.
+def _commit_decisions(decisions: DataFrame, out: str) -> DataFrame:
+    """Write every decision (accepted or with its reason) and the refused ones apart."""
+    written = replace_table(decisions, join_path(out, "decisions"))
+    replace_table(written.filter(~F.col("accepted")), join_path(out, "rejected"))
+    return written
+
+
+def _append_accepted(requests: DataFrame, decisions: DataFrame, key: str, out: str, table: str) -> None:
+    accepted = decisions.filter("accepted").select(F.col(key).alias("_key")).distinct()
+    rows = requests.join(accepted, requests[key] == accepted["_key"], "left_semi")
+    append_rows(rows, join_path(out, table))
+
+
+def apply_members(cat: Catalog, out: str) -> DataFrame:
+    """Decide membership requests and append the accepted memberships."""
+    from tidemark.operators import changes
+
+    decisions = _commit_decisions(changes.add_members(cat), out)
+    _append_accepted(cat.team_members.distinct(), decisions, "id", out, "team_members")
+    return decisions
+
+
+def apply_datasets(cat: Catalog, out: str) -> DataFrame:
+    """Decide dataset registrations and append the accepted datasets."""
+    from tidemark.operators import changes
+
+    decisions = _commit_decisions(changes.add_datasets(cat), out)
+    _append_accepted(cat.datasets, decisions, "id", out, "datasets")
+    return decisions
+
+
+def apply_partitions(cat: Catalog, out: str) -> DataFrame:
+    """Decide partition registrations, append the accepted ones, keep the refused with reasons."""
+    from tidemark.operators import changes
+
+    decisions = _commit_decisions(changes.add_partitions(cat), out)
+    _append_accepted(cat.dataset_partitions.distinct(), decisions, "id", out, "dataset_partitions")
+    return decisions
+
+
+def apply_connections(cat: Catalog, out: str) -> DataFrame:
+    """Decide connection bindings and append the accepted connections."""
+    from tidemark.operators import changes
+
+    decisions = _commit_decisions(changes.add_connections(cat), out)
+    conns = (cat.datasets.select(F.col("hub_id"), F.col("id").alias("dataset_id"),
+                                 F.explode("connections").alias("c"))
+             .select("c.id", "hub_id", "dataset_id", "c.connector_id", "c.path", "c.created_at"))
+    _append_accepted(conns, decisions, "id", out, "connections")
+    return decisions
+
+
+def apply_publications(cat: Catalog, out: str) -> DataFrame:
+    """Replay publications, append the accepted ones and keep the refused with reasons."""
+    from tidemark.operators import changes
+
+    decisions = _commit_decisions(changes.publish_versions(cat), out)
+    append_rows(decisions.filter("accepted").select(*VK, "published_at"),
+                join_path(out, "published_versions"))
+    return decisions
+
+
+def apply_versions(cat: Catalog, out: str, requests: DataFrame | None = None) -> DataFrame:
+    """Validate and number version requests; write versions, their columns and parent edges."""
+    from tidemark.operators import changes
+
+    numbered = changes.numbered_versions(cat, requests)
+    staged = replace_table(numbered, join_path(out, "numbered"))
+    versions, columns, links = changes.version_rows(cat, staged)
+    append_rows(versions, join_path(out, "dataset_versions"))
+    append_rows(columns, join_path(out, "columns"))
+    append_rows(links, join_path(out, "dependencies"))
+    decisions = staged.select(*VK, "path", "accepted", "reason", "new_version")
+    replace_table(decisions.filter(~F.col("accepted")), join_path(out, "rejected"))
+    return decisions
+
+
+def apply_clones(cat: Catalog, out: str) -> DataFrame:
+    """Start new versions from current publications and hand them to version registration."""
+    from tidemark.operators import changes
+
+    clones = replace_table(changes.clone_versions(cat), join_path(out, "clones"))
+    apply_versions(cat, join_path(out, "versions"),
+                   changes.clone_requests(clones, F.current_timestamp()))
+    return clones
+
+
+def apply_statuses(cat: Catalog, statuses_path: str, out: str) -> DataFrame:
+    """Apply status updates in report order to the status table; keep refused updates."""
+    from tidemark.operators import changes
+
+    current, rejected = changes.apply_statuses(cat)
+    replace_table(rejected, join_path(out, "rejected"))
+    table = SnapshotTable(cat.spark, statuses_path)
+    table.upsert(current, ["partition_id"], ["report_id"], S.PARTITION_STATUSES)
+    return current
+
+
+def queue_for_verification(cat: Catalog, statuses_path: str, now: Column | None = None) -> DataFrame:
+    """Mark live partitions of local-file-system versions queued in the status table."""
+    from tidemark.operators import changes
+
+    now = now if now is not None else F.current_timestamp()
+    queued = replace_table(changes.queue_partitions(cat, now), statuses_path.rstrip("/") + "-queued")
+    rows = queued.select("partition_id", "status", "updated_at",
+                         F.lit(None).cast("bigint").alias("report_id"))
+    SnapshotTable(cat.spark, statuses_path).upsert(rows, ["partition_id"], ["updated_at"],
+                                                   S.PARTITION_STATUSES)
+    return queued
+
+
+def sync_catalog_partitions(cat: Catalog, out: str) -> DataFrame:
+    """Register new partition directories and report the versions with layout errors."""
+    _fresh, errors = partitions.new_partitions(cat)
+    replace_table(errors.select(*VK, "root", "path", "error"), join_path(out, "layout_errors"))
+    appended = register_new_partitions(cat, join_path(out, "dataset_partitions"), "sync")
+    return appended.select(*VK, "path", "partition_values", "row_count", "start_time", "end_time")
+
+
+def apply_hubs(cat: Catalog, requests: DataFrame, out: str, batch: str = "hubs") -> DataFrame:
+    """Decide hub requests; append accepted hubs and an admin grant for each, same time stamp."""
+    from tidemark.operators import changes
+
+    decisions = _commit_decisions(changes.add_hubs(cat, requests), out)
+    hubs, roles = changes.hub_rows(decisions, F.current_timestamp(), batch)
+    # Both tables are written from one staged copy, so hub and grant share one time stamp.
+    staged = replace_table(hubs.join(roles.select(F.col("hub_id").alias("id"),
+                                                  F.col("id").alias("role_id")), "id"),
+                           join_path(out, "staged_hubs"))
+    append_rows(staged.select("id", "team_id", "name", "created_at"), join_path(out, "hubs"))
+    append_rows(staged.select(F.col("role_id").alias("id"), "team_id", F.col("id").alias("hub_id"),
+                              F.lit("admin").alias("access_level"), "created_at"),
+                join_path(out, "team_roles"))
+    return decisions.drop("seq")
+
+
+def apply_principals(cat: Catalog, requests: DataFrame, out: str, batch: str = "principals") -> DataFrame:
+    """Decide user and team requests; append accepted users (no passwords) and teams."""
+    from tidemark.operators import changes
+
+    decisions = _commit_decisions(changes.add_principals(cat, requests), out)
+    accepted = decisions.filter("accepted")
+    new_id = F.sha2(F.concat_ws("|", F.lit(batch), "kind", "source_id"), 256)
+    append_rows(accepted.filter(F.col("kind") == "user").select(
+        new_id.alias("id"), F.col("value").alias("email"), F.current_timestamp().alias("created_at")),
+        join_path(out, "users"))
+    append_rows(accepted.filter(F.col("kind") == "team").select(
+        new_id.alias("id"), F.col("value").alias("name"), F.current_timestamp().alias("created_at")),
+        join_path(out, "teams"))
+    return decisions

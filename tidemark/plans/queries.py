@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tidemark.catalog import load_catalog as open_catalog
 from tidemark.operators import access as A
 from tidemark.operators import views as V
+from tidemark.plans import jobs
+from tidemark.session import work_dir
 
 
 def _cat(spark: SparkSession, root: str):
@@ -273,66 +275,47 @@ def parse_partition_paths(spark: SparkSession, root: str) -> DataFrame:
 
 # Bulk changes decided against the stored catalog.
 def add_members(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.operators import changes
-
-    return changes.add_members(_cat(spark, root))
+    return jobs.apply_members(_cat(spark, root), work_dir(spark, "add_members"))
 
 
 def add_datasets(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.operators import changes
-
-    return changes.add_datasets(_cat(spark, root))
+    return jobs.apply_datasets(_cat(spark, root), work_dir(spark, "add_datasets"))
 
 
 def add_partitions(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.operators import changes
-
-    return changes.add_partitions(_cat(spark, root))
+    return jobs.apply_partitions(_cat(spark, root), work_dir(spark, "add_partitions"))
 
 
 def add_connections(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.operators import changes
-
-    return changes.add_connections(_cat(spark, root))
+    return jobs.apply_connections(_cat(spark, root), work_dir(spark, "add_connections"))
 
 
 def publish_versions(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.operators import changes
-
-    return changes.publish_versions(_cat(spark, root))
+    return jobs.apply_publications(_cat(spark, root), work_dir(spark, "publish_versions"))
 
 
 def add_versions(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.operators import changes
-
-    return changes.add_versions(_cat(spark, root))
+    return jobs.apply_versions(_cat(spark, root), work_dir(spark, "add_versions"))
 
 
 def clone_versions(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.operators import changes
-
-    return changes.clone_versions(_cat(spark, root))
+    return jobs.apply_clones(_cat(spark, root), work_dir(spark, "clone_versions"))
 
 
 def queue_partitions(spark: SparkSession, root: str) -> DataFrame:
     from pyspark.sql import functions as F
 
-    from tidemark.operators import changes
-
-    return changes.queue_partitions(_cat(spark, root), F.current_timestamp())
+    return jobs.queue_for_verification(_cat(spark, root), work_dir(spark, "partition_statuses"),
+                                       F.current_timestamp())
 
 
 def apply_statuses(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.operators import changes
-
-    current, _rejected = changes.apply_statuses(_cat(spark, root))
-    return current
+    out = work_dir(spark, "apply_statuses")
+    return jobs.apply_statuses(_cat(spark, root), f"{out}/statuses", out)
 
 
 def sync_partitions(spark: SparkSession, root: str) -> DataFrame:
-    from tidemark.operators import partitions
-
-    return partitions.sync_partitions(_cat(spark, root))
+    return jobs.sync_catalog_partitions(_cat(spark, root), work_dir(spark, "sync_partitions"))
 
 
 # Summaries.
