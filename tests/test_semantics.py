@@ -53,6 +53,7 @@ def test_overlap_uses_running_maximum(spark, limit, monkeypatch):
 
     if limit is not None:
         monkeypatch.setattr(ordered, "WINDOW_GROUP_LIMIT", limit)
+        monkeypatch.setattr(ordered, "WINDOW_INPUT_BYTES", -1)
         monkeypatch.setattr(ordered.prefix_scan, "__defaults__", (None, limit))
     touching = Catalog(spark, dataset_partitions=_parts(spark, [(1, 2), (2, 3)]))
     assert intervals.overlapping_partitions(touching).count() == 0

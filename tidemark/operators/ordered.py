@@ -25,6 +25,17 @@ from pyspark.sql import functions as F
 
 # Groups up to this many rows are scanned by a plain window, one task per group.
 WINDOW_GROUP_LIMIT = 2_000_000
+# An input whose planned size is at most this is small enough for a plain window
+# whatever its groups, and is not measured first.
+WINDOW_INPUT_BYTES = 256 << 20
+
+
+def planned_bytes(df: DataFrame) -> int | None:
+    """Catalyst's size estimate of ``df`` (no job runs); None when unavailable."""
+    try:
+        return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    except Exception:
+        return None
 
 
 def _window_scan(df: DataFrame, group: list[str], order: list[str], value: str) -> DataFrame:
@@ -46,8 +57,9 @@ def prefix_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], value
     the order total within a group. Group columns may hold nulls; a null forms
     its own group.
 
-    The largest group is measured first (one grouped count). When every group
-    has at most ``group_limit`` rows a plain window does the scan. Otherwise
+    When the planned size of the input is small, or the largest group
+    (measured by one grouped count) has at most ``group_limit`` rows, a plain
+    window does the scan. Otherwise
     the input is range-partitioned into ``chunks`` parts and checkpointed to
     pin the chunk ids, so a retried task sees the same chunks.
     """
@@ -55,6 +67,9 @@ def prefix_scan(df: DataFrame, group: Sequence[str], order: Sequence[str], value
     n = chunks or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group, order = list(group), list(order)
     if group_limit is not None and group:
+        size = planned_bytes(df)
+        if size is not None and size <= WINDOW_INPUT_BYTES:
+            return _window_scan(df, group, order, value)
         largest = df.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
         if largest <= group_limit:
             return _window_scan(df, group, order, value)
