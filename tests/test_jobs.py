@@ -47,3 +47,12 @@ def test_verify_records_final_statuses(spark, scratch_dir):
     # The queued marks were committed first, as their own snapshot.
     assert len(table._versions()) == 2
     assert partitions.verification_results(cat).count() == len(stored)
+
+
+def test_registration_rerun_appends_nothing(spark, scratch_dir):
+    target = os.path.join(scratch_dir, "registered")
+    cat = load_catalog(spark, _root())
+    first = jobs.register_new_partitions(cat, target, "sync").count()
+    second = jobs.register_new_partitions(cat, target, "sync").count()
+    assert first > 0 and second == 0
+    assert spark.read.parquet(target).count() == first

@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 
 from tidemark import schema as S
 from tidemark.catalog import Catalog, read_table
-from tidemark.functions.keys import VK, vk_text
+from tidemark.functions.keys import EDGE, VK, vk_text
 from tidemark.operators import checks, intervals, partitions, views
-from tidemark.sources.sinks import SnapshotTable, append_rows, join_path, replace_table
+from tidemark.sources.sinks import SnapshotTable, append_new, join_path, replace_table
 
 
 def load_catalog_summary(cat: Catalog) -> DataFrame:
@@ -149,9 +149,7 @@ def register_new_partitions(cat: Catalog, partitions_path: str, batch: str) -> D
         .alias("id"), *VK, "partition_values", "path", "row_count", "start_time", "end_time",
         F.current_timestamp().alias("created_at"), F.lit(None).cast("timestamp").alias("deleted_at"))
     rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in S.TABLES["dataset_partitions"].fields])
-    staged = rows.checkpoint()
-    append_rows(staged, partitions_path)
-    return staged
+    return append_new(rows, partitions_path, ["id"])
 
 
 # Bulk changes as jobs: decide, commit the decisions, then append the accepted rows.
@@ -165,7 +163,7 @@ def _commit_decisions(decisions: DataFrame, out: str) -> DataFrame:
 def _append_accepted(requests: DataFrame, decisions: DataFrame, key: str, out: str, table: str) -> None:
     accepted = decisions.filter("accepted").select(F.col(key).alias("_key")).distinct()
     rows = requests.join(accepted, requests[key] == accepted["_key"], "left_semi")
-    append_rows(rows, join_path(out, table))
+    append_new(rows, join_path(out, table), [key])
 
 
 def apply_members(cat: Catalog, out: str) -> DataFrame:
@@ -212,8 +210,8 @@ def apply_publications(cat: Catalog, out: str) -> DataFrame:
     from tidemark.operators import changes
 
     decisions = _commit_decisions(changes.publish_versions(cat), out)
-    append_rows(decisions.filter("accepted").select(*VK, "published_at"),
-                join_path(out, "published_versions"))
+    append_new(decisions.filter("accepted").select(*VK, "published_at"),
+               join_path(out, "published_versions"), [*VK, "published_at"])
     return decisions
 
 
@@ -224,9 +222,9 @@ def apply_versions(cat: Catalog, out: str, requests: DataFrame | None = None) ->
     numbered = changes.numbered_versions(cat, requests)
     staged = replace_table(numbered, join_path(out, "numbered"))
     versions, columns, links = changes.version_rows(cat, staged)
-    append_rows(versions, join_path(out, "dataset_versions"))
-    append_rows(columns, join_path(out, "columns"))
-    append_rows(links, join_path(out, "dependencies"))
+    append_new(versions, join_path(out, "dataset_versions"), [*VK, "path"])
+    append_new(columns, join_path(out, "columns"), [*VK, "name", "position"])
+    append_new(links, join_path(out, "dependencies"), EDGE)
     decisions = staged.select(*VK, "path", "accepted", "reason", "new_version")
     replace_table(decisions.filter(~F.col("accepted")), join_path(out, "rejected"))
     return decisions
@@ -284,10 +282,10 @@ def apply_hubs(cat: Catalog, requests: DataFrame, out: str, batch: str = "hubs")
     staged = replace_table(hubs.join(roles.select(F.col("hub_id").alias("id"),
                                                   F.col("id").alias("role_id")), "id"),
                            join_path(out, "staged_hubs"))
-    append_rows(staged.select("id", "team_id", "name", "created_at"), join_path(out, "hubs"))
-    append_rows(staged.select(F.col("role_id").alias("id"), "team_id", F.col("id").alias("hub_id"),
-                              F.lit("admin").alias("access_level"), "created_at"),
-                join_path(out, "team_roles"))
+    append_new(staged.select("id", "team_id", "name", "created_at"), join_path(out, "hubs"), ["id"])
+    append_new(staged.select(F.col("role_id").alias("id"), "team_id", F.col("id").alias("hub_id"),
+                             F.lit("admin").alias("access_level"), "created_at"),
+               join_path(out, "team_roles"), ["id"])
     return decisions.drop("seq")
 
 
@@ -298,10 +296,10 @@ def apply_principals(cat: Catalog, requests: DataFrame, out: str, batch: str = "
     decisions = _commit_decisions(changes.add_principals(cat, requests), out)
     accepted = decisions.filter("accepted")
     new_id = F.sha2(F.concat_ws("|", F.lit(batch), "kind", "source_id"), 256)
-    append_rows(accepted.filter(F.col("kind") == "user").select(
+    append_new(accepted.filter(F.col("kind") == "user").select(
         new_id.alias("id"), F.col("value").alias("email"), F.current_timestamp().alias("created_at")),
-        join_path(out, "users"))
-    append_rows(accepted.filter(F.col("kind") == "team").select(
+        join_path(out, "users"), ["id"])
+    append_new(accepted.filter(F.col("kind") == "team").select(
         new_id.alias("id"), F.col("value").alias("name"), F.current_timestamp().alias("created_at")),
-        join_path(out, "teams"))
+        join_path(out, "teams"), ["id"])
     return decisions

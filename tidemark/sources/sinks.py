@@ -216,3 +216,22 @@ class BucketedTable:
                     .join(g.drop("bucket_id"), list(group_cols), "left_anti"))
             new = kept.unionByName(new.select(*current.columns))
         self._write(new, touched)
+
+
+def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+    """Append the rows whose ``keys`` the stored table does not hold yet; return them.
+
+    With keys derived deterministically from the request, a job that stopped
+    after its append and is run again appends nothing the second time.
+    """
+    spark = df.sparkSession
+    rows = df
+    if path_exists(spark, path):
+        stored = spark.read.parquet(path).select(*keys).distinct()
+        rows = df.join(stored, list(keys), "left_anti").select(*df.columns)
+    from tidemark.session import checkpoint_dir
+
+    checkpoint_dir(spark)
+    staged = rows.checkpoint()
+    append_rows(staged, path)
+    return staged
