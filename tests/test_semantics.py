@@ -128,3 +128,32 @@ def test_sync_rerun_adds_nothing(spark):
     grown = cat.with_tables(dataset_partitions=cat.dataset_partitions.unionByName(rows))
     assert new.count() > 0
     assert partitions.sync_partitions(grown).count() == 0
+
+
+def test_emails_resolve_to_every_holder(spark):
+    # Users and requests invented for the test; two users share one address.
+    users = spark.createDataFrame([("u1", "a@x", _ts(1)), ("u2", "a@x", _ts(1)), ("u3", "b@x", _ts(1))],
+                                  "id string, email string, created_at timestamp")
+    from tidemark.operators import views
+
+    req = spark.createDataFrame([("a@x",), ("c@x",)], "email string")
+    got = sorted((r.email, r.user_id) for r in views.resolve_emails(Catalog(spark, users=users), req).collect())
+    assert got == [("a@x", "u1"), ("a@x", "u2"), ("c@x", None)]
+
+
+def test_clone_overrides_replace_copied_values(spark):
+    from tidemark.operators import changes
+
+    cols = ("array<struct<name:string,type_id:int,position:int,description:string,"
+            "is_nullable:boolean,is_unique:boolean,has_pii:boolean>>")
+    versions = spark.createDataFrame(
+        [("h", "d", 1, 1, [], "/old", "kept", False, _ts(1), []),
+         ("h", "d", 2, 1, [], "/two", "", False, _ts(2), [])],
+        "hub_id string, dataset_id string, version int, backend_id int, partition_keys array<string>, "
+        f"path string, description string, is_overlapping boolean, created_at timestamp, columns {cols}")
+    pubs = spark.createDataFrame([("h", "d", 1, _ts(3))],
+                                 "hub_id string, dataset_id string, version int, published_at timestamp")
+    over = spark.createDataFrame([("h", "d", "/new")], "hub_id string, dataset_id string, path string")
+    cat = Catalog(spark, dataset_versions=versions, published_versions=pubs)
+    (row,) = changes.clone_versions(cat, over).collect()
+    assert (row.source_version, row.new_version, row.path, row.description) == (1, 3, "/new", "kept")

@@ -263,3 +263,15 @@ def version_coverage_summary(cat: Catalog) -> DataFrame:
         F.max(F.when(live, F.col("end_time"))).alias("max_end"),
     )
 
+
+
+def resolve_emails(cat: Catalog, requests: DataFrame, email_col: str = "email") -> DataFrame:
+    """Add ``user_id`` to requests that name users by email (exact text).
+
+    Emails are not unique: a shared address resolves to every user holding it,
+    so a request may come back once per matching user; an unknown address gets
+    a null ``user_id``.
+    """
+    users = cat.users.select(F.col("email").alias(email_col), F.col("id").alias("user_id")) \
+        .filter(F.col(email_col).isNotNull())
+    return requests.join(users, email_col, "left")
