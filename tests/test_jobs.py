@@ -56,3 +56,15 @@ def test_registration_rerun_appends_nothing(spark, scratch_dir):
     second = jobs.register_new_partitions(cat, target, "sync").count()
     assert first > 0 and second == 0
     assert spark.read.parquet(target).count() == first
+
+
+def test_stored_catalog_reads_back_the_same_rows(spark, scratch_dir):
+    cat = load_catalog(spark, os.path.join(data_dir(), "odd"))
+    stored = jobs.store_catalog(cat, os.path.join(scratch_dir, "catalog"))
+    for name in ("dataset_partitions", "datasets", "status_reports"):
+        a = cat.table(name)
+        b = stored.table(name)
+        assert b.columns == a.columns
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
+    plan = stored.dataset_partitions.filter("hub_id = 'h'")._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(hub_id" in plan

@@ -50,14 +50,18 @@ def read_table(spark: SparkSession, path: str, schema: T.StructType, verify: boo
         memo = (path, stamp, schema.json()) if stamp is not None else None
         if memo is None or memo not in _VERIFIED:
             stored = spark.read.parquet(path).schema
-            if _strip_nullability(stored) != _strip_nullability(schema):
+            # Partition columns come last in a stored folder's schema; compare by name.
+            by_name = {f.name: _strip_nullability(f.dataType) for f in stored.fields}
+            wanted = {f.name: _strip_nullability(f.dataType) for f in schema.fields}
+            if by_name != wanted:
                 raise SchemaMismatch(
                     f"{path}: stored schema {stored.simpleString()} differs from declared "
                     f"{schema.simpleString()}"
                 )
             if memo is not None:
                 _VERIFIED[memo] = True
-    return spark.read.schema(schema).parquet(path)
+    # A folder partitioned by a column reads it last; keep the declared order.
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 class Catalog:

@@ -303,3 +303,29 @@ def apply_principals(cat: Catalog, requests: DataFrame, out: str, batch: str = "
         new_id.alias("id"), F.col("value").alias("name"), F.current_timestamp().alias("created_at")),
         join_path(out, "teams"), ["id"])
     return decisions
+
+
+# Tables worth laying out by hub: the large ones, filtered by hub or version key.
+HUB_PARTITIONED = ("dataset_partitions", "dataset_versions", "datasets", "published_versions")
+
+
+def store_catalog(cat: Catalog, out: str) -> Catalog:
+    """Write every catalog table under ``out`` in a layout that prunes well, and open it.
+
+    Tables keyed by hub are written partitioned by ``hub_id`` and sorted by
+    version key inside each file, so a filter on a hub reads one folder and a
+    filter on a version skips row groups by their min/max statistics. No
+    shuffle: each task sorts its own rows. The result is a catalog root that
+    :func:`tidemark.catalog.load_catalog` reads with the declared schemas.
+    """
+    for t in S.TABLE_NAMES:
+        df = cat.table(t)
+        path = join_path(out, f"{t}.parquet")
+        writer_df = df
+        if t in HUB_PARTITIONED:
+            order = [c for c in ("dataset_id", "version") if c in df.columns]
+            writer_df = df.sortWithinPartitions("hub_id", *order)
+            replace_table(writer_df, path, ["hub_id"])
+        else:
+            replace_table(writer_df, path)
+    return Catalog(cat.spark, out)
