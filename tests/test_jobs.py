@@ -8,7 +8,7 @@ from tests.conftest import data_dir
 from tidemark.catalog import load_catalog
 from tidemark.operators import partitions
 from tidemark.plans import jobs
-from tidemark.sources.sinks import SnapshotTable
+from tidemark.sources.sinks import SnapshotTable, read_current
 
 
 def _root():
@@ -24,7 +24,7 @@ def test_ingest_counts_add_up_and_rerun_replaces(spark, scratch_dir):
     for name, r in first.items():
         assert r.rows_read == cat.table(name).count()
         assert r.rows_read == r.rows_clean + r.rows_quarantined
-    clean = spark.read.parquet(os.path.join(out, "status_reports")).filter("state = 'clean'")
+    clean = read_current(spark, os.path.join(out, "status_reports")).filter("state = 'clean'")
     assert clean.filter(~F.col("status").isin("queued", "ok", "error", "unknown")).count() == 0
 
 
@@ -33,7 +33,8 @@ def test_export_is_partitioned_by_hub_and_replaced(spark, scratch_dir):
     cat = load_catalog(spark, _root())
     first = jobs.export_dataset_listing(cat, out).count()
     assert jobs.export_dataset_listing(cat, out).count() == first
-    assert any(d.startswith("hub_id=") for d in os.listdir(out))
+    current = SnapshotTable(spark, out).current_path()
+    assert any(d.startswith("hub_id=") for d in os.listdir(current))
 
 
 def test_verify_records_final_statuses(spark, scratch_dir):

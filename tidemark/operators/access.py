@@ -54,15 +54,16 @@ def access_matrix(cat: Catalog) -> DataFrame:
 
 
 def refresh_access_matrix(cat: Catalog, out: str) -> DataFrame:
-    """Write the access matrix to ``out``, replacing the previous one, and return it.
+    """Write the access matrix as the new current snapshot at ``out`` and return it.
 
     Written partitioned by hub so an authorization lookup for one hub reads one
     folder. Rows are only sorted by hub inside each task (no shuffle), so a hub
     holding most users is still written by every task.
     """
-    (access_matrix(cat).sortWithinPartitions("hub_id").write.mode("overwrite")
-     .option("partitionOverwriteMode", "static").partitionBy("hub_id").parquet(out))
-    return cat.spark.read.parquet(out).select(
+    from tidemark.sources.sinks import replace_table
+
+    written = replace_table(access_matrix(cat).sortWithinPartitions("hub_id"), out, ["hub_id"])
+    return written.select(
         "user_id", "hub_id", "access_level", "rank", "can_read", "can_write")
 
 

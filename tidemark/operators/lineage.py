@@ -207,14 +207,15 @@ def lineage_components(cat: Catalog, max_rounds: int | None = None) -> DataFrame
                    .select(F.col("a").alias("key"), F.col("label").alias("offer"))
                    .groupBy("key").agg(F.min("offer").alias("offer")))
         spread = (labels.join(offered, "key", "left")
-                  .select("key", F.least("label", F.coalesce("offer", "label")).alias("label")))
+                  .select("key", F.col("label").alias("_old"),
+                          F.least("label", F.coalesce("offer", "label")).alias("label")))
         hop = spread.select(F.col("key").alias("label"), F.col("label").alias("_via"))
         nxt = (spread.join(hop, "label", "left")
-               .select("key", F.least("label", F.coalesce("_via", "label")).alias("label"))
+               .select("key", "_old", F.least("label", F.coalesce("_via", "label")).alias("label"))
                .checkpoint())
-        changed = nxt.join(labels.withColumnRenamed("label", "_old"), "key") \
-            .filter(F.col("label") != F.col("_old")).limit(1).count()
-        labels = nxt
+        # The round's checkpoint holds each node's previous label, so the test is a scan.
+        changed = nxt.filter(F.col("label") != F.col("_old")).limit(1).count()
+        labels = nxt.drop("_old")
         rounds += 1
         if changed == 0:
             break
@@ -247,16 +248,19 @@ def approx_downstream_reach(cat: Catalog, lg_config_k: int = 14) -> DataFrame:
     while True:
         via = (steps.join(sketches.select(*[F.col(f"f_{n}").alias(n) for n in _N], "sk"), _N, "inner")
                .groupBy(*[f"f_{n}" for n in _N]).agg(F.hll_union_agg("sk").alias("sk_via")))
+        before = sketches.select(*[f"f_{n}" for n in _N], F.hll_sketch_estimate("sk").alias("_b"))
         nxt = (base.join(via, [f"f_{n}" for n in _N], "left")
                .select(*[f"f_{n}" for n in _N],
                        F.when(F.col("sk_via").isNull(), F.col("sk"))
                        .otherwise(F.hll_union("sk", "sk_via")).alias("sk"))
+               .join(before, [f"f_{n}" for n in _N], "left")
+               .withColumn("_moved", F.col("_b").isNull()
+                           | (F.hll_sketch_estimate("sk") != F.col("_b")))
+               .drop("_b")
                .checkpoint())
-        before = sketches.select(*[f"f_{n}" for n in _N], F.hll_sketch_estimate("sk").alias("_b"))
-        after = nxt.select(*[f"f_{n}" for n in _N], F.hll_sketch_estimate("sk").alias("_a"))
-        changed = (after.join(before, [f"f_{n}" for n in _N], "left")
-                   .filter(F.col("_b").isNull() | (F.col("_a") != F.col("_b"))).limit(1).count())
-        sketches = nxt
+        # The round's checkpoint marks the sketches that grew, so the test is a scan.
+        changed = nxt.filter("_moved").limit(1).count()
+        sketches = nxt.drop("_moved")
         if changed == 0:
             break
     est = sketches.select(*[F.col(f"f_{n}").alias(v) for n, v in zip(_N, VK)],

@@ -2,8 +2,9 @@
 
 Each job takes the catalog and an output folder, writes with Spark's writers,
 and returns the written rows read back, so what a caller sees is what was
-committed. Outputs are replaced, never appended to, unless the job's purpose
-is to append; a rerun on the same input writes the same rows.
+committed. A replaced output is written as a new snapshot (the newest
+committed snapshot is current; nothing is deleted); appends skip rows already
+stored, so a rerun on the same input leaves the same current content.
 """
 
 from __future__ import annotations
@@ -42,10 +43,9 @@ def catalog_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
 
     A row is quarantined when it breaks a row rule of its table; of identical
     rows all but one are quarantined as repeats. Each table is written once,
-    to ``out/<table>``, split into ``state=clean`` (the clean rows) and
-    ``state=quarantine`` (the quarantined rows with ``_rule``, the broken
-    rules, and ``_copies``, how many input rows they stand for); the folder is
-    replaced on every run. Returns one row per table with rows read, clean and
+    as a new snapshot of ``out/<table>``, split into ``state=clean`` (the
+    clean rows) and ``state=quarantine`` (the quarantined rows with ``_rule``,
+    the broken rules, and ``_copies``, how many input rows they stand for). Returns one row per table with rows read, clean and
     quarantined, counted from the written output.
     """
     summary = None
@@ -109,7 +109,7 @@ def integrity_findings(cat: Catalog) -> DataFrame:
 
 
 def run_integrity_audit(cat: Catalog, out: str) -> DataFrame:
-    """Write the findings table and per-check counts; return the findings."""
+    """Write the findings table and per-check counts as new snapshots; return the findings."""
     findings = replace_table(integrity_findings(cat), join_path(out, "findings"))
     replace_table(findings.groupBy("check", "table").agg(F.count("*").alias("n")),
                   join_path(out, "counts"))
@@ -315,17 +315,17 @@ def store_catalog(cat: Catalog, out: str) -> Catalog:
     Tables keyed by hub are written partitioned by ``hub_id`` and sorted by
     version key inside each file, so a filter on a hub reads one folder and a
     filter on a version skips row groups by their min/max statistics. No
-    shuffle: each task sorts its own rows. The result is a catalog root that
-    :func:`tidemark.catalog.load_catalog` reads with the declared schemas.
+    shuffle: each task sorts its own rows. ``out`` must be a new folder. The
+    result is a catalog root that :func:`tidemark.catalog.load_catalog` reads
+    with the declared schemas.
     """
     for t in S.TABLE_NAMES:
         df = cat.table(t)
         path = join_path(out, f"{t}.parquet")
-        writer_df = df
         if t in HUB_PARTITIONED:
             order = [c for c in ("dataset_id", "version") if c in df.columns]
-            writer_df = df.sortWithinPartitions("hub_id", *order)
-            replace_table(writer_df, path, ["hub_id"])
+            (df.sortWithinPartitions("hub_id", *order).write.mode("errorifexists")
+             .partitionBy("hub_id").parquet(path))
         else:
-            replace_table(writer_df, path)
+            df.write.mode("errorifexists").parquet(path)
     return Catalog(cat.spark, out)

@@ -2,7 +2,7 @@
 
 The listing arrives as a stream of (path, is_dir, size_bytes, modified_at)
 rows. Each micro-batch is appended to an accumulated listing (one folder per
-batch, replaced if the batch is replayed), and then only the versions whose
+batch; a replayed batch adds an attempt with the same rows), and then only the versions whose
 root lies above a directory of the batch are re-discovered over the
 accumulated listing. Their registration rows replace the previous ones in a
 table bucketed by version key, so a version that turns out to have a layout
@@ -22,12 +22,7 @@ from tidemark.functions.keys import VK
 from tidemark.functions.paths import strip_trailing_slash
 from tidemark.operators import partitions
 from tidemark.operators.common import first_version_rows
-from tidemark.sources.sinks import BucketedTable, join_path, path_exists
-
-REGISTERED = ("hub_id string, dataset_id string, version int, path string, "
-              "partition_values array<string>, row_count bigint, start_time timestamp, "
-              "end_time timestamp")
-
+from tidemark.sources.sinks import BatchLog, BucketedTable, join_path
 
 def _touched_versions(versions: DataFrame, batch_dirs: DataFrame) -> DataFrame:
     """Version keys whose root is a batch directory or one of its ancestors."""
@@ -43,15 +38,14 @@ def register_listing_stream(cat: Catalog, source: str, out: str, checkpoint: str
                             buckets: int = 64, max_files_per_trigger: int | None = None) -> DataFrame:
     """Run the registration stream over ``source`` until it is drained; return the registrations."""
     spark: SparkSession = cat.spark
-    seen_dir = join_path(out, "listing")
+    seen = BatchLog(spark, join_path(out, "listing"))
     table = BucketedTable(spark, join_path(out, "registered"), VK, buckets)
     versions = first_version_rows(cat).select(*VK, "path", "partition_keys").checkpoint()
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(join_path(seen_dir, f"batch_id={batch_id}"))
-        with_batch = T.StructType(S.TABLES["lake_listing"].fields + [T.StructField("batch_id", T.LongType())])
-        listing = (spark.read.schema(with_batch)
-                   .parquet(seen_dir).filter(F.col("batch_id") <= batch_id).drop("batch_id"))
+        seen.write(batch, batch_id)
+        listing = (seen.read(S.TABLES["lake_listing"]).filter(F.col("batch_id") <= batch_id)
+                   .drop("batch_id", "attempt"))
         touched = _touched_versions(versions, partitions.listing_dirs(batch)).checkpoint()
         sub = cat.with_tables(
             dataset_versions=cat.dataset_versions.join(touched, VK, "left_semi"),
@@ -67,9 +61,10 @@ def register_listing_stream(cat: Catalog, source: str, out: str, checkpoint: str
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    if not path_exists(spark, table.path):
-        return spark.createDataFrame([], REGISTERED)
-    return table.read(_schema()).select(*[f.split()[0] for f in REGISTERED.split(", ")])
+    stored = table.read(_schema())
+    if stored is None:
+        return spark.createDataFrame([], _schema())
+    return stored.select(*_schema().fieldNames())
 
 
 def _schema() -> T.StructType:

@@ -12,11 +12,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tidemark import schema as S
 from tidemark.operators.common import valid_status
 from tidemark.operators.ordered import prefix_scan
-from tidemark.sources.sinks import BucketedTable, join_path, path_exists
+from tidemark.sources.sinks import BatchLog, BucketedTable, join_path
 
 REPORT_ORDER = ["updated_at", "report_id"]
 
@@ -48,14 +49,12 @@ def apply_status_stream(spark: SparkSession, source: str, out: str, checkpoint:
     deliveries are harmless. Returns the current table.
     """
     current = BucketedTable(spark, join_path(out, "current"), ["partition_id"], buckets)
-    quarantine = join_path(out, "quarantine")
+    quarantine = BatchLog(spark, join_path(out, "quarantine"))
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
         batch = batch.select("report_id", "partition_id", "status", "updated_at", "received_at")
         valid = valid_status(F.col("status"))
-        (batch.filter(~F.coalesce(valid, F.lit(False)))
-         .withColumn("batch_id", F.lit(batch_id))
-         .write.mode("overwrite").parquet(join_path(quarantine, f"batch_id={batch_id}")))
+        quarantine.write(batch.filter(~F.coalesce(valid, F.lit(False))), batch_id)
         updates = (batch.filter(valid).dropDuplicates(["report_id"])
                    .select("partition_id", "status", "updated_at", "report_id"))
         current.merge_greatest(updates, REPORT_ORDER, S.PARTITION_STATUSES)
@@ -78,17 +77,15 @@ def late_reports_stream(spark: SparkSession, source: str, out: str, checkpoint:
     ``dedupe_window`` of arrival time. ``seen`` is the greatest updated_at of
     all earlier reports: inside a micro-batch it is a running maximum over the
     batch in arrival order, carried over from earlier batches through a small
-    progress table (one row per batch). Late reports of batch ``n`` are written
-    to ``out/late/batch_id=n``, replacing any earlier attempt of that batch.
+    progress log (one row per batch). Late reports of batch ``n`` go to
+    ``out/late/batch_id=n``; a replayed batch adds an attempt with the same rows.
     """
-    late_dir = join_path(out, "late")
-    progress_dir = join_path(out, "progress")
+    late = BatchLog(spark, join_path(out, "late"))
+    progress = BatchLog(spark, join_path(out, "progress"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        prior = None
-        if path_exists(spark, progress_dir):
-            prior = (spark.read.parquet(progress_dir).filter(F.col("batch_id") < batch_id)
-                     .agg(F.max("seen")).first()[0])
+        prior = (progress.read(T.StructType([T.StructField("seen", T.TimestampType())]))
+                 .filter(F.col("batch_id") < batch_id).agg(F.max("seen")).first()[0])
         rows = batch.select("report_id", "partition_id", "updated_at", "received_at")
         scanned = prefix_scan(rows, [], ["received_at", "report_id"], "updated_at")
         seen = F.greatest(F.col("prior_max"), F.lit(prior).cast("timestamp")) if prior is not None \
@@ -98,19 +95,17 @@ def late_reports_stream(spark: SparkSession, source: str, out: str, checkpoint:
                    .select("report_id", "partition_id", "updated_at", "received_at",
                            F.floor((F.unix_micros("seen") - F.unix_micros("updated_at")) / 1_000_000)
                            .cast("bigint").alias("lateness_seconds")))
-        flagged.write.mode("overwrite").parquet(join_path(late_dir, f"batch_id={batch_id}"))
+        late.write(flagged, batch_id)
         top = rows.agg(F.max("updated_at").alias("seen")).first()[0]
         best = max([t for t in (prior, top) if t is not None], default=None)
-        (spark.createDataFrame([(batch_id, best)], "batch_id long, seen timestamp")
-         .write.mode("overwrite").parquet(join_path(progress_dir, f"b={batch_id}")))
+        progress.write(spark.createDataFrame([(best,)], "seen timestamp"), batch_id)
 
     stream = (read_reports(spark, source, max_files_per_trigger)
               .withWatermark("received_at", dedupe_window)
               .dropDuplicatesWithinWatermark(["report_id"]))
     _run(stream.writeStream.foreachBatch(handle), checkpoint)
-    schema = ("report_id bigint, partition_id string, updated_at timestamp, received_at timestamp, "
-              "lateness_seconds bigint")
-    if not path_exists(spark, late_dir):
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(late_dir).select(
-        "report_id", "partition_id", "updated_at", "received_at", "lateness_seconds")
+    schema = T.StructType([
+        T.StructField("report_id", T.LongType()), T.StructField("partition_id", T.StringType()),
+        T.StructField("updated_at", T.TimestampType()), T.StructField("received_at", T.TimestampType()),
+        T.StructField("lateness_seconds", T.LongType())])
+    return late.read(schema).select(*schema.fieldNames())
