@@ -165,7 +165,11 @@ def new_partitions(cat: Catalog) -> DataFrame:
     slash ignored) or the same values. Returns the discovery rows with a
     boolean ``is_new`` for leaves and the error rows as they are.
     """
-    found = discover_partitions(first_version_rows(cat), cat.lake_listing)
+    from tidemark.session import checkpoint_dir
+
+    checkpoint_dir(cat.spark)
+    # Discovery feeds both the error list and the new directories; take it once.
+    found = discover_partitions(first_version_rows(cat), cat.lake_listing).checkpoint()
     bad = found.filter(F.col("error").isNotNull()).select(*VK).distinct()
     leaves = found.filter(F.col("error").isNull()).join(bad, VK, "left_anti")
     live = cat.dataset_partitions.filter(F.col("deleted_at").isNull() & all_not_null(*VK))

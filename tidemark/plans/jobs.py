@@ -136,14 +136,15 @@ def verify_partitions(cat: Catalog, statuses_path: str, now: Column | None = Non
     return results
 
 
-def register_new_partitions(cat: Catalog, partitions_path: str, batch: str) -> DataFrame:
+def register_new_partitions(cat: Catalog, partitions_path: str, batch: str,
+                            new: DataFrame | None = None) -> DataFrame:
     """Append newly discovered partition directories to a stored partitions table.
 
     New rows get ids derived from the version key and path, so registering
     the same directory twice is impossible even across a crash between runs:
     a rerun finds it registered and adds nothing. Returns the appended rows.
     """
-    new = partitions.sync_partitions(cat)
+    new = new if new is not None else partitions.sync_partitions(cat)
     rows = new.select(
         partitions.partition_id(F.lit("partition"), *[F.col(c) for c in VK], F.col("path"))
         .alias("id"), *VK, "partition_values", "path", "row_count", "start_time", "end_time",
@@ -266,9 +267,13 @@ def queue_for_verification(cat: Catalog, statuses_path: str, now: Column | None
 
 def sync_catalog_partitions(cat: Catalog, out: str) -> DataFrame:
     """Register new partition directories and report the versions with layout errors."""
-    _fresh, errors = partitions.new_partitions(cat)
+    fresh, errors = partitions.new_partitions(cat)
     replace_table(errors.select(*VK, "root", "path", "error"), join_path(out, "layout_errors"))
-    appended = register_new_partitions(cat, join_path(out, "dataset_partitions"), "sync")
+    new = fresh.select(*VK, "path", "partition_values",
+                       F.lit(None).cast("bigint").alias("row_count"),
+                       F.lit(None).cast("timestamp").alias("start_time"),
+                       F.lit(None).cast("timestamp").alias("end_time"))
+    appended = register_new_partitions(cat, join_path(out, "dataset_partitions"), "sync", new)
     return appended.select(*VK, "path", "partition_values", "row_count", "start_time", "end_time")
 
 
