@@ -53,11 +53,14 @@ def reachable_nodes(edges: DataFrame, roots: DataFrame, downstream: bool = True,
     frontier = visited
     hops = 0
     while True:
-        nxt = (frontier.select(*ROOT, *[F.col(n).alias(f"f_{n}") for n in _N])
-               .join(steps, [f"f_{n}" for n in _N], "inner")
-               .select(*ROOT, *_N)
-               .distinct()
-               .join(visited, ROOT + _N, "left_anti")
+        reached = (frontier.select(*ROOT, *[F.col(n).alias(f"f_{n}") for n in _N])
+                   .join(steps, [f"f_{n}" for n in _N], "inner")
+                   .select(*ROOT, *_N, F.lit(1).alias("_new")))
+        # One shuffle both removes repeats and drops pairs seen before: a pair is
+        # new when none of its copies comes from the visited set.
+        nxt = (reached.unionByName(visited.select(*ROOT, *_N, F.lit(0).alias("_new")))
+               .groupBy(*ROOT, *_N).agg(F.min("_new").alias("_new"))
+               .filter(F.col("_new") == 1).drop("_new")
                .checkpoint())
         if nxt.isEmpty():
             break
