@@ -4,9 +4,10 @@ Edges run parent -> child between version keys, often across hubs. The graph is
 mostly a layered DAG but may hold self edges and imported cycles, so every
 traversal is a semi-naive breadth-first expansion that keeps the set of
 visited (root, node) pairs and only expands nodes never seen before; it ends
-on any graph. Each hop is one join and one anti join; each hop's new pairs are
-checkpointed to the shared checkpoint folder, so the plan of a hop never holds
-more than the union of earlier checkpointed hops.
+on any graph. Each hop is one join to the edges and one grouped pass over the
+reached and visited pairs that keeps only pairs never seen; each hop's new
+pairs are checkpointed to the shared checkpoint folder, so the plan of a hop
+never holds more than the union of earlier checkpointed hops.
 """
 
 from __future__ import annotations
