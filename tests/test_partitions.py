@@ -113,3 +113,46 @@ def test_probe_statuses(spark):
     paths = spark.createDataFrame([("/lake/missing",), ("/lake/file",), ("/lake/empty/",)], "path string")
     got = {(r.path, r.status) for r in partitions.probe_paths(paths, listing).collect()}
     assert got == {("/lake/missing", "error"), ("/lake/file", "error"), ("/lake/empty/", "ok")}
+
+
+def parse_by_hand(root):
+    """Parse registered paths against version roots and keys, one row at a time."""
+    dv = pq.read_table(os.path.join(root, "dataset_versions.parquet")).to_pandas()
+    first = {}
+    for r in dv.sort_values(["created_at", "path"]).itertuples(index=False):
+        first.setdefault((r.hub_id, r.dataset_id, r.version), r)
+    parts = pq.read_table(os.path.join(root, "dataset_partitions.parquet")).to_pylist()
+    out = {}
+    for p in parts:
+        vk = (p["hub_id"], p["dataset_id"], p["version"])
+        if p["path"] is None or vk not in first:
+            continue
+        v = first[vk]
+        base = v.path[:-1] if v.path.endswith("/") and len(v.path) > 1 else v.path
+        keys = list(v.partition_keys) if v.partition_keys is not None else []
+        path = p["path"]
+        if path == base:
+            segs = []
+        elif path.startswith(base + "/"):
+            segs = path[len(base) + 1:].split("/")
+        else:
+            out[p["id"]] = (None, "not_under_root", False)
+            continue
+        if len(segs) != len(keys):
+            out[p["id"]] = (None, "wrong_depth", False)
+            continue
+        if any(not s.startswith(k + "=") for s, k in zip(segs, keys)):
+            out[p["id"]] = (None, "wrong_key", False)
+            continue
+        values = tuple(_decode(s.split("=", 1)[1]) for s in segs)
+        stored = p["partition_values"]
+        out[p["id"]] = (values, None, stored is not None and tuple(stored) == values)
+    return out
+
+
+@pytest.mark.parametrize("name", ROOTS)
+def test_path_parsing_matches_hand_parsing(spark, name):
+    root = _root(name)
+    got = {r.id: (tuple(r["values"]) if r["values"] is not None else None, r.error, r.matches)
+           for r in partitions.parse_partition_paths(load_catalog(spark, root)).collect()}
+    assert got == parse_by_hand(root)
