@@ -156,3 +156,29 @@ def test_path_parsing_matches_hand_parsing(spark, name):
     got = {r.id: (tuple(r["values"]) if r["values"] is not None else None, r.error, r.matches)
            for r in partitions.parse_partition_paths(load_catalog(spark, root)).collect()}
     assert got == parse_by_hand(root)
+
+
+@pytest.mark.parametrize("name", ROOTS)
+def test_reconcile_matches_hand_walk(spark, name):
+    root = _root(name)
+    dv = pq.read_table(os.path.join(root, "dataset_versions.parquet")).to_pydict()
+    listing = pq.read_table(os.path.join(root, "lake_listing.parquet")).to_pydict()
+    versions = list(zip(dv["hub_id"], dv["dataset_id"], dv["version"], dv["path"], dv["partition_keys"]))
+    found = walk(versions, listing)
+    dirs = {p[:-1] if p.endswith("/") and len(p) > 1 else p
+            for p, d in zip(listing["path"], listing["is_dir"]) if d and p is not None}
+    parts = pq.read_table(os.path.join(root, "dataset_partitions.parquet")).to_pylist()
+    live = [p for p in parts if p["deleted_at"] is None and p["path"] is not None
+            and None not in (p["hub_id"], p["dataset_id"], p["version"])]
+
+    def strip(p):
+        return p[:-1] if p.endswith("/") and len(p) > 1 else p
+
+    want = {("missing", p["hub_id"], p["dataset_id"], p["version"], p["path"], p["id"])
+            for p in live if strip(p["path"]) not in dirs}
+    bad = {(h, d, v, r) for h, d, v, r, _p, _vals, err in found if err is not None}
+    registered = {(p["hub_id"], p["dataset_id"], p["version"], strip(p["path"])) for p in live}
+    want |= {("unregistered", h, d, v, path, None) for h, d, v, r, path, _vals, err in found
+             if err is None and (h, d, v, r) not in bad and (h, d, v, path) not in registered}
+    got = {tuple(r) for r in partitions.lake_catalog_reconcile(load_catalog(spark, root)).collect()}
+    assert got == want
