@@ -135,7 +135,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     @F.arrow_udf(RESULT)
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array([*model.languages, UNKNOWN], object)
-        least = np.append(model.least, np.inf)
+        least = np.append(model.least, 0.0)
         for texts in batches:
             best, cosine, sizes = [np.zeros(0, int)], [np.zeros(0)], [np.ones(0)]
             for part in tokens.pieces(texts, max_rows=256):

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, language
+from tidemark.llm import bpe, extraction, language, toxicity, warc
+from tidemark.session import work_dir
 
 
 def _table(spark: SparkSession, sf_dir: str, name: str) -> DataFrame:
@@ -31,3 +32,27 @@ def document_tokens(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Token counts and digests of every document's ids and decoded text."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     return bpe.round_trip(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")).drop("text")
+
+
+def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How toxic every document is, from labels of four fifths of the labelled ones."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = _fold(5) == 0
+    model = toxicity.train(docs, _table(spark, sf_dir, "labels").filter(~held_out))
+    found = toxicity.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+    return found.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The article text of every web page."""
+    found = extraction.extract(_table(spark, sf_dir, "pages").select("page_id", "url", "html"))
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every web page written to WARC archives, then read back from them."""
+    pages = _table(spark, sf_dir, "pages").select("page_id", "url", F.col("html").alias("payload"))
+    folder = work_dir(spark, "page_archives")
+    warc.write(pages, folder)
+    return warc.read(spark, folder).select(
+        F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
