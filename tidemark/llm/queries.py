@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, extraction, language, toxicity, warc
+from tidemark.llm import bpe, decontamination, extraction, language, near_duplicates, passages, toxicity, warc
 from tidemark.session import work_dir
 
 
@@ -56,3 +56,19 @@ def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
     warc.write(pages, folder)
     return warc.read(spark, folder).select(
         F.col("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The near-duplicate group of every document."""
+    return near_duplicates.find(_table(spark, sf_dir, "documents"))
+
+
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Passages of at least 50 words that a document shares with an earlier one."""
+    return passages.find(_table(spark, sf_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document that holds a benchmark item, a row for each item in it."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    return decontamination.leaks(docs, _table(spark, sf_dir, "benchmark")).select("doc_id", F.inline("leaked"))
