@@ -156,25 +156,34 @@ def _leaks(docs: DataFrame, items: list[tuple], near: float, overlap: float, ran
                 found = tokens.words(part)
                 leaked: list[dict[int, float]] = [{} for _ in range(len(part))]
                 passage, place, word = _passages(found, vocabulary, idf, length)
-                order = np.argsort(passage, kind="stable")
+                order = np.argsort(passage * size + place)
                 passage, place, word = passage[order], place[order], word[order]
-                firsts = np.flatnonzero(np.concatenate([[True], passage[1:] != passage[:-1]])) if len(passage) else []
-                counts = np.diff(np.append(firsts, len(passage)).astype(int))
+                firsts = np.flatnonzero(np.diff(passage, prepend=-1))
+                counts = np.diff(np.append(firsts, len(passage)))
                 # Fewer than three telling words cannot make most of an item.
-                for group in np.array_split(np.flatnonzero(counts >= 3), 1 + len(counts) // 2048):
+                several = counts >= 3
+                keep = np.repeat(several, counts)
+                passage, place, word = passage[keep], place[keep], word[keep]
+                firsts = np.flatnonzero(np.diff(passage, prepend=-1))
+                for group in np.array_split(np.arange(len(firsts)), 1 + len(firsts) // 2048):
                     if not len(group):
                         continue
-                    row = np.repeat(np.arange(len(group)), counts[group])
-                    at = np.concatenate([np.arange(firsts[g], firsts[g] + counts[g]) for g in group])
-                    dense = np.bincount(row * size + place[at], idf[place[at]], len(group) * size).reshape(-1, size)
-                    norm = np.linalg.norm(dense, axis=1, keepdims=True)
-                    alike = (dense.astype(np.float32) @ basis) @ latent.T / np.maximum(norm, 1e-9)
+                    low, high = firsts[group[0]], firsts[group[-1] + 1] if group[-1] + 1 < len(firsts) else len(passage)
+                    starts = firsts[group] - low
+                    # A word's repeats in a passage add up before they are squared.
+                    new = np.flatnonzero(np.diff(passage[low:high] * size + place[low:high], prepend=-1))
+                    weight = np.diff(np.append(new, high - low)) * idf[place[low:high][new]]
+                    rows = np.searchsorted(new, starts)
+                    norm = np.sqrt(np.add.reduceat(weight**2, rows))[:, None]
+                    sums = np.add.reduceat(basis[place[low:high][new]] * weight[:, None].astype(np.float32), rows)
+                    alike = sums @ latent.T / np.maximum(norm, 1e-9)
+                    begin, end = (f.reduceat(word[low:high], starts) for f in (np.minimum, np.maximum))
                     for g, item in zip(*np.nonzero(alike >= near)):
-                        text = found.text[word[firsts[group[g]]]]
+                        text = found.text[begin[g]]
                         if leaked[text].get(item, 0) >= 1:
                             continue
-                        first = max(found.first[text], word[firsts[group[g]]] - length)
-                        last = min(found.first[text + 1], word[firsts[group[g]] + counts[group[g]] - 1] + length)
+                        first = max(found.first[text], begin[g] - length)
+                        last = min(found.first[text + 1], end[g] + length)
                         own = found.hash[first:last].tolist()
                         share = _common_order(words[item], own) / len(words[item])
                         answer = words[item][-5:]
