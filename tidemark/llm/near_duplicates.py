@@ -161,10 +161,10 @@ def find(docs: DataFrame, similarity: float = 0.8, bands: int = 12, rows: int =
     signed = spark.read.parquet(path)
     classes = signed.groupBy("digest").agg(F.min("doc_id").alias("least"), F.count_distinct("doc_id").alias("copies"),
                                            F.min("bands").alias("bands")).checkpoint()
-    members = classes.select("least", F.posexplode("bands").alias("band", "key"), "bands").select(
-        "least", F.xxhash64("band", "key").alias("bucket"), "bands")
+    members = classes.select("least", F.posexplode("bands").alias("band", "key")).select(
+        "least", F.xxhash64("band", "key").alias("bucket"))
     compare = _likeness(weights, k)
-    links, turn = None, 0
+    links, texts, turn = None, None, 0
     while True:
         hubs = members.groupBy("bucket").agg(F.min("least").alias("hub"), F.max("least").alias("last"))
         met = members.join(hubs.filter("hub < last").drop("last"), "bucket").filter("least > hub").checkpoint()
@@ -173,16 +173,22 @@ def find(docs: DataFrame, similarity: float = 0.8, bands: int = 12, rows: int =
             pairs = pairs.join(links.select("least", "hub"), ["least", "hub"], "left_anti")
         if pairs.isEmpty():
             break
-        texts = docs.select(F.col("doc_id").alias("least"), F.col("text").alias("text"))
-        both = pairs.join(texts, "least").join(docs.select(F.col("doc_id").alias("hub"), F.col("text").alias("hub_text")), "hub")
+        if texts is None:
+            # All later comparisons are among these documents too, so the others' texts move only once.
+            path = work_dir(spark, "candidate_texts")
+            met.select(F.explode(F.array("least", "hub")).alias("doc_id")).distinct().join(
+                docs, "doc_id").dropDuplicates(["doc_id"]).write.parquet(path)
+            texts = spark.read.parquet(path)
+        both = pairs.join(texts.toDF("least", "text"), "least").join(texts.toDF("hub", "hub_text"), "hub")
         tested = both.select("least", "hub", compare("text", "hub_text").alias("alike")).checkpoint()
         links = tested if links is None else links.unionByName(tested)
         alike = links.filter(F.col("alike") >= similarity).select("least", "hub")
-        members = met.join(alike, ["least", "hub"], "left_anti").select("least", "bucket", "bands")
+        members = met.join(alike, ["least", "hub"], "left_anti").select("least", "bucket")
         turn += 1
         if turn > 2:
             # Texts that share a band but little else would take a round each: another band has to agree as well.
-            members = members.withColumn("bucket", F.xxhash64("bucket", F.get("bands", F.lit(turn % bands))))
+            members = members.join(classes.select("least", F.get("bands", F.lit(turn % bands)).alias("also")), "least").select(
+                "least", F.xxhash64("bucket", "also").alias("bucket"))
     if links is None:
         links = pairs.withColumn("alike", F.lit(0.0))
     alike = links.filter(F.col("alike") >= similarity).select(F.col("least").alias("a"), F.col("hub").alias("b")).distinct()
