@@ -164,37 +164,50 @@ def find(docs: DataFrame, similarity: float = 0.8, bands: int = 12, rows: int =
     members = classes.select("least", F.posexplode("bands").alias("band", "key")).select(
         "least", F.xxhash64("band", "key").alias("bucket"))
     compare = _likeness(weights, k)
-    links, texts, turn = None, None, 0
+    tested, texts, found = None, None, None
+
+    def apart(pairs: DataFrame) -> DataFrame:
+        """Pairs of a document and a hub that no chain of links joins yet."""
+        if found is None:
+            return pairs
+        own, other = found.toDF("least", "own"), found.toDF("hub", "other")
+        return pairs.join(own, "least", "left").join(other, "hub", "left").filter(
+            F.coalesce("own", "least") != F.coalesce("other", "hub")).drop("own", "other")
+
+    turn = 0
     while True:
         hubs = members.groupBy("bucket").agg(F.min("least").alias("hub"), F.max("least").alias("last"))
         met = members.join(hubs.filter("hub < last").drop("last"), "bucket").filter("least > hub").checkpoint()
-        pairs = met.select("least", "hub").distinct()
-        if links is not None:
-            pairs = pairs.join(links.select("least", "hub"), ["least", "hub"], "left_anti")
-        if pairs.isEmpty():
+        if met.isEmpty():
             break
         if texts is None:
-            # All later comparisons are among these documents too, so the others' texts move only once.
+            # All comparisons are among these documents, so the others' texts move only once.
             path = work_dir(spark, "candidate_texts")
             met.select(F.explode(F.array("least", "hub")).alias("doc_id")).distinct().join(
                 docs, "doc_id").dropDuplicates(["doc_id"]).write.parquet(path)
             texts = spark.read.parquet(path)
-        both = pairs.join(texts.toDF("least", "text"), "least").join(texts.toDF("hub", "hub_text"), "hub")
-        tested = both.select("least", "hub", compare("text", "hub_text").alias("alike")).checkpoint()
-        links = tested if links is None else links.unionByName(tested)
-        alike = links.filter(F.col("alike") >= similarity).select("least", "hub")
-        members = met.join(alike, ["least", "hub"], "left_anti").select("least", "bucket")
+        # A document first meets one hub; its others matter only if that leaves them in different groups.
+        for one in (True, False) if turn == 0 else (False,):
+            pairs = met.groupBy("least").agg(F.min("hub").alias("hub")) if one else apart(met.select("least", "hub").distinct())
+            if tested is not None:
+                pairs = pairs.join(tested.select("least", "hub"), ["least", "hub"], "left_anti")
+            both = pairs.join(texts.toDF("least", "text"), "least").join(texts.toDF("hub", "hub_text"), "hub")
+            new = both.select("least", "hub", (compare("text", "hub_text") >= similarity).alias("alike")).checkpoint()
+            tested = new if tested is None else tested.unionByName(new)
+            found = groups.components(tested.filter("alike").select(F.col("least").alias("a"), F.col("hub").alias("b")))
+        members = apart(met).select("least", "bucket")
         turn += 1
-        if turn > 2:
+        if turn > 1:
             # Texts that share a band but little else would take a round each: another band has to agree as well.
             members = members.join(classes.select("least", F.get("bands", F.lit(turn % bands)).alias("also")), "least").select(
                 "least", F.xxhash64("bucket", "also").alias("bucket"))
-    if links is None:
-        links = pairs.withColumn("alike", F.lit(0.0))
-    alike = links.filter(F.col("alike") >= similarity).select(F.col("least").alias("a"), F.col("hub").alias("b")).distinct()
-    ends = alike.select(F.explode(F.array("a", "b")).alias("least")).groupBy("least").agg(F.count("*").alias("links"))
-    found = groups.components(alike).withColumnRenamed("id", "least")
+    if tested is None:
+        return signed.select("doc_id", "digest").distinct().join(classes, "digest").select(
+            "doc_id", F.col("least").alias("group_id"), F.lit(0).cast("long").alias("links"), "copies")
+    ends = tested.filter("alike").select(F.explode(F.array("least", "hub")).alias("least")).groupBy("least").agg(
+        F.count("*").alias("links"))
+    found = found.toDF("least", "group")
     return (signed.select("doc_id", "digest").distinct().join(classes.drop("bands"), "digest")
             .join(found, "least", "left").join(ends, "least", "left")
             .select("doc_id", F.coalesce("group", "least").alias("group_id"),
-                    F.coalesce("links", F.lit(0)).alias("links"), "copies"))
+                    F.coalesce("links", F.lit(0).cast("long")).alias("links"), "copies"))

@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import bpe, decontamination, extraction, language, near_duplicates, passages, toxicity, warc
+from tidemark.llm import (bpe, decontamination, extraction, language, language_model, near_duplicates, passages,
+                          toxicity, warc)
 from tidemark.session import work_dir
 
 
@@ -72,3 +73,12 @@ def benchmark_leaks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document that holds a benchmark item, a row for each item in it."""
     docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
     return decontamination.leaks(docs, _table(spark, sf_dir, "benchmark")).select("doc_id", F.inline("leaked"))
+
+
+def document_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language model score of every document, from a model of nine tenths of them."""
+    docs = _table(spark, sf_dir, "documents").select("doc_id", "text")
+    held_out = _fold(10) == 0
+    model = language_model.train(docs.filter(~held_out), work_dir(spark, "language_model"))
+    found = language_model.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
+    return found.withColumn("train_tokens", F.lit(model.tokens).cast("long"))

@@ -19,6 +19,8 @@ _LETTER = np.zeros(256, bool)
 _LETTER[[*range(65, 91), *range(97, 123), *range(128, 256)]] = True
 _WORD = _LETTER.copy()
 _WORD[48:58] = True
+_SPACE = np.zeros(256, bool)
+_SPACE[[32, *range(9, 14)]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -89,13 +91,13 @@ class Words:
         return np.diff(self.first)
 
 
-def words(texts: pa.Array) -> Words:
-    """All words of the texts, in order."""
+def words(texts: pa.Array, spaces: bool = False) -> Words:
+    """All words of the texts, in order; with spaces, they are split at ASCII white space only."""
     data, offsets = raw(texts)
     n = len(data)
-    low = lowered(data)
+    low = _LOWER[data] if spaces else lowered(data)
     inside = np.zeros(n + 1, bool)
-    inside[:n] = _WORD[data]
+    inside[:n] = ~_SPACE[data] if spaces else _WORD[data]
     opens, closes = inside[:n].copy(), inside[:n].copy()
     opens[1:] &= ~inside[: n - 1]
     closes &= ~inside[1:]
