@@ -20,6 +20,8 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import with_fields
+
 #: How a byte-level vocabulary splits text into words before merging.
 WORDS = (r" ?\p{L}++|'(?:s|t|re|ve|m|ll|d)| ?\p{N}++| ?[^\p{White_Space}\p{L}\p{N}]++"
          r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
@@ -209,5 +211,4 @@ def round_trip(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame
                 [pa.array(columns[0], pa.int64()), pa.array(columns[1], pa.string()), pa.array(columns[2], pa.string())],
                 fields)
 
-    rest = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in fields]
-    return docs.select(*rest, digests(F.col(text)).alias("_digests")).select(*rest, "_digests.*")
+    return with_fields(docs, fields, digests(F.col(text)))

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tidemark.llm.columns import unused
 from tidemark.session import work_dir
 
 _TAG = re.compile(r"<!--.*?(?:-->|\Z)|<(script|style|title|textarea|noscript|template|svg|iframe)\b.*?(?:</\1\s*>|\Z)"
@@ -139,12 +140,13 @@ def extract(pages: DataFrame) -> DataFrame:
     # Written out, so that Spark knows the size when it chooses how to join.
     path = work_dir(pages.sparkSession, "page_templates")
     templates(pages).write.parquet(path)
-    known = pages.sparkSession.read.parquet(path).select(F.col("host").alias("_host"), F.col("slot").alias("_slot"))
+    host, slot_name = unused(pages, "template_host"), unused(pages, "template_slot")
+    known = pages.sparkSession.read.parquet(path).select(F.col("host").alias(host), F.col("slot").alias(slot_name))
 
     @F.arrow_udf("string")
     def texts(page: pa.Array, slot: pa.Array) -> pa.Array:
         return pa.array([article(p, s) for p, s in zip(page.to_pylist(), slot.to_pylist())], pa.string())
 
     rest = [F.col(f"`{c}`") for c in pages.columns if c.lower() != "text"]
-    return pages.join(known, _host("url") == F.col("_host"), "left").select(
-        *rest, texts(F.col("html"), F.col("_slot")).alias("text"))
+    return pages.join(known, _host("url") == F.col(host), "left").select(
+        *rest, texts(F.col("html"), F.col(slot_name)).alias("text"))

@@ -3,8 +3,8 @@
 A text becomes a TF-IDF vector of hashed byte trigrams of its letters, of unit
 length. Document frequencies come from every training text; the centroids come
 from spherical k-means over a bounded sample of each language. A text takes the
-language of the centroid with the largest cosine; one that is farther from it
-than any sampled text near that centroid's language was is marked as rejected.
+language of the centroid with the largest cosine; one much farther from it
+than any sampled text of that language is marked as rejected.
 """
 
 from __future__ import annotations
@@ -19,11 +19,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import tokens
+from tidemark.llm.columns import with_fields
 
 DIMENSIONS = 8192
 UNKNOWN = "und"
 #: Texts of fewer trigrams are farther from any centroid; their limit shrinks with the root of the size.
 LONG_ENOUGH = 200
+#: A text may have so much of the least cosine in the sample, which does not hold every kind of text.
+SLACK = 0.5
 RESULT = "lang_pred string, score double, rejected boolean"
 
 
@@ -135,7 +138,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     @F.arrow_udf(RESULT)
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         names = np.array([*model.languages, UNKNOWN], object)
-        least = np.append(model.least, 0.0)
+        least = np.append(model.least * SLACK, 0.0)
         for texts in batches:
             best, cosine, sizes = [np.zeros(0, int)], [np.zeros(0)], [np.ones(0)]
             for part in tokens.pieces(texts, max_rows=256):
@@ -157,6 +160,4 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
                  pa.array((at == len(model.languages)) | (score < least[at] * np.concatenate(sizes)))],
                 ["lang_pred", "score", "rejected"])
 
-    rest = [c for c in docs.columns if c.lower() not in ("lang_pred", "score", "rejected")]
-    found = docs.select(*[F.col(f"`{c}`") for c in rest], predict(F.col(text)).alias("_found"))
-    return found.select(*[F.col(f"`{c}`") for c in rest], "_found.*")
+    return with_fields(docs, ["lang_pred", "score", "rejected"], predict(F.col(text)))

@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import tokens
+from tidemark.llm.columns import with_fields
 from tidemark.llm.warc import _open_folder
 
 END = np.uint64(0x5851F42D4C957F2D)
@@ -265,5 +266,4 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFram
             yield pa.StructArray.from_arrays(
                 [*(pa.array(found[:, i].astype(np.int64)) for i in (0, 1)), *(pa.array(found[:, i]) for i in (2, 3))], names)
 
-    rest = [F.col(f"`{c}`") for c in docs.columns if c.lower() not in names]
-    return docs.select(*rest, measure(F.col(text)).alias("_found")).select(*rest, "_found.*")
+    return with_fields(docs, names, measure(F.col(text)))

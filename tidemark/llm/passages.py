@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.llm import tokens
+from tidemark.llm.columns import unused
 from tidemark.session import work_dir
 
 _SEEDS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93]
@@ -149,7 +150,8 @@ def remove(docs: DataFrame, found: DataFrame) -> DataFrame:
 
     A cut leaves one space. n_chars, if there, counts the remaining characters.
     """
-    cuts = found.groupBy(F.col("doc_id").alias("_id")).agg(F.flatten(F.collect_list("spans")).alias("_cuts"))
+    key, spans = unused(docs, "cut_id"), unused(docs, "cut_spans")
+    cuts = found.groupBy(F.col("doc_id").alias(key)).agg(F.flatten(F.collect_list("spans")).alias(spans))
 
     @F.arrow_udf("string")
     def cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
@@ -165,7 +167,7 @@ def remove(docs: DataFrame, found: DataFrame) -> DataFrame:
             out.append(text)
         return pa.array(out, pa.string())
 
-    left = docs.join(cuts, docs["doc_id"] == cuts["_id"], "left").withColumn("text", cut("text", "_cuts"))
+    left = docs.join(cuts, docs["doc_id"] == cuts[key], "left").withColumn("text", cut("text", spans))
     if "n_chars" in docs.columns:
         left = left.withColumn("n_chars", F.char_length("text").cast("long"))
     return left.select(*[F.col(f"`{c}`") for c in docs.columns])
