@@ -1,107 +1,69 @@
-"""Golden answers on a small hand-made catalog of seven datasets.
-
-The catalog is made up for the test: three hubs of one team, seven datasets
-with five versions each, every version depending on the published version 3
-of its parents, and partitions for two countries over four days.
-"""
+"""Answers worked out by hand on a small catalog of river measurements, made up for the test."""
 
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from tidemark import schema as S
 from tidemark.catalog import Catalog
 from tidemark.operators import access, intervals, lineage
 
-HUBS = {"Marketing": "hm", "Sales": "hs", "Finance": "hf"}
-DATASETS = [
-    # (hub, dataset, columns as (name, type, unique, pii), parents)
-    ("Marketing", "visits", [("id", 1, True, False), ("email", 3, True, True), ("time", 1, False, False)], []),
-    ("Marketing", "leads", [("id", 1, True, False), ("email", 3, True, True)], ["visits"]),
-    ("Marketing", "campaigns", [("id", 1, True, False), ("name", 3, False, False), ("price", 1, False, False)],
-     ["leads"]),
-    ("Marketing", "conversions", [("id", 1, True, False), ("lead_id", 1, False, False),
-                                  ("customer_id", 1, False, False)], ["leads", "campaigns"]),
-    ("Sales", "customers", [("id", 1, True, False), ("email", 3, True, True), ("first_name", 3, False, False),
-                            ("last_name", 3, False, True)], []),
-    ("Sales", "orders", [("id", 1, True, False), ("price", 1, False, False), ("time", 1, False, False)],
-     ["customers"]),
-    ("Finance", "expenses", [("id", 1, True, False), ("customer_id", 1, True, False), ("price", 1, False, False),
-                             ("time", 1, False, False)], ["customers"]),
-]
-T0 = dt.datetime(2020, 1, 1, tzinfo=dt.timezone.utc)
+START = dt.datetime(2024, 3, 4, tzinfo=dt.timezone.utc)
+# Two versions of gauges and floods, one of the others; floods were modelled anew once soil data existed.
+VERSIONS = [("rivers", "gauges", 1), ("rivers", "gauges", 2), ("rivers", "rainfall", 1), ("rivers", "soil", 1),
+            ("forecasts", "floods", 1), ("forecasts", "floods", 2), ("forecasts", "alerts", 1)]
+EDGES = [(1, 4), (2, 4), (2, 3), (3, 5), (4, 6), (5, 6)]
 
 
-def _hub_of(name):
-    return next(HUBS[h] for h, d, _c, _p in DATASETS if d == name)
+def _day(n):
+    return START + dt.timedelta(days=n)
 
 
 @pytest.fixture(scope="module")
 def cat(spark):
-    users = spark.createDataFrame([("u1", "one@example.org", T0), ("u2", "two@example.org", T0)],
-                                  S.TABLES["users"])
-    teams = spark.createDataFrame([("t1", "team", T0)], S.TABLES["teams"])
-    members = spark.createDataFrame([("m1", "t1", "u1", T0, None)], S.TABLES["team_members"])
-    hubs = spark.createDataFrame([(i, "t1", n, T0) for n, i in HUBS.items()], S.TABLES["hubs"])
-    roles = spark.createDataFrame([(f"r{i}", "t1", i, "admin", T0) for i in HUBS.values()],
-                                  S.TABLES["team_roles"])
-    datasets = spark.createDataFrame([(d, HUBS[h], d, T0, None, []) for h, d, _c, _p in DATASETS],
-                                     S.TABLES["datasets"])
-    versions, edges, pubs, parts = [], [], [], []
-    for h, d, cols, parents in DATASETS:
-        hub = HUBS[h]
-        declared = [(n, t, i, "", False, u, p) for i, (n, t, u, p) in enumerate(cols)]
-        for v in range(1, 6):
-            versions.append((hub, d, v, 1, ["country", "day"], f"/lake/{d}/{v}", "", False,
-                             T0 + dt.timedelta(minutes=v), declared))
-            for parent in parents:
-                edges.append((_hub_of(parent), parent, 3, hub, d, v))
-            for day in range(4):
-                for country in ("CA", "US"):
-                    start = T0 + dt.timedelta(days=day)
-                    date = start.strftime("%Y-%m-%d")
-                    parts.append((f"{d}-{v}-{country}-{day}", hub, d, v, [country, date],
-                                  f"/lake/{d}/{v}/country={country}/day={date}", 100, start,
-                                  start + dt.timedelta(days=1), T0, None))
-        pubs.append((hub, d, 3, T0 + dt.timedelta(hours=1)))
-    return Catalog(
-        spark, users=users, teams=teams, team_members=members, hubs=hubs, team_roles=roles,
-        datasets=datasets,
-        dataset_versions=spark.createDataFrame(versions, S.TABLES["dataset_versions"]),
-        dependencies=spark.createDataFrame(edges, S.TABLES["dependencies"]),
-        published_versions=spark.createDataFrame(pubs, S.TABLES["published_versions"]),
-        dataset_partitions=spark.createDataFrame(parts, S.TABLES["dataset_partitions"]))
-
-
-def _roots(spark, name, version):
-    return spark.createDataFrame([(_hub_of(name), name, version)],
-                                 "root_hub_id string, root_dataset_id string, root_version int")
+    def table(name, rows):
+        return spark.createDataFrame(rows, S.TABLES[name])
 
-
-def test_sizes(cat):
-    declared = cat.dataset_versions.select(F.explode("columns")).count()
-    sizes = (cat.datasets.count(), cat.dataset_versions.count(), declared, cat.dependencies.count(),
-             cat.published_versions.count(), cat.dataset_partitions.count())
-    assert sizes == (7, 35, 110, 30, 7, 280)
-
-
-@pytest.mark.parametrize("name,version,down,up", [
-    ("visits", 3, 20, 0), ("visits", 1, 0, 0), ("leads", 3, 15, 1), ("conversions", 3, 0, 4),
-    ("customers", 3, 10, 0),
+    spans = [(1, "north", 0, 1), (1, "north", 1, 2), (4, "north", 0, 2), (4, "south", 1, 3), (4, "north", 2, 4)]
+    return Catalog(
+        spark,
+        users=table("users", [("ana", "ana@example.org", START), ("ben", "ben@example.org", START)]),
+        teams=table("teams", [("crew", "Field crew", START), ("model", "Modellers", START)]),
+        team_members=table("team_members", [("m1", "crew", "ana", START, None), ("m2", "model", "ana", START, None),
+                                            ("m3", "model", "ben", START, None), ("m4", "crew", "ben", START, _day(1))]),
+        hubs=table("hubs", [("rivers", "crew", "Rivers", START), ("forecasts", "model", "Forecasts", START)]),
+        team_roles=table("team_roles", [("r1", "crew", "rivers", "admin", START), ("r2", "model", "rivers", "reader", START),
+                                        ("r3", "model", "forecasts", "writer", START)]),
+        datasets=table("datasets", [(d, h, d, START, None, []) for h, d in sorted({v[:2] for v in VERSIONS})]),
+        dataset_versions=table("dataset_versions", [
+            (h, d, v, 1, ["region", "day"], f"/lake/{d}/{v}", "", True, START, []) for h, d, v in VERSIONS]),
+        dependencies=table("dependencies", [(*VERSIONS[a], *VERSIONS[b]) for a, b in EDGES]),
+        published_versions=table("published_versions", [(*v, START) for v in VERSIONS]),
+        dataset_partitions=table("dataset_partitions", [
+            (f"p{i}", *VERSIONS[v], [region, str(a)], f"/lake/{i}", 10, _day(a), _day(b), START, None)
+            for i, (v, region, a, b) in enumerate(spans)]))
+
+
+@pytest.mark.parametrize("version,down,up", [
+    (0, 0, 0),  # the first gauges fed nothing
+    (1, 2, 0),  # floods 1, then alerts
+    (2, 5, 0),  # everything but the edge from gauges
+    (4, 1, 2),
+    (6, 0, 6),
 ])
-def test_lineage_counts(spark, cat, name, version, down, up):
-    roots = _roots(spark, name, version)
+def test_lineage_counts(spark, cat, version, down, up):
+    roots = spark.createDataFrame([VERSIONS[version]], "root_hub_id string, root_dataset_id string, root_version int")
     assert lineage.lineage_downstream(cat, roots).count() == down
     assert lineage.lineage_upstream(cat, roots).count() == up
 
 
-def test_overlaps_across_and_within_country(cat):
-    assert intervals.overlapping_partitions(cat).count() == 140
-    assert intervals.overlapping_partitions(cat, within=["country"]).count() == 0
+def test_only_regions_overlap(cat):
+    # South starts before north's first two days end, north's next two before south's end.
+    assert {r.id for r in intervals.overlapping_partitions(cat).collect()} == {"p3", "p4"}
+    assert intervals.overlapping_partitions(cat, within=["region"]).count() == 0
 
 
-def test_effective_access_rows(cat):
-    rows = access.effective_access(cat).collect()
-    assert len(rows) == 3 and {r.access_level for r in rows} == {"admin"}
-    assert {r.user_id for r in rows} == {"u1"}
+def test_highest_role_of_current_teams(cat):
+    found = {(r.user_id, r.hub_id, r.access_level) for r in access.effective_access(cat).collect()}
+    assert found == {("ana", "rivers", "admin"), ("ana", "forecasts", "writer"),
+                     ("ben", "rivers", "reader"), ("ben", "forecasts", "writer")}

@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tests.conftest import data_dir
@@ -46,15 +47,7 @@ def _parts(spark, rows):
         "created_at timestamp, deleted_at timestamp")
 
 
-@pytest.mark.parametrize("limit", [None, 0])
-def test_overlap_uses_running_maximum(spark, limit, monkeypatch):
-    # Forcing the chunked scan (limit 0) must give the same answer as the window.
-    from tidemark.operators import ordered
-
-    if limit is not None:
-        monkeypatch.setattr(ordered, "WINDOW_GROUP_LIMIT", limit)
-        monkeypatch.setattr(ordered, "WINDOW_INPUT_BYTES", -1)
-        monkeypatch.setattr(ordered.prefix_scan, "__defaults__", (None, limit))
+def test_overlap_uses_running_maximum(spark):
     touching = Catalog(spark, dataset_partitions=_parts(spark, [(1, 2), (2, 3)]))
     assert intervals.overlapping_partitions(touching).count() == 0
     nested = Catalog(spark, dataset_partitions=_parts(spark, [(1, 10), (2, 3), (4, 5)]))
@@ -69,8 +62,10 @@ def test_chunked_scan_matches_window(spark):
     # Many rows in one group split over many chunks, against a plain window.
     rows = [(i % 3, (i * 7919) % 1000, i) for i in range(3000)]
     df = spark.createDataFrame(rows, "g int, k int, v int")
-    fast = prefix_scan(df, ["g"], ["k", "v"], "v", group_limit=None, chunks=16)
-    plain = prefix_scan(df, ["g"], ["k", "v"], "v")
+    fast = prefix_scan(df, ["g"], ["k", "v"], "v", chunks=16)
+    w = Window.partitionBy("g").orderBy("k", "v")
+    plain = (df.withColumn("prior_max", F.max("v").over(w.rowsBetween(Window.unboundedPreceding, -1)))
+             .withColumn("prev_value", F.lag("v").over(w)).withColumn("position", F.row_number().over(w).cast("long")))
     cols = ["g", "k", "v", "prior_max", "prev_value", "position"]
     assert sorted(fast.select(*cols).collect()) == sorted(plain.select(*cols).collect())
 
