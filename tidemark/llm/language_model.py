@@ -157,7 +157,7 @@ def _counted(docs: DataFrame) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in tokens.pieces(batch.column(0), max_bytes=1 << 24, max_rows=1 << 16):
+            for part in tokens.pieces(batch.column(0), max_bytes=1 << 21, max_rows=1 << 14):
                 word, text = _sequence(part)
                 half = word >> np.uint64(32)
                 pairs = (half[:-1] << np.uint64(32) | half[1:])[text[:-1] == text[1:]]
@@ -262,7 +262,7 @@ def score(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFram
     @F.arrow_udf("n_tokens long, n_known long, base_score double, score double")
     def measure(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            found = np.concatenate([np.zeros((0, 4)), *(_scores(p, model) for p in tokens.pieces(texts, 1 << 22))])
+            found = np.concatenate([np.zeros((0, 4)), *(_scores(p, model) for p in tokens.pieces(texts, 1 << 21))])
             yield pa.StructArray.from_arrays(
                 [*(pa.array(found[:, i].astype(np.int64)) for i in (0, 1)), *(pa.array(found[:, i]) for i in (2, 3))], names)
 
