@@ -24,8 +24,13 @@ def test_ingest_counts_add_up_and_rerun_replaces(spark, scratch_dir):
     for name, r in first.items():
         assert r.rows_read == cat.table(name).count()
         assert r.rows_read == r.rows_clean + r.rows_quarantined
-    clean = read_current(spark, os.path.join(out, "status_reports")).filter("state = 'clean'")
-    assert clean.filter(~F.col("status").isin("queued", "ok", "error", "unknown")).count() == 0
+    clean = jobs.ingested_catalog(spark, out)
+    assert clean.status_reports.filter(~F.col("status").isin("queued", "ok", "error", "unknown")).count() == 0
+    for name, r in first.items():
+        assert clean.table(name).count() == r.rows_clean
+        held = read_current(spark, os.path.join(out, "quarantine", name))
+        assert (held.agg(F.sum("copies")).first()[0] or 0) == r.rows_quarantined
+        assert {x.table for x in held.select("table").distinct().collect()} <= {name}
 
 
 def test_export_is_partitioned_by_hub_and_replaced(spark, scratch_dir):

@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import cached_property
+from urllib.parse import unquote
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs as pafs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import schema as S
@@ -27,39 +33,57 @@ def _strip_nullability(dt: T.DataType) -> T.DataType:
     return dt
 
 
-_VERIFIED: dict[tuple[str, float, str], bool] = {}
+_VERIFIED: set[tuple[str, float, str]] = set()
 
 
-def _stamp(path: str) -> float | None:
-    try:
-        return os.stat(path).st_mtime
-    except OSError:
-        return None
+def _one_per_schema(spark: SparkSession, files: list[str]) -> list[str]:
+    """One of the files for each different schema; tasks read the files' footers."""
+
+    def footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = {}
+            for uri in batch.column(0).to_pylist():
+                source, path = pafs.FileSystem.from_uri(uri)
+                found.setdefault(str(pq.read_schema(path, filesystem=source).remove_metadata()), uri)
+            yield pa.RecordBatch.from_pydict({"kind": list(found), "file": list(found.values())},
+                                             pa.schema([("kind", pa.string()), ("file", pa.string())]))
+
+    rows = spark.createDataFrame([(f,) for f in files], "file string").repartition(min(len(files), 200))
+    kinds = rows.mapInArrow(footers, "kind string, file string").groupBy("kind").agg(F.min("file").alias("file"))
+    return [r.file for r in kinds.collect()]
+
+
+def _verify(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    whole = spark.read.parquet(path)
+    files = whole.inputFiles()
+    several = len(files) > 1
+    table = os.path.basename(path.rstrip("/"))
+    for file in _one_per_schema(spark, files) if several else files[:1]:
+        file = unquote(file)
+        # Columns that folders name (hub_id=...) are in no file.
+        folders = {part.split("=")[0] for part in file.rsplit(table, 1)[-1].split("/")[:-1] if "=" in part}
+        stored = spark.read.parquet(file).schema if several or folders else whole.schema
+        by_name = {f.name: _strip_nullability(f.dataType) for f in stored.fields}
+        wanted = {f.name: _strip_nullability(f.dataType) for f in schema.fields if f.name not in folders}
+        if by_name != wanted:
+            raise SchemaMismatch(f"{file}: stored schema {stored.simpleString()} differs from declared "
+                                 f"{schema.simpleString()}")
 
 
 def read_table(spark: SparkSession, path: str, schema: T.StructType, verify: bool = True) -> DataFrame:
     """Read a Parquet table with a declared schema, never an inferred one.
 
-    With ``verify`` the file footers' schema is compared with the declared one
-    first (a metadata read, no data scan); a difference in names or types is an
-    error rather than a silent cast or a column of nulls.
+    With ``verify`` the schema in every file's footer is compared with the
+    declared one first (a metadata read, no data scan); a difference in names or
+    types is an error rather than a silent cast or a column of nulls.
     """
     if verify:
-        # A local file that was verified and has not changed since is not read again.
-        stamp = _stamp(path)
-        memo = (path, stamp, schema.json()) if stamp is not None else None
+        # A single local file that was verified and has not changed since is not read again.
+        memo = (path, os.stat(path).st_mtime, schema.json()) if os.path.isfile(path) else None
         if memo is None or memo not in _VERIFIED:
-            stored = spark.read.parquet(path).schema
-            # Partition columns come last in a stored folder's schema; compare by name.
-            by_name = {f.name: _strip_nullability(f.dataType) for f in stored.fields}
-            wanted = {f.name: _strip_nullability(f.dataType) for f in schema.fields}
-            if by_name != wanted:
-                raise SchemaMismatch(
-                    f"{path}: stored schema {stored.simpleString()} differs from declared "
-                    f"{schema.simpleString()}"
-                )
+            _verify(spark, path, schema)
             if memo is not None:
-                _VERIFIED[memo] = True
+                _VERIFIED.add(memo)
     # A folder partitioned by a column reads it last; keep the declared order.
     return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 

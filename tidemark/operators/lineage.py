@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.catalog import Catalog
 from tidemark.functions.keys import CHILD, EDGE, PARENT, ROOT, VK, vk_text
+from tidemark.operators.common import pick_per_key
 from tidemark.session import checkpoint_dir
 
 _N = ["n_hub_id", "n_dataset_id", "n_version"]
@@ -101,6 +102,13 @@ def all_version_roots(cat: Catalog) -> DataFrame:
         .dropna().distinct()
 
 
+def newest_publication_roots(cat: Catalog) -> DataFrame:
+    """The newest publication of each hub, as lineage roots: few, so that their closures stay linear."""
+    keyed = cat.published_versions.select(*VK, "published_at").dropna(subset=VK)
+    return pick_per_key(keyed, ["hub_id"], ["published_at", "dataset_id", "version"]).select(
+        *[F.col(v).alias(r) for v, r in zip(VK, ROOT)])
+
+
 def lineage_edges(cat: Catalog, roots: DataFrame) -> DataFrame:
     """Downstream then upstream edges of each root, each end named and marked.
 
@@ -116,7 +124,7 @@ def lineage_edges(cat: Catalog, roots: DataFrame) -> DataFrame:
                              F.col("name").alias("_ds_name"))
     for end in ("parent", "child"):
         h, d, v = f"{end}_hub_id", f"{end}_dataset_id", f"{end}_version"
-        names = (ds.join(F.broadcast(hubs), ds["_dhid"] == hubs["_hid"], "inner")
+        names = (ds.join(hubs, ds["_dhid"] == hubs["_hid"], "inner")
                  .select(F.col("_dhid").alias(f"_{end}_h"), F.col("_did").alias(f"_{end}_d"),
                          F.col("_hub_name").alias(f"{end}_hub_name"),
                          F.col("_ds_name").alias(f"{end}_dataset_name")))

@@ -7,11 +7,9 @@ table, or a listing taken from a file system with
 lake is then a handful of joins instead of one file-system call per path.
 
 Discovery is the hive-style walk ``root/k1=v1/k2=v2/...``, one level per
-declared partition key. Rather than walking level by level it places every
-listed directory under the version roots it lies below (an equi-join on the
-directory's ancestor paths) and decides from the path alone whether the walk
-would reach it and what it is: a partition, an intermediate level, an ignored
-name, or a layout error.
+declared partition key: each level joins the directories reached so far, of all
+versions at once, to the listed directories right below them, and tells
+partitions, intermediate levels, ignored names and layout errors apart.
 """
 
 from __future__ import annotations
@@ -25,6 +23,7 @@ from tidemark.functions.paths import (
     decode_value,
     is_hidden,
     segment_has_key,
+    segment_value,
     strip_trailing_slash,
 )
 from tidemark.operators.common import distinct_ids, first_version_rows
@@ -53,8 +52,8 @@ def discover_partitions(versions: DataFrame, listing: DataFrame) -> DataFrame:
     ``versions`` has VK, ``path`` (the root, trailing slash allowed) and
     ``partition_keys``. For each version row: if the root is not a listed
     directory, one ``missing_root`` error. Otherwise every directory the walk
-    reaches at depth ``d`` (1..number of keys) below the root, through
-    ancestors named ``k1=..``, ``k2=..`` in key order, is judged by its own
+    reaches at depth ``d`` (1..number of keys) below the root, through listed
+    directories named ``k1=..``, ``k2=..`` in key order, is judged by its own
     name: ``k_d=value`` continues the walk (and is a partition at the last
     key); names beginning with ``_`` or ``.`` are ignored; anything else is a
     ``wrong_key`` error. Values are decoded from ``%XX`` escapes. With no keys
@@ -77,38 +76,24 @@ def discover_partitions(versions: DataFrame, listing: DataFrame) -> DataFrame:
                        .alias("error")))
     found = rooted.filter(F.col("_present").isNotNull() & (F.size("keys") > 0)).drop("_present")
 
-    # Every directory paired with each of its ancestors that can be a root at
-    # most ``max_keys`` levels up.
+    # One level at a time, from each directory reached to the listed directories right below it.
     max_keys = _keys_upper_bound(versions)
-    if max_keys == 0:
-        return at_root
-    segs = F.split(F.col("dir"), "/")
-    n = F.size(segs)
-    below = (dirs.withColumn("_segs", segs)
-             .withColumn("_d", F.explode(F.sequence(F.lit(1), F.least(F.lit(max_keys), n - 1))))
-             .select("dir", "_segs", "_d",
-                     F.array_join(F.slice("_segs", 1, F.size("_segs") - F.col("_d")), "/")
-                     .alias("root")))
-    paired = (below.join(found, "root", "inner")
-              .filter(F.col("_d") <= F.size("keys")))
-    rel = F.slice("_segs", F.size("_segs") - F.col("_d") + 1, F.col("_d"))
-    paired = paired.withColumn("_rel", rel)
-    # Ancestors below the root must all be proper key=value levels.
-    upper = F.slice("_rel", 1, F.col("_d") - 1)
-    upper_keys = F.slice("keys", 1, F.col("_d") - 1)
-    reached = F.forall(F.zip_with(upper, upper_keys, lambda s, k: segment_has_key(s, k)),
-                       lambda ok: ok)
-    own = F.element_at("_rel", F.col("_d"))
-    due = F.element_at("keys", F.col("_d"))
-    ok = segment_has_key(own, due)
-    leaf = ok & (F.col("_d") == F.size("keys"))
-    values = F.transform("_rel", lambda s: decode_value(F.regexp_extract(s, "(?s)^[^=]*=(.*)$", 1)))
-    # Leaves and wrong keys in one pass; intermediate levels and ignored names drop out.
-    below_root = (paired.filter(reached & (leaf | (~ok & ~is_hidden(own))))
-                  .select(*VK, "root", F.col("dir").alias("path"),
-                          F.when(leaf, values).otherwise(no_array).alias("partition_values"),
-                          F.when(leaf, no_error).otherwise(F.lit("wrong_key")).alias("error")))
-    return at_root.unionByName(below_root)
+    name = F.substring_index("dir", "/", -1)
+    below = dirs.select(F.col("dir").alias("path"), name.alias("_name"),
+                        F.expr("left(dir, length(dir) - length(substring_index(dir, '/', -1)) - 1)").alias("_at"))
+    here = found.select(*VK, "root", "keys", F.col("root").alias("_at"), _empty().alias("_values"))
+    out = at_root
+    for level in range(1, max_keys + 1):
+        due = segment_has_key(F.col("_name"), F.element_at("keys", level))
+        step = (here.filter(F.size("keys") >= level).join(below, "_at")
+                .select(*VK, "root", "keys", "path", "_values", "_name", due.alias("_due")))
+        values = F.concat("_values", F.array(segment_value(F.col("_name"))))
+        leaf = F.col("_due") & (F.size("keys") == level)
+        out = out.unionByName(step.filter(leaf | (~F.col("_due") & ~is_hidden(F.col("_name")))).select(
+            *VK, "root", "path", F.when(leaf, values).otherwise(no_array).alias("partition_values"),
+            F.when(leaf, no_error).otherwise(F.lit("wrong_key")).alias("error")))
+        here = step.filter("_due").select(*VK, "root", "keys", F.col("path").alias("_at"), values.alias("_values"))
+    return out
 
 
 def discover_catalog_partitions(cat: Catalog) -> DataFrame:

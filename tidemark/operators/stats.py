@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.catalog import Catalog
-from tidemark.functions.keys import DK, VK, all_not_null, vk_text
+from tidemark.functions.keys import DK, ROOT, VK, all_not_null
 from tidemark.functions.templates import render_template
 from tidemark.operators.common import (
     current_published,
@@ -16,7 +16,9 @@ from tidemark.operators.common import (
     first_version_rows,
     valid_status,
 )
+from tidemark.operators.lineage import lineage_edges, newest_publication_roots
 from tidemark.operators.ordered import prefix_scan
+from tidemark.operators.views import partitions_with_status
 
 
 def status_change_counts(cat: Catalog) -> DataFrame:
@@ -106,50 +108,34 @@ def render_connections(cat: Catalog) -> DataFrame:
                     .alias("connection")))
 
 
-def version_detail(cat: Catalog) -> DataFrame:
-    """One nested record per version: backend, declared schema, partition and lineage summary.
+def version_detail(cat: Catalog, roots: DataFrame | None = None) -> DataFrame:
+    """All there is to know about each root version, one row per part of it.
 
-    The declared columns are bounded by the version's schema and are nested
-    in full. Partitions and lineage can be arbitrarily many for one version,
-    so they are summarized here (counts per status, covered time span, edge
-    counts); the flat listings ``partitions_with_status`` and
-    ``lineage_edges`` carry every row.
+    ``roots`` (root_hub_id, root_dataset_id, root_version) defaults to the newest
+    publication of each hub. Per root, ``part`` says which column is filled:
+    ``version`` (one row: backend, path, keys and the declared columns in order),
+    ``partition`` (a row per registered partition, with its current status), or
+    ``down`` and ``up`` (a row per edge of its whole lineage, ends named). Rows
+    stay small however many partitions or edges a version has.
     """
-    backends = cat.backends.select(F.col("id").alias("backend_id"), "module")
-    versions = (first_version_rows(cat).join(F.broadcast(backends), "backend_id", "left")
-                .select(*VK, "module", "path", "partition_keys", "description", "is_overlapping",
-                        "created_at",
-                        F.array_sort(F.transform("columns", lambda c: F.struct(
-                            c["position"].alias("position"), c["name"].alias("name"),
-                            c["type_id"].alias("type_id"), c["is_nullable"].alias("is_nullable"),
-                            c["is_unique"].alias("is_unique"), c["has_pii"].alias("has_pii"))))
-                        .alias("columns")))
-    parts = distinct_ids(cat.dataset_partitions, "id", *VK, "start_time", "end_time") \
-        .filter(all_not_null(*VK))
-    status = current_status(cat).select(F.col("partition_id").alias("id"), "status")
-    per_status = (parts.join(status, "id", "left")
-                  .withColumn("status", F.coalesce("status", F.lit("unknown")))
-                  .groupBy(*VK, "status").agg(F.count("*").alias("n"))
-                  .groupBy(*VK).agg(F.map_from_entries(F.collect_list(F.struct("status", "n")))
-                                    .alias("partition_status_counts"),
-                                    F.sum("n").alias("n_partitions")))
-    span = parts.groupBy(*VK).agg(F.min("start_time").alias("first_start"),
-                                  F.max("end_time").alias("last_end"))
-    edges = cat.dependencies.distinct()
-    n_parents = (edges.groupBy(*[F.col(c).alias(v) for c, v in
-                                 zip(["child_hub_id", "child_dataset_id", "child_version"], VK)])
-                 .agg(F.count("*").alias("n_parent_edges")))
-    n_children = (edges.groupBy(*[F.col(c).alias(v) for c, v in
-                                  zip(["parent_hub_id", "parent_dataset_id", "parent_version"], VK)])
-                  .agg(F.count("*").alias("n_child_edges")))
-    return (versions.join(per_status, VK, "left").join(span, VK, "left")
-            .join(n_parents, VK, "left").join(n_children, VK, "left")
-            .select(*VK, vk_text("hub_id", "dataset_id", "version").alias("key"), "module", "path",
-                    "partition_keys", "description", "is_overlapping", "created_at", "columns",
-                    F.coalesce("n_partitions", F.lit(0)).cast("bigint").alias("n_partitions"),
-                    "partition_status_counts", "first_start", "last_end",
-                    F.coalesce("n_parent_edges", F.lit(0)).cast("bigint").alias("n_parent_edges"),
-                    F.coalesce("n_child_edges", F.lit(0)).cast("bigint").alias("n_child_edges")))
+    roots = roots if roots is not None else newest_publication_roots(cat)
+    keys = roots.select(*[F.col(r).alias(v) for r, v in zip(ROOT, VK)]).distinct()
+    column = F.transform("columns", lambda c: F.struct(
+        *[c[f].alias(f) for f in ("position", "name", "type_id", "description", "is_nullable", "is_unique", "has_pii")]))
+    version = (first_version_rows(cat).join(keys, VK, "left_semi").join(cat.backends.select(
+        F.col("id").alias("backend_id"), "module"), "backend_id", "left").select(
+        *VK, F.lit("version").alias("part"), F.struct(
+            "module", "path", "partition_keys", "description", "is_overlapping", "created_at",
+            F.array_sort(column).alias("columns")).alias("version_record")))
+    partition = partitions_with_status(cat).join(keys, VK, "left_semi").select(
+        *VK, F.lit("partition").alias("part"), F.struct(
+            "id", "path", "partition_values", "row_count", "start_time", "end_time", "status",
+            "updated_at").alias("partition"))
+    edges = lineage_edges(cat, roots)
+    ends = [c for c in edges.columns if c.startswith(("parent_", "child_"))]
+    edge = edges.select(*[F.col(r).alias(v) for r, v in zip(ROOT, VK)], F.col("direction").alias("part"),
+                        F.struct(*ends).alias("edge"))
+    return version.unionByName(partition, allowMissingColumns=True).unionByName(edge, allowMissingColumns=True)
 
 
 def dataset_freshness(cat: Catalog) -> DataFrame:

@@ -9,6 +9,8 @@ stored, so a rerun on the same input leaves the same current content.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from tidemark import schema as S
 from tidemark.catalog import Catalog, read_table
 from tidemark.functions.keys import EDGE, VK, vk_text
 from tidemark.operators import checks, intervals, partitions, views
+from tidemark.session import checkpoint_dir
 from tidemark.sources.sinks import SnapshotTable, append_new, join_path, replace_table
 
 
@@ -42,46 +45,43 @@ def catalog_ingest(spark: SparkSession, root: str, out: str) -> DataFrame:
     """Read raw catalog tables, quarantine broken or repeated rows, write clean tables.
 
     A row is quarantined when it breaks a row rule of its table; of identical
-    rows all but one are quarantined as repeats. Each table is written once,
-    as a new snapshot of ``out/<table>``, split into ``state=clean`` (the
-    clean rows) and ``state=quarantine`` (the quarantined rows with ``_rule``,
-    the broken rules, and ``_copies``, how many input rows they stand for). Returns one row per table with rows read, clean and
-    quarantined, counted from the written output.
+    rows all but one are quarantined as repeats. ``out/clean/<table>`` gets the
+    clean rows with the table's own schema, which :func:`ingested_catalog`
+    opens; ``out/quarantine/<table>`` gets each different quarantined ``row``
+    with its table, the broken ``rule`` and how many ``copies`` it stands for.
+    Both are new snapshots, so a rerun replaces them. Returns one row per table
+    with rows read, clean and quarantined.
     """
+    checkpoint_dir(spark)
     summary = None
     for t in S.TABLE_NAMES:
         df = read_table(spark, join_path(root, f"{t}.parquet"), S.TABLES[t])
-        cols = df.columns
         if t in checks.ROW_RULE_TABLES:
             failed = F.transform(checks.failed_rules(t, df),
                                  lambda f: F.concat_ws(":", f["column"], f["rule"]))
             rules = F.when(F.size(failed) > 0, F.array_join(failed, ","))
         else:
             rules = F.lit(None).cast("string")
-        counted = (df.select(F.struct(*cols).alias("_row"), rules.alias("_broken"))
-                   .groupBy("_row", "_broken").agg(F.count("*").alias("_n")))
-        clean = counted.filter(F.col("_broken").isNull()).select(
-            "_row.*", F.lit("clean").alias("state"), F.lit(None).cast("string").alias("_rule"),
-            F.lit(1).cast("bigint").alias("_copies"))
-        broken = counted.filter(F.col("_broken").isNotNull()).select(
-            "_row.*", F.lit("quarantine").alias("state"), F.col("_broken").alias("_rule"),
-            F.col("_n").alias("_copies"))
-        repeats = counted.filter(F.col("_broken").isNull() & (F.col("_n") > 1)).select(
-            "_row.*", F.lit("quarantine").alias("state"), F.lit("repeat").alias("_rule"),
-            (F.col("_n") - 1).alias("_copies"))
-        written = replace_table(clean.unionByName(broken).unionByName(repeats),
-                                join_path(out, t), ["state"])
-        counts = written.agg(
-            F.sum("_copies").cast("bigint").alias("rows_read"),
-            F.count(F.when(F.col("state") == "clean", 1)).cast("bigint").alias("rows_clean"),
-            F.coalesce(F.sum(F.when(F.col("state") == "quarantine", F.col("_copies"))), F.lit(0))
-            .cast("bigint").alias("rows_quarantined"))
-        counts = counts.select(F.lit(t).alias("table"), F.coalesce("rows_read", F.lit(0)).cast("bigint")
-                               .alias("rows_read"), "rows_clean", "rows_quarantined")
+        counted = (df.select(F.struct(*df.columns).alias("row"), rules.alias("rule"))
+                   .groupBy("row", "rule").agg(F.count("*").alias("copies")).checkpoint())
+        replace_table(counted.filter("rule is null").select("row.*"), join_path(out, "clean", t))
+        spare = F.col("copies") - F.when(F.col("rule").isNull(), 1).otherwise(0)
+        replace_table(counted.filter(spare > 0).select(
+            F.lit(t).alias("table"), F.coalesce("rule", F.lit("repeat")).alias("rule"), spare.alias("copies"), "row"),
+            join_path(out, "quarantine", t))
+        total = [F.coalesce(F.sum(n), F.lit(0)).cast("bigint") for n in (F.col("copies"), F.col("copies") - spare, spare)]
+        counts = counted.agg(*[n.alias(c) for n, c in zip(total, ("rows_read", "rows_clean", "rows_quarantined"))]) \
+            .select(F.lit(t).alias("table"), "*")
         summary = counts if summary is None else summary.unionByName(counts)
     return replace_table(summary, join_path(out, "summary"))
 
 
+def ingested_catalog(spark: SparkSession, out: str) -> Catalog:
+    """The clean tables of the newest :func:`catalog_ingest` into ``out``, as a catalog."""
+    return Catalog(spark, **{t: read_table(spark, SnapshotTable(spark, join_path(out, "clean", t)).current_path(),
+                                           S.TABLES[t]) for t in S.TABLE_NAMES})
+
+
 def export_dataset_listing(cat: Catalog, out: str) -> DataFrame:
     """Write the main listing (live datasets with current versions), partitioned by hub."""
     hubs = cat.hubs.select(F.col("id").alias("hub_id"), F.col("name").alias("hub_name"))
@@ -140,17 +140,18 @@ def register_new_partitions(cat: Catalog, partitions_path: str, batch: str,
                             new: DataFrame | None = None) -> DataFrame:
     """Append newly discovered partition directories to a stored partitions table.
 
-    New rows get ids derived from the version key and path, so registering
-    the same directory twice is impossible even across a crash between runs:
-    a rerun finds it registered and adds nothing. Returns the appended rows.
+    A directory that a live stored row already has is skipped, so a run
+    repeated after a stop adds nothing; one whose rows are all deleted counts as
+    new. Ids derive from ``batch``, version key and path, so each run needs a
+    batch name of its own. Returns the appended rows.
     """
     new = new if new is not None else partitions.sync_partitions(cat)
     rows = new.select(
-        partitions.partition_id(F.lit("partition"), *[F.col(c) for c in VK], F.col("path"))
+        partitions.partition_id(batch, *[F.col(c) for c in VK], F.col("path"))
         .alias("id"), *VK, "partition_values", "path", "row_count", "start_time", "end_time",
         F.current_timestamp().alias("created_at"), F.lit(None).cast("timestamp").alias("deleted_at"))
     rows = rows.select(*[F.col(f.name).cast(f.dataType) for f in S.TABLES["dataset_partitions"].fields])
-    return append_new(rows, partitions_path, ["id"])
+    return append_new(rows, partitions_path, [*VK, "path"], "deleted_at is null")
 
 
 # Bulk changes as jobs: decide, commit the decisions, then append the accepted rows.
@@ -216,13 +217,14 @@ def apply_publications(cat: Catalog, out: str) -> DataFrame:
     return decisions
 
 
-def apply_versions(cat: Catalog, out: str, requests: DataFrame | None = None) -> DataFrame:
+def apply_versions(cat: Catalog, out: str, requests: DataFrame | None = None,
+                   edges: DataFrame | None = None) -> DataFrame:
     """Validate and number version requests; write versions, their columns and parent edges."""
     from tidemark.operators import changes
 
-    numbered = changes.numbered_versions(cat, requests)
+    numbered = changes.numbered_versions(cat, requests, edges)
     staged = replace_table(numbered, join_path(out, "numbered"))
-    versions, columns, links = changes.version_rows(cat, staged)
+    versions, columns, links = changes.version_rows(cat, staged, edges)
     append_new(versions, join_path(out, "dataset_versions"), [*VK, "path"])
     append_new(columns, join_path(out, "columns"), [*VK, "name", "position"])
     append_new(links, join_path(out, "dependencies"), EDGE)
@@ -237,7 +239,7 @@ def apply_clones(cat: Catalog, out: str) -> DataFrame:
 
     clones = replace_table(changes.clone_versions(cat), join_path(out, "clones"))
     apply_versions(cat, join_path(out, "versions"),
-                   changes.clone_requests(clones, F.current_timestamp()))
+                   changes.clone_requests(clones, F.current_timestamp()), cat.dependencies.filter("false"))
     return clones
 
 
@@ -248,8 +250,9 @@ def apply_statuses(cat: Catalog, statuses_path: str, out: str) -> DataFrame:
     current, rejected = changes.apply_statuses(cat)
     replace_table(rejected, join_path(out, "rejected"))
     table = SnapshotTable(cat.spark, statuses_path)
-    table.upsert(current, ["partition_id"], ["report_id"], S.PARTITION_STATUSES)
-    return current
+    accepted = replace_table(current, join_path(out, "accepted"))
+    table.upsert(accepted, ["partition_id"], ["report_id"], S.PARTITION_STATUSES)
+    return accepted
 
 
 def queue_for_verification(cat: Catalog, statuses_path: str, now: Column | None = None) -> DataFrame:
@@ -273,12 +276,16 @@ def sync_catalog_partitions(cat: Catalog, out: str) -> DataFrame:
                        F.lit(None).cast("bigint").alias("row_count"),
                        F.lit(None).cast("timestamp").alias("start_time"),
                        F.lit(None).cast("timestamp").alias("end_time"))
-    appended = register_new_partitions(cat, join_path(out, "dataset_partitions"), "sync", new)
+    appended = register_new_partitions(cat, join_path(out, "dataset_partitions"), uuid.uuid4().hex, new)
     return appended.select(*VK, "path", "partition_values", "row_count", "start_time", "end_time")
 
 
-def apply_hubs(cat: Catalog, requests: DataFrame, out: str, batch: str = "hubs") -> DataFrame:
-    """Decide hub requests; append accepted hubs and an admin grant for each, same time stamp."""
+def apply_hubs(cat: Catalog, requests: DataFrame, out: str, batch: str) -> DataFrame:
+    """Decide hub requests; append accepted hubs and an admin grant for each, same time stamp.
+
+    Ids derive from ``batch`` and the request's seq: every batch needs a name of
+    its own, and a batch run again under its name adds nothing.
+    """
     from tidemark.operators import changes
 
     decisions = _commit_decisions(changes.add_hubs(cat, requests), out)
@@ -294,8 +301,11 @@ def apply_hubs(cat: Catalog, requests: DataFrame, out: str, batch: str = "hubs")
     return decisions.drop("seq")
 
 
-def apply_principals(cat: Catalog, requests: DataFrame, out: str, batch: str = "principals") -> DataFrame:
-    """Decide user and team requests; append accepted users (no passwords) and teams."""
+def apply_principals(cat: Catalog, requests: DataFrame, out: str, batch: str) -> DataFrame:
+    """Decide user and team requests; append accepted users (no passwords) and teams.
+
+    Ids derive from ``batch`` and source_id; see :func:`apply_hubs`.
+    """
     from tidemark.operators import changes
 
     decisions = _commit_decisions(changes.add_principals(cat, requests), out)

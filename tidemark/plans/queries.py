@@ -169,26 +169,26 @@ def check_no_overlap(spark: SparkSession, root: str) -> DataFrame:
     return intervals.check_no_overlap(_cat(spark, root))
 
 
-# Lineage, for every version of the catalog as a root.
+# Lineage, with the newest publication of each hub as roots.
 def lineage_downstream(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.operators import lineage
 
     cat = _cat(spark, root)
-    return lineage.lineage_downstream(cat, lineage.all_version_roots(cat))
+    return lineage.lineage_downstream(cat, lineage.newest_publication_roots(cat))
 
 
 def lineage_upstream(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.operators import lineage
 
     cat = _cat(spark, root)
-    return lineage.lineage_upstream(cat, lineage.all_version_roots(cat))
+    return lineage.lineage_upstream(cat, lineage.newest_publication_roots(cat))
 
 
 def lineage_edges(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.operators import lineage
 
     cat = _cat(spark, root)
-    out = lineage.lineage_edges(cat, lineage.all_version_roots(cat))
+    out = lineage.lineage_edges(cat, lineage.newest_publication_roots(cat))
     return out.drop(*[c for c in out.columns if c.startswith("_")])
 
 
@@ -196,7 +196,7 @@ def lineage_nodes(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.operators import lineage
 
     cat = _cat(spark, root)
-    return lineage.lineage_nodes(cat, lineage.all_version_roots(cat))
+    return lineage.lineage_nodes(cat, lineage.newest_publication_roots(cat))
 
 
 def downstream_impact_counts(spark: SparkSession, root: str) -> DataFrame:

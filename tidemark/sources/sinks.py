@@ -77,18 +77,19 @@ def append_rows(df: DataFrame, path: str) -> None:
     df.write.mode("append").parquet(path)
 
 
-def append_new(df: DataFrame, path: str, keys: Sequence[str]) -> DataFrame:
+def append_new(df: DataFrame, path: str, keys: Sequence[str], live: str = "true") -> DataFrame:
     """Append the rows whose ``keys`` the stored table does not hold yet; return them.
 
     With keys derived deterministically from the request, a job that stopped
-    after its append and is run again appends nothing the second time.
+    after its append and is run again appends nothing the second time. Only
+    stored rows that meet the condition ``live`` count.
     """
     from tidemark.session import checkpoint_dir
 
     spark = df.sparkSession
     rows = df
     if path_exists(spark, path):
-        stored = spark.read.parquet(path).select(*keys).distinct()
+        stored = spark.read.parquet(path).filter(live).select(*keys).distinct()
         rows = df.join(stored, list(keys), "left_anti").select(*df.columns)
     checkpoint_dir(spark)
     staged = rows.checkpoint()
@@ -182,7 +183,8 @@ class SnapshotTable:
 def replace_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Make ``df`` the current content of the snapshot table at ``path``; read it back."""
     written = SnapshotTable(df.sparkSession, path).write(df, partition_by)
-    return df.sparkSession.read.parquet(written)
+    # With its own schema, so that folder names such as hub_id=007 stay text.
+    return df.sparkSession.read.schema(df.schema).parquet(written).select(*df.columns)
 
 
 def read_current(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
@@ -223,9 +225,8 @@ class BatchLog:
                                                    T.StructField("attempt", T.StringType())])
         if not picks:
             return self.spark.createDataFrame([], full)
-        chosen = self.spark.createDataFrame(picks, "batch_id long, attempt string")
-        rows = self.spark.read.schema(full).parquet(self.path)
-        return rows.join(F.broadcast(chosen), ["batch_id", "attempt"], "left_semi")
+        folders = [f"{self.path}/batch_id={batch}/attempt={attempt}" for batch, attempt in picks]
+        return self.spark.read.schema(full).option("basePath", self.path).parquet(*folders)
 
 
 class BucketedTable:

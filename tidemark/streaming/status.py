@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tidemark import schema as S
-from tidemark.operators.common import valid_status
+from tidemark.operators.common import pick_per_key, valid_status
 from tidemark.operators.ordered import prefix_scan
-from tidemark.sources.sinks import BatchLog, BucketedTable, join_path
+from tidemark.sources.sinks import BatchLog, BucketedTable, join_path, replace_table
 
 REPORT_ORDER = ["updated_at", "report_id"]
 
@@ -68,44 +68,31 @@ def apply_status_stream(spark: SparkSession, source: str, out: str, checkpoint:
 
 
 def late_reports_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        lateness: str = "1 hour", dedupe_window: str = "1 day",
-                        max_files_per_trigger: int | None = None) -> DataFrame:
+                        lateness: str = "1 hour", max_files_per_trigger: int | None = None) -> DataFrame:
     """Flag reports arriving more than ``lateness`` behind the event time already seen.
 
-    Reports are taken in arrival order (received_at, then report_id); a repeated
-    delivery is dropped by streaming de-duplication on report_id within
-    ``dedupe_window`` of arrival time. ``seen`` is the greatest updated_at of
-    all earlier reports: inside a micro-batch it is a running maximum over the
-    batch in arrival order, carried over from earlier batches through a small
-    progress log (one row per batch). Late reports of batch ``n`` go to
-    ``out/late/batch_id=n``; a replayed batch adds an attempt with the same rows.
+    The stream keeps every delivery in ``out/reports``. Once it is drained, the
+    kept reports are judged in arrival order (received_at, then report_id), a
+    repeated delivery only at its first arrival; ``seen`` is the greatest
+    updated_at of all reports before. So the result depends on when reports
+    arrived, not on how files or micro-batches cut them: a file that turns up days
+    late is judged in its proper place, and changes what it makes late. The late
+    reports become the current content of ``out/late``.
     """
-    late = BatchLog(spark, join_path(out, "late"))
-    progress = BatchLog(spark, join_path(out, "progress"))
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        prior = (progress.read(T.StructType([T.StructField("seen", T.TimestampType())]))
-                 .filter(F.col("batch_id") < batch_id).agg(F.max("seen")).first()[0])
-        rows = batch.select("report_id", "partition_id", "updated_at", "received_at")
-        scanned = prefix_scan(rows, [], ["received_at", "report_id"], "updated_at")
-        seen = F.greatest(F.col("prior_max"), F.lit(prior).cast("timestamp")) if prior is not None \
-            else F.col("prior_max")
-        flagged = (scanned.withColumn("seen", seen)
-                   .filter(F.col("updated_at") < F.col("seen") - F.expr(f"INTERVAL {lateness}"))
-                   .select("report_id", "partition_id", "updated_at", "received_at",
-                           F.floor((F.unix_micros("seen") - F.unix_micros("updated_at")) / 1_000_000)
-                           .cast("bigint").alias("lateness_seconds")))
-        late.write(flagged, batch_id)
-        top = rows.agg(F.max("updated_at").alias("seen")).first()[0]
-        best = max([t for t in (prior, top) if t is not None], default=None)
-        progress.write(spark.createDataFrame([(best,)], "seen timestamp"), batch_id)
-
-    stream = (read_reports(spark, source, max_files_per_trigger)
-              .withWatermark("received_at", dedupe_window)
-              .dropDuplicatesWithinWatermark(["report_id"]))
-    _run(stream.writeStream.foreachBatch(handle), checkpoint)
-    schema = T.StructType([
-        T.StructField("report_id", T.LongType()), T.StructField("partition_id", T.StringType()),
-        T.StructField("updated_at", T.TimestampType()), T.StructField("received_at", T.TimestampType()),
-        T.StructField("lateness_seconds", T.LongType())])
-    return late.read(schema).select(*schema.fieldNames())
+    arrivals = T.StructType([S.TABLES["status_reports"][c]
+                             for c in ("report_id", "partition_id", "updated_at", "received_at")])
+    reports = BatchLog(spark, join_path(out, "reports"))
+
+    def keep(batch: DataFrame, batch_id: int) -> None:
+        reports.write(batch.select(*arrivals.fieldNames()), batch_id)
+
+    _run(read_reports(spark, source, max_files_per_trigger).writeStream.foreachBatch(keep), checkpoint)
+    first = pick_per_key(reports.read(arrivals).select(*arrivals.fieldNames()), ["report_id"],
+                         ["received_at", "updated_at", "partition_id"], latest=False)
+    scanned = prefix_scan(first, [], ["received_at", "report_id"], "updated_at")
+    seen = F.col("prior_max")
+    late = scanned.filter(F.col("updated_at") < seen - F.expr(f"INTERVAL {lateness}")).select(
+        *arrivals.fieldNames(),
+        F.floor((F.unix_micros(seen) - F.unix_micros("updated_at")) / 1_000_000)
+        .cast("bigint").alias("lateness_seconds"))
+    return replace_table(late, join_path(out, "late"))
