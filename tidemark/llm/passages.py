@@ -4,8 +4,9 @@ For each of several hash functions, a text's shingles get min-hashes. A compact
 window is a shingle with the stretch around it in which its hash is the least:
 every passage inside that stretch which holds the shingle has this min-hash. A
 Cartesian tree over the hashes gives these stretches; only those as long as a
-passage count. Documents whose windows agree, under enough functions, with those
-of the first document that has them are compared word by word.
+passage count. Where windows of two functions overlap by a passage's length, the
+passages in both have this pair of min-hashes. A document is compared, word by
+word, with the first one that has the same pair.
 """
 
 from __future__ import annotations
@@ -21,7 +22,6 @@ from tidemark.llm import tokens
 from tidemark.llm.columns import unused
 from tidemark.session import work_dir
 
-_SEEDS = [0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9, 0xD6E8FEB86659FD93]
 _SPANS = "array<struct<start:int,end:int>>"
 
 
@@ -58,68 +58,77 @@ def _windows(hashed: np.ndarray, text: np.ndarray, least: int) -> tuple[np.ndarr
     return nodes, left, right
 
 
-def windows(docs: DataFrame, words: int, k: int, functions: int) -> DataFrame:
-    """The compact windows of all documents: doc_id, value, and start and end in the text's shingles.
+def _signatures(hashed: np.ndarray, text: np.ndarray, least: int, functions: int) -> tuple[np.ndarray, np.ndarray]:
+    """Text index and value of each stretch of `least` shingles that has other min-hashes than the one before it.
 
-    The last two bits of the value are the number of the hash function.
+    Windows of two hash functions are joined where they overlap by a whole
+    stretch; the value names both min-hashes and the pair of functions.
     """
-    kind = pa.struct([("value", pa.int64()), ("start", pa.int32()), ("end", pa.int32())])
+    found = []
+    for seed in tokens.mix(np.arange(1, functions + 1, dtype=np.uint64)):
+        own = tokens.mix(hashed * (seed | np.uint64(1)))
+        nodes, left, _ = _windows(own, text, least)
+        # The first stretch of which this shingle is the minimum; the next window's first stretch ends the range.
+        found.append((np.maximum(left, nodes - least + 1), own[nodes]))
+    owners, values = [np.zeros(0, int)], [np.zeros(0, np.uint64)]
+    for (a, x), (b, y) in zip(found[::2], found[1::2]):
+        starts = np.union1d(a, b)
+        x, y = (v[np.searchsorted(at, starts, side="right") - 1] for at, v in ((a, x), (b, y)))
+        owners.append(text[starts])
+        values.append(tokens.mix(x + np.uint64(len(owners)) * tokens.mix(y)))
+    return np.concatenate(owners), np.concatenate(values)
+
+
+def windows(docs: DataFrame, words: int, k: int, functions: int) -> DataFrame:
+    """What the compact windows of all documents say of their passages: doc_id and value, each once."""
 
-    @F.arrow_udf("array<struct<value:long,start:int,end:int>>")
+    @F.arrow_udf("array<long>")
     def find(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             lists = []
             for part in tokens.pieces(texts):
                 found = tokens.words(part)
                 hashed, at = tokens.shingles(found, k)
-                text = found.text[at]
-                first = np.searchsorted(text, np.arange(len(part)))
-                values, owners, spans = [np.zeros(0, np.uint64)], [np.zeros(0, int)], [np.zeros((2, 0), int)]
-                for seed in _SEEDS[:functions]:
-                    own = tokens.mix(hashed * np.uint64(seed | 1))
-                    nodes, start, end = _windows(own, text, max(1, words - k + 1))
-                    values.append(own[nodes] & ~np.uint64(3) | np.uint64(_SEEDS.index(seed)))
-                    owners.append(text[nodes])
-                    spans.append(np.stack([start, end]) - first[text[nodes]])
-                owner, value = np.concatenate(owners), np.concatenate(values)
-                order = np.argsort(owner, kind="stable")
+                owner, value = _signatures(hashed, found.text[at], max(1, words - k + 1), functions)
+                order = np.lexsort((value, owner))
+                owner, value = owner[order], value[order]
+                new = np.append(True, (owner[1:] != owner[:-1]) | (value[1:] != value[:-1]))[: len(owner)]
+                owner, value = owner[new], value[new]
                 ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(part)))).astype(np.int32)
-                start, end = np.concatenate(spans, axis=1).astype(np.int32)[:, order]
-                lists.append(pa.ListArray.from_arrays(ends, pa.StructArray.from_arrays(
-                    [pa.array(value[order].view(np.int64)), pa.array(start), pa.array(end)], fields=list(kind))))
-            yield pa.concat_arrays(lists) if lists else pa.array([], pa.list_(kind))
+                lists.append(pa.ListArray.from_arrays(ends, pa.array(value.view(np.int64))))
+            yield pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int64()))
 
-    return docs.select("doc_id", F.inline(find(F.col("text"))))
+    return docs.select("doc_id", F.explode(find(F.col("text"))).alias("value"))
 
 
-def _shared(text: str, other: str, start: int, end: int, words: int, k: int, similarity: float) -> list[dict[str, int]]:
-    """Stretches between two shingles of text, as character ranges, whose shingles the other text has as well."""
+def _shared(text: str, other: str, words: int, k: int, similarity: float) -> list[dict[str, int]]:
+    """Passages of the text, as character ranges, whose shingles the other text has as well."""
     own = tokens.words(pa.array([text], pa.large_string()))
     theirs = tokens.words(pa.array([other], pa.large_string()))
     (mine, at), (seen, _) = tokens.shingles(own, k), tokens.shingles(theirs, k)
-    hits = start + np.flatnonzero(np.isin(mine[start:end], seen))
-    if not len(hits):
+    hit, size = np.isin(mine, seen), max(1, words - k + 1)
+    if len(hit) < size:
         return []
-    # A changed word breaks k shingles; a longer break ends the passage.
-    cuts = np.flatnonzero(np.diff(hits) > 2 * k) + 1
-    raw = text.encode()
-    spans = []
-    for run in np.split(hits, cuts):
-        first, last = int(run[0]), int(run[-1])
-        if last - first + k >= words and len(run) >= similarity * (last - first + 1):
-            start = len(raw[: int(own.start[at[first]])].decode())
-            end = start + len(raw[int(own.start[at[first]]) : int(own.end[min(at[last] + k, len(own.end)) - 1])].decode())
-            spans.append({"start": start, "end": end})
-    return spans
-
-
-def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5, functions: int = 4,
-         agree: int = 2) -> DataFrame:
+    # Stretches as long as the shortest passage, shared at both ends and mostly in between; those that meet are one.
+    sums = np.append(0, np.cumsum(hit))
+    good = np.flatnonzero(hit[: len(hit) - size + 1] & hit[size - 1 :] & (sums[size:] - sums[:-size] >= similarity * size))
+    if not len(good):
+        return []
+    new = np.diff(good) > size
+    first, last = good[np.append(True, new)], good[np.append(new, True)] + size - 1
+    # Characters up to each byte: all bytes count but those that continue a character.
+    chars = np.append(0, np.cumsum((own.data & 0xC0) != 0x80))
+    start = chars[own.start[at[first]]]
+    end = chars[own.end[np.minimum(at[last] + k, len(own.end)) - 1]]
+    return [{"start": a, "end": b} for a, b in zip(start.tolist(), end.tolist())]
+
+
+def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5, functions: int = 6) -> DataFrame:
     """Passages of at least `words` words that an earlier document has too: doc_id, first_doc_id and spans.
 
     docs has doc_id and text. first_doc_id is smaller than doc_id; spans are
-    ranges of characters in doc_id's text, from start up to end, at least
-    `similarity` of whose shingles the first document holds. Null texts and rows
+    ranges of characters in doc_id's text, from start up to end, made of stretches
+    of `words` words at least `similarity` of whose shingles the first document holds. Null texts and rows
     without an id have no passages. Repeated ids give repeated rows at most.
     """
     spark = docs.sparkSession
@@ -130,19 +139,16 @@ def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5,
     shared = found.groupBy("value").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
     shared = shared.filter("first_doc_id < last").drop("last")
     pairs = (found.join(shared, "value").filter("first_doc_id < doc_id")
-             .groupBy("doc_id", "first_doc_id").agg(F.expr("bit_or(shiftleft(1, cast(value & 3 as int)))").alias("agree"),
-                                                F.min("start").alias("start"), F.max("end").alias("end"))
-             .filter(F.bit_count("agree") >= agree).drop("agree").checkpoint())
+             .select("doc_id", "first_doc_id").distinct().checkpoint())
 
     @F.arrow_udf(_SPANS)
-    def compare(a: pa.Array, b: pa.Array, start: pa.Array, end: pa.Array) -> pa.Array:
+    def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        return pa.array([_shared(*row, words, k, similarity)
-                         for row in zip(*(c.to_pylist() for c in (a, b, start, end)))], kind)
+        return pa.array([_shared(x.as_py(), y.as_py(), words, k, similarity) for x, y in zip(a, b)], kind)
 
     first = docs.select(F.col("doc_id").alias("first_doc_id"), F.col("text").alias("first_text"))
     return (pairs.join(docs, "doc_id").join(first, "first_doc_id")
-            .select("doc_id", "first_doc_id", compare("text", "first_text", "start", "end").alias("spans")).filter(F.size("spans") > 0))
+            .select("doc_id", "first_doc_id", compare("text", "first_text").alias("spans")).filter(F.size("spans") > 0))
 
 
 def remove(docs: DataFrame, found: DataFrame) -> DataFrame:
