@@ -6,7 +6,7 @@ every passage inside that stretch which holds the shingle has this min-hash. A
 Cartesian tree over the hashes gives these stretches; only those as long as a
 passage count. Where windows of two functions overlap by a passage's length, the
 passages in both have this pair of min-hashes. A document is compared, word by
-word, with the first one that has the same pair.
+word, with those that are the first to have at least two of its pairs.
 """
 
 from __future__ import annotations
@@ -123,7 +123,8 @@ def _shared(text: str, other: str, words: int, k: int, similarity: float) -> lis
     return [{"start": a, "end": b} for a, b in zip(start.tolist(), end.tolist())]
 
 
-def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5, functions: int = 6) -> DataFrame:
+def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5, functions: int = 6,
+         agree: int = 2) -> DataFrame:
     """Passages of at least `words` words that an earlier document has too: doc_id, first_doc_id and spans.
 
     docs has doc_id and text. first_doc_id is smaller than doc_id; spans are
@@ -139,15 +140,17 @@ def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5,
     shared = found.groupBy("value").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
     shared = shared.filter("first_doc_id < last").drop("last")
     pairs = (found.join(shared, "value").filter("first_doc_id < doc_id")
-             .select("doc_id", "first_doc_id").distinct().checkpoint())
+             .groupBy("doc_id", "first_doc_id").agg(F.count("*").alias("n")).filter(F.col("n") >= agree)
+             .drop("n").checkpoint())
 
     @F.arrow_udf(_SPANS)
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
         return pa.array([_shared(x.as_py(), y.as_py(), words, k, similarity) for x, y in zip(a, b)], kind)
 
-    first = docs.select(F.col("doc_id").alias("first_doc_id"), F.col("text").alias("first_text"))
-    return (pairs.join(docs, "doc_id").join(first, "first_doc_id")
+    # Renamed alike, so that both joins read one shuffle of the texts.
+    own, first = docs.toDF("doc_id", "text"), docs.toDF("first_doc_id", "first_text")
+    return (pairs.join(own, "doc_id").join(first, "first_doc_id")
             .select("doc_id", "first_doc_id", compare("text", "first_text").alias("spans")).filter(F.size("spans") > 0))
 
 
