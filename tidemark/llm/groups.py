@@ -15,6 +15,11 @@ def components(links: DataFrame) -> DataFrame:
     """
     edges = links.filter("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
     edges = edges.checkpoint()
+
+    def digest(pairs: DataFrame) -> tuple:
+        return tuple(pairs.agg(F.count("*"), F.bit_xor(F.xxhash64("a", "b"))).first())
+
+    before = digest(edges)
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("m"))
@@ -23,7 +28,8 @@ def components(links: DataFrame) -> DataFrame:
         small = large.join(least, "a").select(
             F.explode(F.array(F.struct("a", F.col("m").alias("b")), F.struct(F.col("b").alias("a"), F.col("m").alias("b")))).alias("e"))
         after = small.select("e.*").filter("a <> b").distinct().checkpoint()
-        if after.count() == edges.count() and after.exceptAll(edges).isEmpty():
+        now = digest(after)
+        if now == before:
             return after.select(F.col("a").alias("id"), F.col("b").alias("group")).unionByName(
                 after.select(F.col("b").alias("id"), F.col("b").alias("group")).distinct())
-        edges = after
+        edges, before = after, now

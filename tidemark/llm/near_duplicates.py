@@ -164,13 +164,12 @@ def find(docs: DataFrame, similarity: float = 0.8, bands: int = 12, rows: int =
     members = classes.select("least", F.posexplode("bands").alias("band", "key")).select(
         "least", F.xxhash64("band", "key").alias("bucket"))
     compare = _likeness(weights, k)
-    tested, texts, found = None, None, None
+    tested, texts = None, None
 
     def apart(pairs: DataFrame) -> DataFrame:
-        """Pairs of a document and a hub that no chain of links joins yet."""
-        if found is None:
-            return pairs
-        own, other = found.toDF("least", "own"), found.toDF("hub", "other")
+        """Pairs of a document and a hub that are not linked yet, neither directly nor through the first hub of each."""
+        first = tested.filter("alike").groupBy("least").agg(F.min("hub").alias("first"))
+        own, other = first.toDF("least", "own"), first.toDF("hub", "other")
         return pairs.join(own, "least", "left").join(other, "hub", "left").filter(
             F.coalesce("own", "least") != F.coalesce("other", "hub")).drop("own", "other")
 
@@ -194,7 +193,6 @@ def find(docs: DataFrame, similarity: float = 0.8, bands: int = 12, rows: int =
             both = pairs.join(texts.toDF("least", "text"), "least").join(texts.toDF("hub", "hub_text"), "hub")
             new = both.select("least", "hub", (compare("text", "hub_text") >= similarity).alias("alike")).checkpoint()
             tested = new if tested is None else tested.unionByName(new)
-            found = groups.components(tested.filter("alike").select(F.col("least").alias("a"), F.col("hub").alias("b")))
         members = apart(met).select("least", "bucket")
         turn += 1
         if turn > 1:
@@ -206,7 +204,8 @@ def find(docs: DataFrame, similarity: float = 0.8, bands: int = 12, rows: int =
             "doc_id", F.col("least").alias("group_id"), F.lit(0).cast("long").alias("links"), "copies")
     ends = tested.filter("alike").select(F.explode(F.array("least", "hub")).alias("least")).groupBy("least").agg(
         F.count("*").alias("links"))
-    found = found.toDF("least", "group")
+    found = groups.components(tested.filter("alike").select(F.col("least").alias("a"), F.col("hub").alias("b"))).toDF(
+        "least", "group")
     return (signed.select("doc_id", "digest").distinct().join(classes.drop("bands"), "digest")
             .join(found, "least", "left").join(ends, "least", "left")
             .select("doc_id", F.coalesce("group", "least").alias("group_id"),
