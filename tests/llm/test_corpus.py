@@ -133,6 +133,16 @@ def test_article_text_without_the_rest(spark):
     assert [r.text for r in found] == [f"A & B {i}\nFirst part {i}\nSecond {i}" for i in range(4)] + ["", ""]
 
 
+def test_article_text_in_mixed_layouts(spark):
+    plain = "<body class='has-sidebar'><div class=top>Our city</div><main class='content with-ads'><h1>Title {0}</h1><p>{1}</main>"
+    nested = plain.replace("<p>{1}", "<p>Intro {0}<div class=story><p>{1}</div>")
+    pages = [(nested if i % 3 else plain).format(i, _words(60, i)) for i in range(9)]
+    rows = [(i, "http://h.example/x", page) for i, page in enumerate(pages)]
+    found = extraction.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).orderBy("page_id").collect()
+    assert [r.text for r in found] == [
+        f"Title {i}\n" + (f"Intro {i}\n" if i % 3 else "") + _words(60, i) for i in range(9)]
+
+
 def test_archives_read_back(spark, scratch_dir):
     rows = [(1, "u", "same"), (2, "u\nv", "same"), (3, None, "é\r\n\r\n"), (4, "w", None), (5, "w", ""), (None, "n", "same")]
     warc.write(spark.createDataFrame(rows, "page_id long, url string, payload string"), f"{scratch_dir}/warc", roll_bytes=300)

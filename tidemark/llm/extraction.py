@@ -4,14 +4,16 @@ Each page is read as containers (page elements that hold others) and blocks of
 text. Containers whose occurrence vectors over a host's pages are equal form an
 equivalence class. Classes whose members occur once on each of their pages are
 valid: they nest into the host's template. The innermost template container
-that holds most of the host's text is the slot of the article; its text is
-returned, without parts whose element or name marks them as something else.
+that holds all text in which the host's pages differ is the slot of the article;
+its text is returned, without parts whose element or name marks them as
+something else.
 """
 
 from __future__ import annotations
 
 import html
 import re
+import zlib
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -39,7 +41,8 @@ ASIDE_NAMES = set("ad ads adbox advert adverts advertisement advertising banner
 
 def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], bool, str]]:
     """Each block of text in page order: its containers, whether one marks it as aside, and the text."""
-    path: list[tuple[str, str, bool]] = []
+    # Every page has one body, whether or not its tag is there.
+    path: list[tuple[str, str, bool]] = [("body", "body", False)]
     parts: list[str] = []
     at = 0
     page = page or ""
@@ -61,7 +64,7 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], bool, str]]:
                 parts.append(" ")
             continue
         yield from flush()
-        if element not in CONTAINERS and element not in ASIDE_ELEMENTS:
+        if element == "body" or element not in CONTAINERS and element not in ASIDE_ELEMENTS:
             continue
         if tag[2]:
             for depth in range(len(path) - 1, -1, -1):
@@ -70,6 +73,9 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], bool, str]]:
                     break
         elif not tag[4].endswith("/"):
             words = [w for m in _NAMES.finditer(tag[4]) for w in re.split(r"[^a-z0-9]+", (m[1] or m[2] or m[3] or "").lower())]
+            # Names of the main part or an article tell of the page's layout; an article inside another is a comment.
+            if element == "main" or element == "article" and all(e != "article" for e, _, _ in path):
+                words = []
             # A header inside the article holds its title.
             titled = element == "header" and any(e in ("article", "main") for e, _, _ in path)
             aside = element in ASIDE_ELEMENTS and not titled or bool(ASIDE_NAMES.intersection(words))
@@ -94,34 +100,39 @@ def templates(pages: DataFrame) -> DataFrame:
         for batch in batches:
             rows = []
             for host, page, text in zip(*(c.to_pylist() for c in batch.columns)):
-                sizes: dict[str, list[int]] = {}
+                sizes: dict[str, list] = {}
                 last: tuple[str, ...] = ()
                 for path, aside, found in blocks(text):
                     for depth in range(1, len(path) + 1):
-                        size = sizes.setdefault(" ".join(path[:depth]), [0, 0])
+                        size = sizes.setdefault(" ".join(path[:depth]), [0, None])
                         size[0] += path[:depth] != last[:depth]
-                        size[1] += 0 if aside else len(found)
+                    if not aside:
+                        size[1] = zlib.crc32(found.encode("utf-8", "replace"), size[1] or 0)
                     last = path
-                rows += [(host, page, slot, n, chars) for slot, (n, chars) in sizes.items()]
+                rows += [(host, page, slot, n, own) for slot, (n, own) in sizes.items()]
             columns = list(zip(*rows)) or [[]] * 5
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()))],
-                ["host", "page", "slot", "times", "chars"])
+                ["host", "page", "slot", "times", "own"])
 
+    # own is a checksum of the text right in the container, outside those within it.
     found = pages.select(_host("url").alias("host"), F.xxhash64("page_id", "url").alias("page"), "html").mapInArrow(
-        containers, "host string, page long, slot string, times long, chars long")
+        containers, "host string, page long, slot string, times long, own long")
     # Equal occurrence vectors have equal exclusive ors of (page, times), which partial sums can build.
     slots = found.groupBy("host", "slot").agg(
         F.bit_xor(F.xxhash64("page", "times")).alias("vector"), F.count("*").alias("pages"),
-        F.max("times").alias("times"), F.sum("chars").alias("chars"))
-    depth = F.size(F.split("slot", " "))
-    classes = slots.groupBy("host", "vector").agg(
-        F.max("times").alias("times"),
-        # Of nested members of a class, the innermost that still holds most of its text.
-        F.max_by(F.struct("slot", "chars"), F.struct("chars", depth)).alias("inner"))
-    totals = slots.groupBy("host").agg(F.max("chars").alias("total"))
-    return classes.filter("times = 1").join(totals, "host").filter(F.col("inner.chars") * 2 > F.col("total")).groupBy(
-        "host").agg(F.max_by("inner.slot", F.struct(F.size(F.split("inner.slot", " ")), "inner.slot")).alias("slot"))
+        F.max("times").alias("times"), F.count("own").alias("texts"), (F.min("own") < F.max("own")).alias("differs"))
+    slots = slots.withColumn("slot", F.split("slot", " ")).checkpoint()
+    # Only what most pages of the host repeat word for word can lie outside the slot.
+    told = slots.join(slots.groupBy("host").agg(F.max("pages").alias("all")), "host").filter(
+        "texts > 0 and (differs or texts * 2 <= all or all = 1)")
+    # What the first and the last path have in common, all paths between them have too.
+    ends = told.groupBy("host").agg(F.min("slot").alias("first"), F.max("slot").alias("last"))
+    classes = slots.join(ends, "host").filter(
+        (F.slice("first", 1, F.size("slot")) == F.col("slot")) & (F.slice("last", 1, F.size("slot")) == F.col("slot"))
+    ).groupBy("host", "vector").agg(F.max("times").alias("times"), F.max_by("slot", F.size("slot")).alias("inner"))
+    return classes.filter("times = 1").groupBy("host").agg(
+        F.array_join(F.max_by("inner", F.size("inner")), " ").alias("slot"))
 
 
 def article(page: str | None, slot: str | None) -> str:
