@@ -98,6 +98,13 @@ def test_benchmark_items_are_found(spark):
     assert [[x["item_id"] for x in r.leaked] for r in found] == [[2], [], [], [], [4]]
 
 
+def test_benchmark_item_in_a_third_of_the_documents_is_found(spark):
+    bench = spark.createDataFrame([(i, _words(30, 100 + i)) for i in range(5)], "item_id long, text string")
+    texts = [f"{_words(60, 2000 + i)} {_words(30, 102) if i % 3 == 0 else ''} {_words(60, 1000 + i)}" for i in range(450)]
+    found = decontamination.leaks(_docs(spark, texts), bench).orderBy("doc_id").collect()
+    assert [[x["item_id"] for x in r.leaked] for r in found] == [[] if i % 3 else [2] for i in range(450)]
+
+
 def test_languages_and_rejection(spark):
     english = ["the cat sat on the mat with the other cat", "this is the house that they built there"] * 5
     german = ["der hund und die katze sind nicht im haus", "das ist ein schönes haus und ich mag es nicht"] * 5

@@ -1,7 +1,7 @@
 """Benchmark decontamination by latent semantic retrieval.
 
 Documents are cut into overlapping passages. Their TF-IDF vectors, over the
-words of the benchmark that are not common everywhere, are reduced by a
+words of the benchmark that tell its items apart, are reduced by a
 randomised singular value decomposition that runs over all passages. Passages
 near a benchmark item in the latent space are candidates. A candidate counts if
 enough of the item's words appear in it in order, or somewhat fewer together
@@ -23,8 +23,11 @@ from tidemark.llm import tokens
 STRIDE = 16
 #: Items compared at once; a larger benchmark is taken in blocks.
 BLOCK = 500
-#: Words in more than this share of documents say nothing about an item.
+#: Words in more than this share of documents say little about an item.
 COMMON = 0.05
+#: So many of an item's rarest words count however common they are, and half of its words at least: an item that
+#: leaked into many documents has made its own words common.
+TELLING = 8
 _LEAK = "array<struct<item_id:long,overlap:double>>"
 
 
@@ -116,7 +119,11 @@ def _leaks(docs: DataFrame, items: list[tuple], near: float, overlap: float, ran
     texts = docs.select("text")
     known = _sum_by_row(texts.mapInArrow(frequencies, "row long, values array<double>"), 1, size + 1)[:, 0]
     # A benchmark's own words stay telling in a small corpus, where each leak is a large share.
-    idf = np.where(known[:size] > max(COMMON * known[size], 20), 0, np.log((known[size] + 2) / (known[:size] + 1)))
+    telling = known[:size] <= max(COMMON * known[size], 20)
+    for words in vocabulary.items:
+        own = np.unique(np.searchsorted(vocabulary.words, words))
+        telling[own[np.argsort(known[own], kind="stable")][: max(TELLING, (len(own) + 1) // 2)]] = True
+    idf = np.where(telling, np.maximum(np.log((known[size] + 2) / (known[:size] + 1)), 0.1), 0)
     queries = np.zeros((len(items), size))
     for i, words in enumerate(vocabulary.items):
         np.add.at(queries[i], np.searchsorted(vocabulary.words, words), 1)
