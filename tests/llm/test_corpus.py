@@ -105,6 +105,17 @@ def test_benchmark_item_in_a_third_of_the_documents_is_found(spark):
     assert [[x["item_id"] for x in r.leaked] for r in found] == [[] if i % 3 else [2] for i in range(450)]
 
 
+def test_short_benchmark_items_beside_long_ones_are_found(spark):
+    items = [(i, _words(300 if i < 10 else 15, 100 + i)) for i in range(60)]
+    # Other texts use the long items' words in another order, so that passages hold many words of the benchmark.
+    pool = " ".join(text for i, text in items if i < 10).split()
+    rng = random.Random(1)
+    texts = [" ".join([*rng.choices(pool, k=300), items[i][1], *rng.choices(pool, k=300)]) for i in range(10, 60)]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    found = decontamination.leaks(_docs(spark, texts), bench).orderBy("doc_id").collect()
+    assert [[x["item_id"] for x in r.leaked] for r in found] == [[i] for i in range(10, 60)]
+
+
 def test_languages_and_rejection(spark):
     english = ["the cat sat on the mat with the other cat", "this is the house that they built there"] * 5
     german = ["der hund und die katze sind nicht im haus", "das ist ein schönes haus und ich mag es nicht"] * 5

@@ -3,7 +3,8 @@
 Documents are cut into overlapping passages. Their TF-IDF vectors, over the
 words of the benchmark that tell its items apart, are reduced by a
 randomised singular value decomposition that runs over all passages. Passages
-near a benchmark item in the latent space are candidates. A candidate counts if
+near a benchmark item in the latent space, or that hold enough of its weight
+among other text, are candidates. A candidate counts if
 enough of the item's words appear in it in order, or somewhat fewer together
 with the item's end, which holds its answer.
 """
@@ -128,7 +129,8 @@ def _leaks(docs: DataFrame, items: list[tuple], near: float, overlap: float, ran
     for i, words in enumerate(vocabulary.items):
         np.add.at(queries[i], np.searchsorted(vocabulary.words, words), 1)
     queries = queries * idf
-    queries /= np.maximum(np.linalg.norm(queries, axis=1, keepdims=True), 1e-9)
+    weights = np.linalg.norm(queries, axis=1)
+    queries /= np.maximum(weights[:, None], 1e-9)
     start = np.random.default_rng(5).normal(size=(size, rank))
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +185,8 @@ def _leaks(docs: DataFrame, items: list[tuple], near: float, overlap: float, ran
                     rows = np.searchsorted(new, starts)
                     norm = np.sqrt(np.add.reduceat(weight**2, rows))[:, None]
                     sums = np.add.reduceat(basis[place[low:high][new]] * weight[:, None].astype(np.float32), rows)
-                    alike = sums @ latent.T / np.maximum(norm, 1e-9)
+                    # Beside a longer item, passages hold much more than a short one; that must not make them unlike it.
+                    alike = sums @ latent.T / np.maximum(np.minimum(norm, weights), 1e-9)
                     begin, end = (f.reduceat(word[low:high], starts) for f in (np.minimum, np.maximum))
                     for g, item in zip(*np.nonzero(alike >= near)):
                         text = found.text[begin[g]]
