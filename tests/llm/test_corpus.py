@@ -133,6 +133,16 @@ def test_misspelt_lexicon_words(spark):
     assert found.tolist() == [2, 1, 1, 1, 0, 2, 0, 2]
 
 
+def test_misspelt_words_of_a_learned_lexicon(spark):
+    # Insults and their misspellings are made up for the test.
+    insults = ["idiot", "idiot", "idiot", "idiiot", "idoit idiot", "idiat"]
+    texts = [f"{_words(20, i)} {insults[i // 2 % 6] if i % 2 else ''} {_words(20, 500 + i)}" for i in range(240)]
+    labels = spark.createDataFrame([(i, i % 2) for i in range(240)], "doc_id long, toxic int")
+    model = toxicity.train(_docs(spark, texts), labels)
+    clean, misspelt = toxicity.score(_docs(spark, [_words(40, 900), f"{_words(40, 900)} idot"]), model).orderBy("doc_id").collect()
+    assert clean.score < 0.5 < misspelt.score
+
+
 def test_model_counts_and_scores(spark, scratch_dir):
     texts = ["A b a B c", "a b", None, "", "zz\x0bb"]
     model = language_model.train(_docs(spark, texts[:4]), f"{scratch_dir}/model")

@@ -3,8 +3,8 @@
 The lexicon holds words and word stems far more frequent in toxic texts. Its
 trie is intersected with Levenshtein automata of distance one, which gives one
 table of states; all words of a batch run through it together. A match inside
-quotation marks, or near a verb of reporting, counts apart from a direct one. A
-logistic regression turns the counts of a text into its score.
+quotation marks, or near a verb of reporting, counts apart from a direct one.
+Words that are common in harmless texts are no misspellings. A logistic regression turns the counts of a text into its score.
 """
 
 from __future__ import annotations
@@ -129,20 +129,26 @@ def _quotes(words: tokens.Words) -> np.ndarray:
     return ((marks[words.start] - marks[start]) % 2 == 1) & (marks[end] > marks[words.end])
 
 
-def features(texts: pa.Array, automaton: Automaton) -> np.ndarray:
-    """Per text: logarithms of the counts of direct and reported, exact and misspelt matches, and of their share."""
+def features(texts: pa.Array, automaton: Automaton, ordinary: np.ndarray) -> np.ndarray:
+    """Per text: logarithms of the counts of direct and reported matches, of the misspelt ones among them, and of the share.
+
+    ordinary has the hashes of words that are spelt as they should be, though they look like an entry.
+    """
     out = []
     reporting = tokens.words(pa.array([" ".join(REPORTING)])).hash
     for part in tokens.pieces(texts):
         words = tokens.words(part)
         hit = automaton.match(words)
         at = np.flatnonzero(hit)
+        at = at[(hit[at] == Automaton.EXACT) | ~np.isin(words.hash[at], ordinary)]
         told = _quotes(words)[at]
         for step in range(-CONTEXT, CONTEXT + 1):
             near = np.clip(at + step, 0, max(len(hit) - 1, 0))
             told |= np.isin(words.hash[near], reporting) & (words.text[near] == words.text[at])
         kind = 2 * (hit[at] == Automaton.MISSPELT) + told
         counts = np.bincount(words.text[at] * 4 + kind, minlength=4 * len(part)).reshape(-1, 4)
+        # Where nothing else is learned, a misspelt match weighs as much as an exact one.
+        counts[:, :2] += counts[:, 2:]
         share = counts[:, :1] / np.maximum(words.per_text(), 20)[:, None]
         out.append(np.hstack([np.log1p(counts), np.log1p(100 * share), np.ones((len(part), 1))]))
     return np.concatenate(out) if out else np.zeros((0, 6))
@@ -154,11 +160,16 @@ class ToxicityModel:
 
     entries: list[str]
     automaton: Automaton
+    ordinary: np.ndarray
     weights: np.ndarray
 
 
 def _lexicon(rows: DataFrame, size: int) -> list[str]:
-    """Words and stems in at least one of 200 toxic texts and 20 times as frequent there as elsewhere."""
+    """Words and stems in at least one of 200 toxic texts and 20 times as frequent there as elsewhere.
+
+    At most `size` of them differ in more than their endings. Beside a stem stand
+    its whole words that are long enough to match misspelt.
+    """
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(r"(\p{L}{3,})")))
     stems = F.flatten(F.transform(words, lambda w: F.filter(
         F.array(w, *[F.when(F.length(w) >= n, F.concat(F.substring(w, 1, n), F.lit("*"))) for n in STEMS]),
@@ -173,10 +184,27 @@ def _lexicon(rows: DataFrame, size: int) -> list[str]:
     chosen: list[str] = []
     for entry in (r["entry"] for r in found):
         stem = entry.rstrip("*")
-        # A longer or shorter form of a chosen entry adds nothing.
+        # A longer or shorter form of a chosen entry adds nothing to what matches exactly.
         if len(chosen) < size and not any(stem.startswith(c.rstrip("*")) or c.startswith(stem) for c in chosen):
             chosen.append(entry)
-    return chosen
+    stems = tuple(c.rstrip("*") for c in chosen)
+    return chosen + [w for w in (r["entry"] for r in found) if w not in chosen and not w.endswith("*")
+                     and len(w.encode()) >= SHORTEST_MISSPELT and w.startswith(stems)]
+
+
+def _ordinary(rows: DataFrame, automaton: Automaton) -> np.ndarray:
+    """Hashes of words in two harmless texts or more that look like misspelt entries."""
+
+    def near(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in tokens.pieces(batch.column("text")):
+                words = tokens.words(part)
+                at = np.flatnonzero(automaton.match(words) == Automaton.MISSPELT)
+                found = np.unique(np.stack([words.text[at], words.hash[at].view(np.int64)]), axis=1)[1]
+                yield pa.RecordBatch.from_arrays([pa.array(found)], ["word"])
+
+    found = rows.filter("toxic = 0").select("text").mapInArrow(near, "word long").groupBy("word").count().filter("count > 1")
+    return found.select("word").toPandas()["word"].to_numpy(np.int64).view(np.uint64)
 
 
 def _fit(x: np.ndarray, y: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -196,7 +224,7 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 10_000, lexicon: int
     """Learn from about `sample` labelled texts of each class, chosen by a hash of their id.
 
     labels has doc_id and toxic (0 or 1; null rows do not count). The lexicon
-    holds at most `lexicon` entries. Without a label, every score is one half.
+    holds at most `lexicon` entries and the whole words of its stems. Without a label, every score is one half.
     """
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).filter("toxic in (0, 1)")
     sizes = {r["toxic"]: r["count"] for r in known.groupBy("toxic").count().collect()}
@@ -208,20 +236,21 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = 10_000, lexicon: int
     rows = docs.select("doc_id", "text").join(F.broadcast(known), "doc_id").select("text", "toxic").checkpoint()
     entries = _lexicon(rows, lexicon)
     automaton = Automaton(entries)
+    ordinary = _ordinary(rows, automaton)
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = features(batch.column("text"), automaton)
+            found = features(batch.column("text"), automaton, ordinary)
             yield pa.RecordBatch.from_arrays(
                 [batch.column("toxic"), pa.array(list(found), pa.list_(pa.float64()))], ["toxic", "features"])
 
     fitted = rows.mapInArrow(measure, "toxic int, features array<double>").toPandas()
     if not len(fitted):
-        return ToxicityModel(entries, automaton, np.zeros(6))
+        return ToxicityModel(entries, automaton, ordinary, np.zeros(6))
     y = fitted["toxic"].to_numpy(float)
     # Each class weighs as much as it has labels, however many of them were chosen.
     weight = np.where(y == 1, sizes.get(1, 0) / max((y == 1).sum(), 1), sizes.get(0, 0) / max((y == 0).sum(), 1))
-    return ToxicityModel(entries, automaton, _fit(np.stack(fitted["features"]), y, weight / weight.mean()))
+    return ToxicityModel(entries, automaton, ordinary, _fit(np.stack(fitted["features"]), y, weight / weight.mean()))
 
 
 def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFrame:
@@ -230,7 +259,7 @@ def score(docs: DataFrame, model: ToxicityModel, text: str = "text") -> DataFram
     @F.arrow_udf("double")
     def scores(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
-            yield pa.array(1 / (1 + np.exp(-np.clip(features(texts, model.automaton) @ model.weights, -30, 30))))
+            yield pa.array(1 / (1 + np.exp(-np.clip(features(texts, model.automaton, model.ordinary) @ model.weights, -30, 30))))
 
     rest = [F.col(f"`{c}`") for c in docs.columns if c.lower() != "score"]
     return docs.select(*rest, scores(F.col(text)).alias("score"))
