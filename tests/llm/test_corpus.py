@@ -69,6 +69,16 @@ def test_repeated_passage_is_found_and_cut(spark):
     assert len(left) == 5 and shared not in left[1] and left[1].startswith(_words(50, 8)) and shared in left[0]
 
 
+def test_passage_around_a_frequent_line_is_found(spark):
+    line = _words(38, 11)
+    texts = [f"{_words(60, 3000 + i)} {line} {_words(60, 4000 + i)}" for i in range(100)]
+    for i in range(40):
+        passage = f"{_words(6, 5000 + i)} {line} {_words(6, 6000 + i)}"
+        texts += [f"{_words(60, 7000 + 2 * i + j)} {passage} {_words(60, 8000 + 2 * i + j)}" for j in (0, 1)]
+    found = {(r.doc_id, r.first_doc_id) for r in passages.find(_docs(spark, texts)).collect()}
+    assert found == {(101 + 2 * i, 100 + 2 * i) for i in range(40)}
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(3)
     base = [_words(150, s) for s in range(8)]

@@ -6,7 +6,12 @@ every passage inside that stretch which holds the shingle has this min-hash. A
 Cartesian tree over the hashes gives these stretches; only those as long as a
 passage count. Where windows of two functions overlap by a passage's length, the
 passages in both have this pair of min-hashes. A document is compared, word by
-word, with those that are the first to have at least two of its pairs.
+word, with the first that has one of its pairs.
+
+That first document may share only a part, such as a frequent line, and hide one
+that has the whole passage. So stretches that it shares in part get new
+min-hashes, of the shingles it lacks, by which the documents compared with it
+meet again, until none do.
 """
 
 from __future__ import annotations
@@ -58,25 +63,29 @@ def _windows(hashed: np.ndarray, text: np.ndarray, least: int) -> tuple[np.ndarr
     return nodes, left, right
 
 
-def _signatures(hashed: np.ndarray, text: np.ndarray, least: int, functions: int) -> tuple[np.ndarray, np.ndarray]:
-    """Text index and value of each stretch of `least` shingles that has other min-hashes than the one before it.
+def _signatures(hashed: np.ndarray, text: np.ndarray, least: int, functions: int,
+                passed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Start and value of each stretch of `least` shingles that has other min-hashes than the one before it.
 
     Windows of two hash functions are joined where they overlap by a whole
-    stretch; the value names both min-hashes and the pair of functions.
+    stretch; the value names both min-hashes and the pair of functions. Shingles
+    that are passed over are a minimum only where there are no others.
     """
     found = []
     for seed in tokens.mix(np.arange(1, functions + 1, dtype=np.uint64)):
         own = tokens.mix(hashed * (seed | np.uint64(1)))
+        if passed is not None:
+            own[passed] = np.uint64(2**64 - 1)
         nodes, left, _ = _windows(own, text, least)
         # The first stretch of which this shingle is the minimum; the next window's first stretch ends the range.
         found.append((np.maximum(left, nodes - least + 1), own[nodes]))
-    owners, values = [np.zeros(0, int)], [np.zeros(0, np.uint64)]
+    places, values = [np.zeros(0, int)], [np.zeros(0, np.uint64)]
     for (a, x), (b, y) in zip(found[::2], found[1::2]):
         starts = np.union1d(a, b)
         x, y = (v[np.searchsorted(at, starts, side="right") - 1] for at, v in ((a, x), (b, y)))
-        owners.append(text[starts])
-        values.append(tokens.mix(x + np.uint64(len(owners)) * tokens.mix(y)))
-    return np.concatenate(owners), np.concatenate(values)
+        places.append(starts)
+        values.append(tokens.mix(x + np.uint64(len(places)) * tokens.mix(y)))
+    return np.concatenate(places), np.concatenate(values)
 
 
 def windows(docs: DataFrame, words: int, k: int, functions: int) -> DataFrame:
@@ -89,7 +98,8 @@ def windows(docs: DataFrame, words: int, k: int, functions: int) -> DataFrame:
             for part in tokens.pieces(texts):
                 found = tokens.words(part)
                 hashed, at = tokens.shingles(found, k)
-                owner, value = _signatures(hashed, found.text[at], max(1, words - k + 1), functions)
+                start, value = _signatures(hashed, found.text[at], max(1, words - k + 1), functions)
+                owner = found.text[at][start]
                 order = np.lexsort((value, owner))
                 owner, value = owner[order], value[order]
                 new = np.append(True, (owner[1:] != owner[:-1]) | (value[1:] != value[:-1]))[: len(owner)]
@@ -101,30 +111,40 @@ def windows(docs: DataFrame, words: int, k: int, functions: int) -> DataFrame:
     return docs.select("doc_id", F.explode(find(F.col("text"))).alias("value"))
 
 
-def _shared(text: str, other: str, words: int, k: int, similarity: float) -> list[dict[str, int]]:
-    """Passages of the text, as character ranges, whose shingles the other text has as well."""
+def _shared(text: str, other: str, words: int, k: int, similarity: float, functions: int) -> tuple[list[dict[str, int]], list[int]]:
+    """Passages of the text, as character ranges, whose shingles the other text has as well.
+
+    Also the values of stretches that the other text has only in part, from shingles that it lacks.
+    """
     own = tokens.words(pa.array([text], pa.large_string()))
     theirs = tokens.words(pa.array([other], pa.large_string()))
     (mine, at), (seen, _) = tokens.shingles(own, k), tokens.shingles(theirs, k)
     hit, size = np.isin(mine, seen), max(1, words - k + 1)
     if len(hit) < size:
-        return []
+        return [], []
     # Stretches as long as the shortest passage, shared at both ends and mostly in between; those that meet are one.
     sums = np.append(0, np.cumsum(hit))
-    good = np.flatnonzero(hit[: len(hit) - size + 1] & hit[size - 1 :] & (sums[size:] - sums[:-size] >= similarity * size))
+    held = sums[size:] - sums[:-size]
+    good = np.flatnonzero(hit[: len(hit) - size + 1] & hit[size - 1 :] & (held >= similarity * size))
+    partly, again = np.append(0, np.cumsum((held > 0) & (held < size))), []
+    if partly[-1]:
+        start, value = _signatures(mine, np.zeros(len(mine), int), size, functions, hit)
+        # Each value holds up to the next start, the last one of a pair of functions up to the end.
+        to = np.append(start[1:], 0)
+        to = np.where(to > start, to, len(held))
+        again = np.unique(value[partly[to] > partly[start]]).view(np.int64).tolist()
     if not len(good):
-        return []
+        return [], again
     new = np.diff(good) > size
     first, last = good[np.append(True, new)], good[np.append(new, True)] + size - 1
     # Characters up to each byte: all bytes count but those that continue a character.
     chars = np.append(0, np.cumsum((own.data & 0xC0) != 0x80))
     start = chars[own.start[at[first]]]
     end = chars[own.end[np.minimum(at[last] + k, len(own.end)) - 1]]
-    return [{"start": a, "end": b} for a, b in zip(start.tolist(), end.tolist())]
+    return [{"start": a, "end": b} for a, b in zip(start.tolist(), end.tolist())], again
 
 
-def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5, functions: int = 6,
-         agree: int = 2) -> DataFrame:
+def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5, functions: int = 6) -> DataFrame:
     """Passages of at least `words` words that an earlier document has too: doc_id, first_doc_id and spans.
 
     docs has doc_id and text. first_doc_id is smaller than doc_id; spans are
@@ -137,21 +157,34 @@ def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5,
     path = work_dir(spark, "windows")
     windows(docs, words, k, functions).write.parquet(path)
     found = spark.read.parquet(path)
-    shared = found.groupBy("value").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-    shared = shared.filter("first_doc_id < last").drop("last")
-    pairs = (found.join(shared, "value").filter("first_doc_id < doc_id")
-             .groupBy("doc_id", "first_doc_id").agg(F.count("*").alias("n")).filter(F.col("n") >= agree)
-             .drop("n").checkpoint())
 
-    @F.arrow_udf(_SPANS)
+    @F.arrow_udf(f"spans {_SPANS}, again array<long>")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
+        both = [_shared(x.as_py(), y.as_py(), words, k, similarity, functions) for x, y in zip(a, b)]
         kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        return pa.array([_shared(x.as_py(), y.as_py(), words, k, similarity) for x, y in zip(a, b)], kind)
+        return pa.StructArray.from_arrays(
+            [pa.array([x for x, _ in both], kind), pa.array([x for _, x in both], pa.list_(pa.int64()))], ["spans", "again"])
 
     # Renamed alike, so that both joins read one shuffle of the texts.
     own, first = docs.toDF("doc_id", "text"), docs.toDF("first_doc_id", "first_text")
-    return (pairs.join(own, "doc_id").join(first, "first_doc_id")
-            .select("doc_id", "first_doc_id", compare("text", "first_text").alias("spans")).filter(F.size("spans") > 0))
+    compared = None
+    while True:
+        shared = found.groupBy("value").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
+        shared = shared.filter("first_doc_id < last").drop("last")
+        pairs = found.join(shared, "value").filter("first_doc_id < doc_id").select("doc_id", "first_doc_id").distinct()
+        if compared is not None:
+            pairs = pairs.join(compared.select("doc_id", "first_doc_id"), ["doc_id", "first_doc_id"], "left_anti")
+        pairs = pairs.checkpoint()
+        if compared is not None and pairs.isEmpty():
+            return compared.select("doc_id", "first_doc_id", "spans").filter(F.size("spans") > 0)
+        path = work_dir(spark, "compared")
+        pairs.join(own, "doc_id").join(first, "first_doc_id").select(
+            "doc_id", "first_doc_id", compare("text", "first_text").alias("c")).select(
+            "doc_id", "first_doc_id", "c.*").write.parquet(path)
+        new = spark.read.parquet(path)
+        found = new.select("doc_id", F.explode("again").alias("value"), "first_doc_id").select(
+            "doc_id", F.xxhash64("first_doc_id", "value").alias("value"))
+        compared = new if compared is None else compared.unionByName(new)
 
 
 def remove(docs: DataFrame, found: DataFrame) -> DataFrame:
