@@ -100,6 +100,15 @@ def test_near_duplicates_equal_brute_force(spark):
     assert near_duplicates.find(_docs(spark, [None]).limit(0)).count() == 0
 
 
+def test_near_duplicates_among_texts_with_much_in_common(spark):
+    common, texts = _words(250, 1), []
+    for i in range(150):
+        shared = _words(32, 100 + i)
+        texts += [f"{common} {shared} {_words(15, 1000 + 2 * i + j)}" for j in (0, 1)]
+    found = {r.doc_id: r.group_id for r in near_duplicates.find(_docs(spark, texts)).collect()}
+    assert found == {i: i - i % 2 for i in range(300)}
+
+
 def test_benchmark_items_are_found(spark):
     items = [(i, _words(30, 100 + i)) for i in range(5)]
     bench = spark.createDataFrame([*items, (9, None)], "item_id long, text string")

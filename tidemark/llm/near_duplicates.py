@@ -6,9 +6,11 @@ that two texts agree in each with the probability of their weighted Jaccard
 similarity. Texts that agree in a whole band of samples are compared in full.
 
 Equal texts form one class and are compared once. In each band's bucket every
-class is compared with the one of least id, not with all others; those unlike
-it go on among themselves. So one huge group costs one comparison for each
-member, and no step lists the pairs within a group.
+class is compared with the one of least id, its hub, not with all others. So one
+huge group costs one comparison for each member, and no step lists the pairs
+within a group. Then min-hashes of what sets each class apart from the hub tell
+which of them to compare next: what all texts of a bucket share, such as a
+site's boilerplate, no longer counts, and only those alike beyond it meet.
 """
 
 from __future__ import annotations
@@ -29,6 +31,9 @@ SLOTS = 1 << 16
 #: many documents share still counts: otherwise copies in a large group would look unlike each other.
 DAMPING = 0.2
 _DRAWS = 1 << 16
+#: Min-hashes of what sets a text apart from a hub. Of texts 0.8 alike among others 0.7 alike, that is 0.23 alike, so
+#: that all but one in 4,000 such pairs have one in common.
+DIFFERENCES = 32
 
 
 def _counted(part: pa.Array, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -122,24 +127,38 @@ def signatures(docs: DataFrame, weights: np.ndarray, bands: int, rows: int, k: i
 
 
 def _likeness(weights: np.ndarray, k: int):
-    """A function of two texts: their weighted Jaccard similarity."""
+    """A function of two texts: their weighted Jaccard similarity, and min-hashes of what sets the first apart."""
+    seeds = tokens.mix(np.arange(1, DIFFERENCES + 1, dtype=np.uint64))
 
-    @F.arrow_udf("double")
+    @F.arrow_udf("likeness double, apart array<long>")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        out = []
+        out, lists = [np.zeros(0)], [pa.array([], pa.list_(pa.int64()))]
         for at in range(0, len(a), 64):
             n = len(a.slice(at, 64))
             sides = []
             for texts in (a, b):
                 parts = list(tokens.pieces(texts.slice(at, 64), max_bytes=1 << 40))
                 text, hashed, weight = _weighted(parts[0], k, weights)
-                sides.append((tokens.mix(hashed + text.astype(np.uint64)), text, weight))
-            (x, tx, wx), (y, ty, wy) = sides
+                sides.append((tokens.mix(hashed + text.astype(np.uint64)), text, weight, hashed))
+            (x, tx, wx, hx), (y, ty, wy, hy) = sides
             _, ix, iy = np.intersect1d(x, y, assume_unique=True, return_indices=True)
             common = np.bincount(tx[ix], np.minimum(wx[ix], wy[iy]), minlength=n)
             total = np.bincount(tx, wx, minlength=n) + np.bincount(ty, wy, minlength=n) - common
             out.append(common / np.maximum(total, 1e-9))
-        return pa.array(np.concatenate(out) if out else np.zeros(0))
+            more, less = np.delete(np.arange(len(x)), ix), np.delete(np.arange(len(y)), iy)
+            # An excerpt has little of its own; what it leaves out sets it apart.
+            excerpt = 2 * np.bincount(tx[more], wx[more], n) < np.bincount(ty[less], wy[less], n)
+            less = less[excerpt[ty[less]]]
+            text, own = np.append(tx[more], ty[less]), np.append(hx[more], tokens.mix(hy[less]))
+            order = np.argsort(text, kind="stable")
+            has, starts = np.unique(text[order], return_index=True)
+            drawn = np.zeros((len(has), DIFFERENCES), np.uint64)
+            for i, seed in enumerate(seeds if len(has) else []):
+                drawn[:, i] = np.minimum.reduceat(tokens.mix(own[order] + seed), starts)
+            sizes = np.zeros(n, int)
+            sizes[has] = DIFFERENCES
+            lists.append(pa.ListArray.from_arrays(np.append(0, np.cumsum(sizes)).astype(np.int32), drawn.view(np.int64).ravel()))
+        return pa.StructArray.from_arrays([pa.array(np.concatenate(out)), pa.concat_arrays(lists)], ["likeness", "apart"])
 
     return compare
 
@@ -179,6 +198,7 @@ def find(docs: DataFrame, similarity: float = 0.8, bands: int = 12, rows: int =
         met = members.join(hubs.filter("hub < last").drop("last"), "bucket").filter("least > hub").checkpoint()
         if met.isEmpty():
             break
+        news = []
         if texts is None:
             # All comparisons are among these documents, so the others' texts move only once.
             path = work_dir(spark, "candidate_texts")
@@ -191,14 +211,18 @@ def find(docs: DataFrame, similarity: float = 0.8, bands: int = 12, rows: int =
             if tested is not None:
                 pairs = pairs.join(tested.select("least", "hub"), ["least", "hub"], "left_anti")
             both = pairs.join(texts.toDF("least", "text"), "least").join(texts.toDF("hub", "hub_text"), "hub")
-            new = both.select("least", "hub", (compare("text", "hub_text") >= similarity).alias("alike")).checkpoint()
+            new = both.select("least", "hub", compare("text", "hub_text").alias("c")).select(
+                "least", "hub", (F.col("c.likeness") >= similarity).alias("alike"), "c.apart").checkpoint()
+            news.append(new)
+            new = new.drop("apart")
             tested = new if tested is None else tested.unionByName(new)
-        members = apart(met).select("least", "bucket")
+        # Linked or not, documents go on to meet others that differ from the hub as they do.
+        members = news[0] if len(news) == 1 else news[0].unionByName(news[1])
+        members = members.select("least", "hub", F.explode("apart").alias("key")).select(
+            "least", F.xxhash64("hub", "key").alias("bucket"))
+        if turn == 0:
+            members = members.unionByName(apart(met).select("least", "bucket"))
         turn += 1
-        if turn > 1:
-            # Texts that share a band but little else would take a round each: another band has to agree as well.
-            members = members.join(classes.select("least", F.get("bands", F.lit(turn % bands)).alias("also")), "least").select(
-                "least", F.xxhash64("bucket", "also").alias("bucket"))
     if tested is None:
         return signed.select("doc_id", "digest").distinct().join(classes, "digest").select(
             "doc_id", F.col("least").alias("group_id"), F.lit(0).cast("long").alias("links"), "copies")
