@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tidemark.llm import (bpe, decontamination, extraction, language, language_model, near_duplicates, passages,
-                          toxicity, warc)
+from tidemark.llm import (bpe, collocations, decontamination, extraction, language, language_model, near_duplicates, passages,
+                          toxicity, vector_search, warc)
 from tidemark.session import work_dir
 
 
@@ -82,3 +82,16 @@ def document_model_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language_model.train(docs.filter(~held_out), work_dir(spark, "language_model"))
     found = language_model.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model).drop("text")
     return found.withColumn("train_tokens", F.lit(model.tokens).cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The five most alike of all other vectors for every fiftieth one, in whole 256ths."""
+    vectors = _table(spark, sf_dir, "embeddings").select(
+        "vec_id", vector_search.quantised(F.col("embedding")).alias("vector"))
+    return vector_search.nearest(vectors.filter("vec_id % 50 = 0"), vectors)
+
+
+def phrase_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The 2,000 strongest phrases of each language in all documents."""
+    found = collocations.mine(_table(spark, sf_dir, "documents").select("text", "lang"))
+    return found.withColumn("rank", F.col("rank").cast("long"))
