@@ -13,18 +13,20 @@ is a map-side combined aggregate.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.catalog import Catalog
-from tidemark.functions.access import access_rank, can_read, can_write, level_of_rank
+from tidemark.functions.access import access_rank, can_read, can_write, is_valid_level, level_of_rank
 from tidemark.functions.keys import EDGE
 from tidemark.operators.common import (
     current_published,
     current_role_rows,
     live_memberships,
+    pick_per_key,
 )
 from tidemark.operators.views import current_members, current_roles, list_hubs
+from tidemark.schema import ACCESS_LEVELS
 
 
 def access_flags(cat: Catalog) -> DataFrame:
@@ -45,6 +47,40 @@ def effective_access(cat: Catalog) -> DataFrame:
             .select("user_id", "hub_id", level_of_rank(F.col("rank")).alias("access_level")))
 
 
+def access_history(cat: Catalog) -> DataFrame:
+    """The access level every user had on every hub, one row per longest period with one level.
+
+    A membership and a grant give access while both last. Each such period adds
+    one to its level's count when it starts and takes it away when it ends; the
+    level at any time is the highest with a count. valid_to is exclusive, and null
+    for a period without end.
+    """
+    users = cat.users.select(F.col("id").alias("user_id")).distinct()
+    members = (cat.team_members.select("team_id", "user_id", "created_at", "deleted_at")
+               .filter("deleted_at is null or deleted_at > created_at").join(users, "user_id", "left_semi").distinct())
+    grants = pick_per_key(cat.team_roles.filter(is_valid_level(F.col("access_level"))),
+                          ["team_id", "hub_id", "created_at"], ["id"])
+    following = Window.partitionBy("team_id", "hub_id").orderBy("created_at")
+    grants = grants.select("team_id", "hub_id", access_rank(F.col("access_level")).alias("rank"),
+                           F.col("created_at").alias("granted_at"), F.lead("created_at").over(following).alias("ended_at"))
+    periods = members.join(grants, "team_id").select(
+        "user_id", "hub_id", "rank", F.greatest("created_at", "granted_at").alias("start"),
+        F.least("deleted_at", "ended_at").alias("end")).filter("end is null or end > start")
+    changes = periods.select("user_id", "hub_id", F.explode(F.array(
+        F.struct(F.col("start").alias("at"), "rank", F.lit(1).alias("n")),
+        F.struct(F.col("end").alias("at"), "rank", F.lit(-1).alias("n")))).alias("c")).select("user_id", "hub_id", "c.*")
+    counts = [f"n{rank}" for rank in range(len(ACCESS_LEVELS))]
+    moments = changes.filter("at is not null").groupBy("user_id", "hub_id", "at").agg(
+        *[F.sum(F.when(F.col("rank") == i, F.col("n")).otherwise(0)).alias(c) for i, c in enumerate(counts)])
+    order = Window.partitionBy("user_id", "hub_id").orderBy("at")
+    held = [F.when(F.sum(c).over(order) > 0, i) for i, c in enumerate(counts)]
+    levels = moments.select("user_id", "hub_id", "at", F.coalesce(*reversed(held)).alias("level"))
+    turns = levels.withColumn("before", F.lag("level").over(order)).filter("not level <=> before")
+    return (turns.withColumn("valid_to", F.lead("at").over(order)).filter("level is not null")
+            .select("user_id", "hub_id", level_of_rank(F.col("level")).alias("access_level"),
+                    F.col("at").alias("valid_from"), "valid_to"))
+
+
 def access_matrix(cat: Catalog) -> DataFrame:
     """Effective access with rank and read/write flags, ready for authorization."""
     rank = access_rank(F.col("access_level"))

@@ -95,3 +95,39 @@ def check_no_overlap(cat: Catalog, within: Sequence[str] = ()) -> DataFrame:
     return (versions.join(failing, VK, "left")
             .select(*VK, (F.coalesce("is_overlapping", F.lit(False))
                           | F.col("_fails").isNull()).alias("passed")))
+
+
+def overlap_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_range: tuple[str, str],
+                 right_range: tuple[str, str]) -> DataFrame:
+    """Inner join on equal ``on`` columns and overlapping half-open time ranges.
+
+    Ranges are non-empty; each pair of rows comes once. Rows meet in time bins: a
+    range is sorted into bins about as long as itself, and into those of every
+    longer kind of range that the tables hold. Two ranges meet in the bins of the
+    longer one, so neither hours beside years nor a group with very many ranges
+    makes rows meet that are far apart. All columns but ``on`` must differ.
+    """
+    def sized(df: DataFrame, bounds: tuple[str, str]) -> DataFrame:
+        length = F.unix_micros(bounds[1]) - F.unix_micros(bounds[0])
+        return df.withColumn("_kind", F.ceil(F.log2(length) / 3).cast("int"))
+
+    left, right = sized(left, left_range), sized(right, right_range)
+    # At most 21 kinds, each eight times as long as the one before.
+    kinds = [r[0] for r in left.select("_kind").union(right.select("_kind")).distinct().collect()]
+
+    def binned(df: DataFrame, bounds: tuple[str, str], own: str) -> DataFrame:
+        wider = F.filter(F.array(*[F.lit(k) for k in sorted(kinds)]).cast("array<int>"), lambda k: k >= F.col("_kind"))
+        width = F.expr("shiftleft(1L, 3 * _bin_kind)")
+        first, last = F.unix_micros(bounds[0]), F.unix_micros(bounds[1]) - 1
+        return (df.withColumn("_bin_kind", F.explode(wider))
+                .withColumn("_bin", F.explode(F.sequence(F.floor(first / width), F.floor(last / width))))
+                .withColumn(own, F.col("_kind") == F.col("_bin_kind")).drop("_kind"))
+
+    pairs = binned(left, left_range, "_own_left").join(
+        binned(right, right_range, "_own_right"), [*on, "_bin_kind", "_bin"])
+    start = F.greatest(F.unix_micros(left_range[0]), F.unix_micros(right_range[0]))
+    # Of the bins that both ranges touch, only the first counts.
+    return pairs.filter((F.col("_own_left") | F.col("_own_right"))
+                        & (F.col(left_range[0]) < F.col(right_range[1])) & (F.col(right_range[0]) < F.col(left_range[1]))
+                        & (F.floor(start / F.expr("shiftleft(1L, 3 * _bin_kind)")) == F.col("_bin"))
+                        ).drop("_bin_kind", "_bin", "_own_left", "_own_right")

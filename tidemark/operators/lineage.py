@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.catalog import Catalog
 from tidemark.functions.keys import CHILD, EDGE, PARENT, ROOT, VK, vk_text
-from tidemark.operators.common import pick_per_key
+from tidemark.operators.common import current_published, pick_per_key
 from tidemark.session import checkpoint_dir
 
 _N = ["n_hub_id", "n_dataset_id", "n_version"]
@@ -38,41 +38,65 @@ def _steps(edges: DataFrame, downstream: bool) -> DataFrame:
             .distinct())
 
 
-def reachable_nodes(edges: DataFrame, roots: DataFrame, downstream: bool = True,
-                    max_hops: int | None = None) -> DataFrame:
-    """(root, node) for every node reachable from each root, the root itself included.
-
-    ``roots`` has columns root_hub_id, root_dataset_id, root_version. Repeated
-    roots are ignored. The loop runs one Spark job per hop until no new pair
-    appears; ``max_hops`` only guards against a runaway and raises when hit.
-    """
-    spark = roots.sparkSession
-    checkpoint_dir(spark)
-    steps = _steps(edges, downstream).checkpoint()
-    start = (roots.select(*ROOT).dropDuplicates()
-             .select(*ROOT, *[F.col(r).alias(n) for r, n in zip(ROOT, _N)]))
-    visited = start.checkpoint()
-    frontier = visited
+def _closure(start: DataFrame, steps: DataFrame, origin: list[str], node: list[str],
+             max_hops: int | None = None) -> DataFrame:
+    """All pairs of an origin and a node that steps lead to from the pairs in ``start``, these included."""
+    checkpoint_dir(start.sparkSession)
+    steps = steps.checkpoint()
+    visited = frontier = start.dropDuplicates().checkpoint()
     hops = 0
     while True:
-        reached = (frontier.select(*ROOT, *[F.col(n).alias(f"f_{n}") for n in _N])
-                   .join(steps, [f"f_{n}" for n in _N], "inner")
-                   .select(*ROOT, *_N, F.lit(1).alias("_new")))
+        reached = (frontier.select(*origin, *[F.col(n).alias(f"f_{n}") for n in node])
+                   .join(steps, [f"f_{n}" for n in node], "inner")
+                   .select(*origin, *node, F.lit(1).alias("_new")))
         # One shuffle both removes repeats and drops pairs seen before: a pair is
         # new when none of its copies comes from the visited set.
-        nxt = (reached.unionByName(visited.select(*ROOT, *_N, F.lit(0).alias("_new")))
-               .groupBy(*ROOT, *_N).agg(F.min("_new").alias("_new"))
+        nxt = (reached.unionByName(visited.select(*origin, *node, F.lit(0).alias("_new")))
+               .groupBy(*origin, *node).agg(F.min("_new").alias("_new"))
                .filter(F.col("_new") == 1).drop("_new")
                .checkpoint())
         if nxt.isEmpty():
-            break
+            return visited
         hops += 1
         if max_hops is not None and hops > max_hops:
             raise RuntimeError(f"lineage walk did not end within {max_hops} hops")
         # The visited set is a union of checkpointed hops; nothing is rewritten.
         visited = visited.unionByName(nxt)
         frontier = nxt
-    return visited
+
+
+def _at_roots(roots: DataFrame) -> DataFrame:
+    return roots.select(*ROOT, *[F.col(r).alias(n) for r, n in zip(ROOT, _N)])
+
+
+def reachable_nodes(edges: DataFrame, roots: DataFrame, downstream: bool = True,
+                    max_hops: int | None = None) -> DataFrame:
+    """(root, node) for every node reachable from each root, the root itself included.
+
+    ``roots`` has columns root_hub_id, root_dataset_id, root_version. Repeated
+    roots are ignored. The loop runs one Spark job per hop until no new pair
+    appears; ``max_hops`` only guards against a runaway and raises when hit.
+    """
+    return _closure(_at_roots(roots), _steps(edges, downstream), ROOT, _N, max_hops)
+
+
+def fewest_steps(steps: DataFrame, sources: DataFrame, node: list[str]) -> DataFrame:
+    """Every node that any source reaches, sources included, and its ``distance``: the fewest steps from a source.
+
+    ``steps`` lead from the columns ``f_<name>`` to ``<name>`` for each name in
+    ``node``; none may be null. All sources spread at once: a round takes one
+    join to the steps and one to the nodes found before, and rounds end with the
+    first that finds nothing new, whatever cycles there are.
+    """
+    checkpoint_dir(steps.sparkSession)
+    found = newest = sources.select(*node).distinct().withColumn("distance", F.lit(0)).checkpoint()
+    while True:
+        reached = newest.select(*[F.col(n).alias(f"f_{n}") for n in node], (F.col("distance") + 1).alias("distance")).join(
+            steps, [f"f_{n}" for n in node]).select(*node, "distance").distinct()
+        newest = reached.join(found.select(*node), node, "left_anti").checkpoint()
+        if newest.isEmpty():
+            return found
+        found = found.unionByName(newest)
 
 
 def _walk_edges(cat: Catalog, roots: DataFrame, downstream: bool) -> DataFrame:
@@ -109,16 +133,28 @@ def newest_publication_roots(cat: Catalog) -> DataFrame:
         *[F.col(v).alias(r) for v, r in zip(VK, ROOT)])
 
 
+def published_roots(cat: Catalog) -> DataFrame:
+    """Every dataset's current published version, as lineage roots."""
+    return current_published(cat).select(*[F.col(v).alias(r) for v, r in zip(VK, ROOT)])
+
+
 def lineage_edges(cat: Catalog, roots: DataFrame) -> DataFrame:
     """Downstream then upstream edges of each root, each end named and marked.
 
     An edge end must name an existing hub and a dataset of that hub (deleted
     datasets count), otherwise the row drops. ``is_same_hub`` compares the
-    end's hub with the root's; ``is_selected`` marks the root itself.
+    end's hub with the root's; ``is_selected`` marks the root itself. Both
+    directions are walked at once, so that all roots together take one job for
+    each level of the graph, and the work grows with the edges returned.
     """
-    down = lineage_downstream(cat, roots).withColumn("direction", F.lit("down"))
-    up = lineage_upstream(cat, roots).withColumn("direction", F.lit("up"))
-    rows = down.unionByName(up)
+    edges, node = distinct_edges(cat), ["direction", *_N]
+    sides = [("down", True, PARENT), ("up", False, CHILD)]
+    steps = [_steps(edges, down).withColumns({"f_direction": F.lit(name), "direction": F.lit(name)}) for name, down, _ in sides]
+    start = _at_roots(roots).withColumn("direction", F.explode(F.array(*[F.lit(name) for name, _, _ in sides])))
+    nodes = _closure(start, steps[0].unionByName(steps[1]), ROOT, node)
+    near = [edges.select(F.lit(name).alias("direction"), *[F.col(e).alias(n) for e, n in zip(end, _N)], *EDGE)
+            for name, _, end in sides]
+    rows = nodes.join(near[0].unionByName(near[1]), node).select(*ROOT, "direction", *EDGE)
     hubs = cat.hubs.select(F.col("id").alias("_hid"), F.col("name").alias("_hub_name"))
     ds = cat.datasets.select(F.col("hub_id").alias("_dhid"), F.col("id").alias("_did"),
                              F.col("name").alias("_ds_name"))
@@ -145,6 +181,12 @@ def lineage_edges(cat: Catalog, roots: DataFrame) -> DataFrame:
         *[F.col(c).alias(f"_{c}") for c in EDGE])
 
 
+def lineage_of_published(cat: Catalog) -> DataFrame:
+    """The whole lineage of every dataset's current published version: see :func:`lineage_edges`."""
+    found = lineage_edges(cat, published_roots(cat))
+    return found.drop(*[f"_{c}" for c in EDGE])
+
+
 def lineage_nodes(cat: Catalog, roots: DataFrame) -> DataFrame:
     """The distinct versions in each root's lineage, with graph labels.
 
@@ -279,3 +321,49 @@ def approx_downstream_reach(cat: Catalog, lg_config_k: int = 14) -> DataFrame:
                           F.hll_sketch_estimate("sk").cast("double").alias("_est"))
     return (cat.dataset_versions.select(*VK).dropna().distinct().join(est, VK, "left")
             .select(*VK, F.coalesce("_est", F.lit(0.0)).alias("est_downstream")))
+
+
+def inherited_pii(cat: Catalog) -> DataFrame:
+    """Columns that personal data reaches through lineage although they are not declared as such.
+
+    Personal data passes from a parent version to a child in every column that
+    both declare, and ends at a version that lacks the column. ``distance`` is the
+    fewest edges from a version that declares the column personal.
+    """
+    declared = (cat.dataset_versions.select(*VK, F.explode("columns").alias("c"))
+                .select(*VK, F.col("c.name").alias("column_name"), F.col("c.has_pii").alias("has_pii")).dropna(subset=[*VK, "column_name"])
+                .groupBy(*VK, "column_name").agg(F.coalesce(F.max("has_pii"), F.lit(False)).alias("personal")).checkpoint())
+    node = [*VK, "column_name"]
+    edges = distinct_edges(cat).dropna()
+    parents = declared.select(*[F.col(v).alias(p) for v, p in zip(VK, PARENT)], "column_name")
+    children = declared.select(*[F.col(v).alias(c) for v, c in zip(VK, CHILD)], "column_name")
+    steps = (edges.join(parents, PARENT).join(children, [*CHILD, "column_name"])
+             .select(*[F.col(p).alias(f"f_{v}") for v, p in zip(VK, PARENT)], F.col("column_name").alias("f_column_name"),
+                     *[F.col(c).alias(v) for v, c in zip(VK, CHILD)], "column_name").checkpoint())
+    return fewest_steps(steps, declared.filter("personal"), node).filter("distance > 0")
+
+
+def upgrade_impact(cat: Catalog) -> DataFrame:
+    """For current versions built on a parent version that isn't its dataset's current one: what an upgrade changes.
+
+    One row per edge, with the parent dataset's current version and the columns
+    that it lacks (``removed_columns``) or declares with other types
+    (``retyped_columns``), sorted. Parent versions that aren't stored are left out.
+    """
+    columns = cat.dataset_versions.select(*VK, F.explode("columns").alias("c")).filter("c.name is not null")
+    # A null type is a value of its own.
+    types = F.array_sort(F.collect_set(F.coalesce(F.col("c.type_id").cast("string"), F.lit(""))))
+    columns = columns.groupBy(*VK, "c.name").agg(types.alias("types")).groupBy(*VK).agg(
+        F.collect_list(F.struct("name", "types")).alias("columns"))
+    declared = cat.dataset_versions.select(*VK).distinct().join(columns, VK, "left").withColumn(
+        "columns", F.coalesce("columns", F.array()))
+    current = current_published(cat)
+    edges = distinct_edges(cat).join(current.select(*[F.col(v).alias(c) for v, c in zip(VK, CHILD)]), CHILD, "left_semi").join(
+        current.select(*[F.col(v).alias(p) for v, p in zip(VK, PARENT[:2])], F.col("version").alias("current_version")),
+        PARENT[:2]).filter("current_version <> parent_version")
+    edges = edges.join(declared.toDF(*PARENT, "old"), PARENT).join(
+        declared.toDF(*PARENT[:2], "current_version", "new"), [*PARENT[:2], "current_version"])
+    removed = F.array_except("old.name", "new.name")
+    retyped = F.filter("old", lambda o: F.exists("new", lambda n: (n["name"] == o["name"]) & (n["types"] != o["types"])))
+    return edges.select(*EDGE, "current_version", F.array_sort(removed).alias("removed_columns"),
+                        F.array_sort(retyped["name"]).alias("retyped_columns"))

@@ -103,7 +103,7 @@ def integrity_findings(cat: Catalog) -> DataFrame:
                                                 "rule", "row_key")
     overlap = (intervals.check_no_overlap(cat).filter(~F.col("passed"))
                .select(F.lit("overlap").alias("check"), F.lit("dataset_versions").alias("table"),
-                       F.lit("no_overlap").alias("rule"),
+                       F.lit("overlap").alias("rule"),
                        vk_text("hub_id", "dataset_id", "version").alias("row_key")))
     return rows.unionByName(unique).unionByName(refs).unionByName(overlap).distinct()
 

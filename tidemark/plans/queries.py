@@ -440,3 +440,37 @@ def publication_history(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.operators import stats
 
     return stats.publication_history(_cat(spark, root))
+
+
+def rebuild_plan(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import rebuild
+
+    return rebuild.rebuild_plan(_cat(spark, root))
+
+
+def access_history(spark: SparkSession, root: str) -> DataFrame:
+    return A.access_history(_cat(spark, root))
+
+
+def inherited_pii(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import lineage
+
+    return lineage.inherited_pii(_cat(spark, root))
+
+
+def lake_storage_usage(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import storage
+
+    return storage.lake_storage_usage(_cat(spark, root))
+
+
+def lineage_of_published(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import lineage
+
+    return lineage.lineage_of_published(_cat(spark, root))
+
+
+def upgrade_impact(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import lineage
+
+    return lineage.upgrade_impact(_cat(spark, root))
