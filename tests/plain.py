@@ -231,3 +231,103 @@ def change_batch(whole, stored, requests):
             top[key[:2]] = top.get(key[:2], 0) + 1
         out.append(("dataset_versions", ":".join(map(str, key)), reason is None, reason, None if reason else top[key[:2]]))
     return sorted(out, key=repr)
+
+
+def build_stages(versions, dependencies):
+    links = edges(dependencies)
+    nodes = {vk(r) for r in versions} | {end for edge in links for end in edge}
+    parents = defaultdict(set)
+    for parent, child in links:
+        parents[child].add(parent)
+    found = set()
+    stages = {}
+    for node in nodes:
+        above, waiting = set(), [node]
+        while waiting:
+            for parent in parents[waiting.pop()] - above:
+                above.add(parent)
+                waiting.append(parent)
+        stages[node] = above
+    cyclic = {n for n, above in stages.items() if n in above}
+
+    def stage(node):
+        return max((1 + stage(p) for p in parents[node]), default=0)
+
+    for node, above in stages.items():
+        state = "cyclic" if node in cyclic else "blocked" if above & cyclic else "ordered"
+        found.add((*node, state, stage(node) if state == "ordered" else None))
+    return found
+
+
+def retired_versions(versions, datasets, published, dependencies, listing):
+    stored, current = {vk(r) for r in versions}, current_published(published)
+    live = {(d["hub_id"], d["id"]) for d in datasets if d["deleted_at"] is None}
+    ever, lost = {vk(r) for r in published}, {v[:2] for v in current - stored}
+    kept = {v for v in stored if v[:2] in live and (v in current or v not in ever or v[:2] in lost)}
+    links = edges(dependencies)
+    while True:
+        more = {p for p, c in links if c in kept} - kept
+        if not more:
+            break
+        kept |= more
+    total = {v: [0, 0] for v in stored - kept}
+    paths = {(vk(r), r["path"]) for r in versions}
+    for file, size in {(r["path"], r["size_bytes"]) for r in listing if not r["is_dir"]}:
+        owners = {v for v, path in paths if _holds(path, file)}
+        for v in owners if not owners & kept else ():
+            total[v][0], total[v][1] = total[v][0] + 1, total[v][1] + (size or 0)
+    return {(*v, *n) for v, n in total.items()}
+
+
+def current_status(reports):
+    latest = {}
+    for r in reports:
+        if r["status"] in ("queued", "ok", "error", "unknown"):
+            latest[r["partition_id"]] = max(latest.get(r["partition_id"], ()), (r["updated_at"], r["report_id"], r["status"]))
+    return {i: r[2] for i, r in latest.items()}
+
+
+def read_manifest(published, datasets, partitions, reports, listing):
+    live = {(d["hub_id"], d["id"]) for d in datasets if d["deleted_at"] is None}
+    current, status = {v for v in current_published(published) if v[:2] in live}, current_status(reports)
+    best = {}
+    listed = {(r["path"], r["size_bytes"]) for r in listing if not r["is_dir"]}
+    for p in partitions:
+        if vk(p) in current and p["deleted_at"] is None and p["path"] is not None:
+            path = p["path"].removesuffix("/")
+            for file, size in listed:
+                if file.startswith(path + "/") and not any(n[:1] in ("_", ".") and n for n in file[len(path) + 1:].split("/")):
+                    own = (len(path), p["created_at"], p["id"], tuple(p["partition_values"] or ()) if p["partition_values"] is not None else None)
+                    best[vk(p), file, size] = max(best.get((vk(p), file, size), own), own, key=lambda x: x[:3])
+    return {(*v, file, size, own[2], own[3], status.get(own[2], "unknown")) for (v, file, size), own in best.items()}
+
+
+def version_outages(reports, partitions):
+    parts = {p["id"]: p for p in partitions if None not in vk(p)}
+    by_part, periods = defaultdict(set), defaultdict(list)
+    for r in reports:
+        if r["status"] in ("ok", "error") and r["partition_id"] in parts:
+            by_part[r["partition_id"]].add((r["updated_at"], r["report_id"], r["status"]))
+    for i, own in by_part.items():
+        gone, since = parts[i]["deleted_at"], None
+        for at, _, status in [*sorted(own), (None, 0, "end")]:
+            if status == "error" and since is None:
+                since = at
+            elif status != "error" and since is not None:
+                end = min((t for t in (at, gone) if t), default=None)
+                if end is None or since < end:
+                    periods[vk(parts[i])].append((since, end, i))
+                since = None
+    found = set()
+    for version, own in periods.items():
+        own.sort(key=lambda p: p[0])
+        outages = []
+        for start, end, i in own:
+            if outages and (outages[-1][1] is None or start <= outages[-1][1]):
+                last = outages[-1]
+                last[1] = None if None in (last[1], end) else max(last[1], end)
+                last[2].add(i)
+            else:
+                outages.append([start, end, {i}])
+        found |= {(*version, start, end, len(ids)) for start, end, ids in outages}
+    return found

@@ -109,3 +109,31 @@ def test_lineage_of_published(cat, tables):
 def test_upgrade_impact(cat, tables):
     _same(lineage.upgrade_impact(cat), plain.upgrade_impact(
         *(tables[t] for t in ("dependencies", "published_versions", "dataset_versions"))))
+
+
+def test_build_stages(cat, tables):
+    _same(lineage.build_stages(cat), plain.build_stages(tables["dataset_versions"], tables["dependencies"]))
+
+
+def test_build_stages_between_cycles(spark):
+    # Two cycles, one of them with an inner one, versions before, between and after them, and a self edge.
+    links = [(1, 2), (2, 3), (3, 4), (4, 2), (3, 2), (4, 5), (5, 6), (6, 7), (7, 6), (7, 8), (9, 9), (1, 10), (10, 11), (1, 11)]
+    edges = spark.createDataFrame([("h", "d", a, "h", "d", b) for a, b in links], S.TABLES["dependencies"])
+    small = Catalog(spark, dependencies=edges, dataset_versions=spark.createDataFrame([], S.TABLES["dataset_versions"]))
+    found = {r.version: (r.state, r.stage) for r in lineage.build_stages(small).collect()}
+    expected = {v: ("cyclic", None) for v in (2, 3, 4, 6, 7, 9)} | {v: ("blocked", None) for v in (5, 8)}
+    assert found == expected | {1: ("ordered", 0), 10: ("ordered", 1), 11: ("ordered", 2)}
+
+
+def test_version_outages(cat, tables):
+    _same(intervals.version_outages(cat), plain.version_outages(tables["status_reports"], tables["dataset_partitions"]))
+
+
+def test_retired_versions(cat, tables):
+    _same(storage.retired_versions(cat), plain.retired_versions(
+        *(tables[t] for t in ("dataset_versions", "datasets", "published_versions", "dependencies", "lake_listing"))))
+
+
+def test_read_manifest(cat, tables):
+    _same(storage.read_manifest(cat), plain.read_manifest(
+        *(tables[t] for t in ("published_versions", "datasets", "dataset_partitions", "status_reports", "lake_listing"))))

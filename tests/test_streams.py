@@ -40,11 +40,18 @@ def test_status_stream_survives_restart(spark, scratch_dir):
     os.makedirs(source)
     out, ckpt = os.path.join(scratch_dir, "out"), os.path.join(scratch_dir, "ckpt")
     _feed(pieces[:2], source)
-    status.apply_status_stream(spark, source, out, ckpt, buckets=4, max_files_per_trigger=1)
+    status.apply_status_stream(spark, source, out, ckpt, max_files_per_trigger=1)
     _feed(pieces[2:], source)
-    final = status.apply_status_stream(spark, source, out, ckpt, buckets=4, max_files_per_trigger=1)
+    final = status.apply_status_stream(spark, source, out, ckpt, max_files_per_trigger=1)
     want = current_status(cat).select("partition_id", "status", "updated_at", "report_id")
     assert sorted(final.collect()) == sorted(want.collect())
+    invalid = cat.status_reports.filter("status not in ('queued', 'ok', 'error', 'unknown')")
+    assert sorted(spark.read.parquet(os.path.join(out, "quarantine")).collect()) == sorted(invalid.collect())
+    # A batch writes the partitions it reports on, not the whole table.
+    written = [spark.read.parquet(f"{out}/changes/batch_id={n}").count() for n in range(4)]
+    reported = [spark.read.parquet(p).filter("status in ('queued', 'ok', 'error', 'unknown')").select("partition_id").distinct().count()
+                for p in pieces]
+    assert sorted(written) == sorted(reported)
 
 
 def test_late_reports_match_arrival_order_scan(spark, scratch_dir):

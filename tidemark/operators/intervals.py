@@ -7,9 +7,10 @@ large version into balanced chunks instead of one window task per version.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.catalog import Catalog
@@ -131,3 +132,33 @@ def overlap_join(left: DataFrame, right: DataFrame, on: Sequence[str], left_rang
                         & (F.col(left_range[0]) < F.col(right_range[1])) & (F.col(right_range[0]) < F.col(left_range[1]))
                         & (F.floor(start / F.expr("shiftleft(1L, 3 * _bin_kind)")) == F.col("_bin"))
                         ).drop("_bin_kind", "_bin", "_own_left", "_own_right")
+
+
+def version_outages(cat: Catalog) -> DataFrame:
+    """Periods in which a version had broken partitions, and how many.
+
+    A partition is broken from an error report to its next ok report or its
+    deletion; other reports change nothing. Periods of one version that overlap or
+    touch are one outage. ``ended_at`` is null for an outage that lasts.
+    """
+    never = F.lit(dt.datetime(9999, 1, 1, tzinfo=dt.timezone.utc))
+    parts = (cat.dataset_partitions.filter(all_not_null(*VK)).groupBy("id", *VK)
+             .agg(F.min("deleted_at").alias("deleted_at")).withColumnRenamed("id", "partition_id"))
+    reports = cat.status_reports.filter(F.col("status").isin("ok", "error")).select(
+        "partition_id", "status", "updated_at", "report_id").distinct()
+    order = Window.partitionBy("partition_id").orderBy("updated_at", "report_id")
+    turns = reports.withColumn("before", F.lag("status").over(order)).filter("not status <=> before")
+    broken = (turns.withColumn("next_at", F.lead("updated_at").over(order)).filter("status = 'error'").join(parts, "partition_id")
+              .select(*VK, "partition_id", F.col("updated_at").alias("broken_at"),
+                      F.least(F.coalesce("next_at", never), F.coalesce("deleted_at", never)).alias("mended_at"))
+              .filter("broken_at < mended_at"))
+    scanned = prefix_scan(broken, VK, ["broken_at", "partition_id"], "mended_at")
+    starts = scanned.filter("prior_max is null or broken_at > prior_max").select(
+        *VK, "broken_at", "prior_max", (-F.unix_micros("broken_at")).alias("back")).checkpoint()
+    # An outage ends with the latest end before the next one starts, the last one with the latest end of all.
+    latest = broken.groupBy(*VK).agg(F.max("mended_at").alias("latest"))
+    outages = prefix_scan(starts, VK, ["back"], "prior_max").join(latest, VK).select(
+        *VK, F.col("broken_at").alias("started_at"), F.coalesce("prev_value", "latest").alias("ended_at"))
+    found = overlap_join(broken, outages, VK, ("broken_at", "mended_at"), ("started_at", "ended_at"))
+    return (found.groupBy(*VK, "started_at", "ended_at").agg(F.countDistinct("partition_id").alias("n_partitions"))
+            .select(*VK, "started_at", F.when(F.col("ended_at") < never, F.col("ended_at")).alias("ended_at"), "n_partitions"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tidemark.catalog import Catalog
 from tidemark.functions.keys import CHILD, EDGE, PARENT, ROOT, VK, vk_text
-from tidemark.operators.common import current_published, pick_per_key
+from tidemark.operators.common import current_published, pick_per_key, version_keys
 from tidemark.session import checkpoint_dir
 
 _N = ["n_hub_id", "n_dataset_id", "n_version"]
@@ -367,3 +367,69 @@ def upgrade_impact(cat: Catalog) -> DataFrame:
     retyped = F.filter("old", lambda o: F.exists("new", lambda n: (n["name"] == o["name"]) & (n["types"] != o["types"])))
     return edges.select(*EDGE, "current_version", F.array_sort(removed).alias("removed_columns"),
                         F.array_sort(retyped["name"]).alias("retyped_columns"))
+
+
+def _on_cycles(links: DataFrame) -> DataFrame:
+    """The keys of nodes on a cycle of links (a to b, which differ).
+
+    Every node takes the greatest key among itself and its ancestors. A node
+    that keeps its own key forms one strongly connected part with those of its key
+    that lead back to it. Parts found are taken out, until no link is left.
+    """
+    found = None
+    while True:
+        labels = links.select(F.explode(F.array("a", "b")).alias("key")).distinct().withColumn("label", F.col("key")).checkpoint()
+        while True:
+            offered = links.join(labels, F.col("a") == F.col("key")).groupBy("b").agg(F.max("label").alias("offer"))
+            labels = labels.join(offered, F.col("key") == F.col("b"), "left").select(
+                "key", F.greatest("label", "offer").alias("label"), (F.col("offer") > F.col("label")).alias("moved")).checkpoint()
+            moved = labels.filter("moved").limit(1).count()
+            labels = labels.drop("moved")
+            if not moved:
+                break
+        named = [labels.toDF(end, f"label_{end}") for end in ("a", "b")]
+        back = links.join(named[0], "a").join(named[1], "b").filter("label_a = label_b")
+        parts = fewest_steps(back.select(F.col("b").alias("f_key"), F.col("a").alias("key")), labels.filter("key = label"), ["key"])
+        parts = parts.join(labels, "key")
+        cyclic = parts.join(parts.filter("distance > 0").select("label").distinct(), "label", "left_semi").select("key")
+        found = cyclic if found is None else found.unionByName(cyclic)
+        for end in ("a", "b"):
+            links = links.join(parts.select(F.col("key").alias(end)), end, "left_anti")
+        links = links.checkpoint()
+        if links.isEmpty():
+            return found
+
+
+def build_stages(cat: Catalog) -> DataFrame:
+    """The stage in which each version can be built: after everything that it derives from.
+
+    ``ordered`` versions have a stage, 0 without parents. ``cyclic`` ones derive
+    from themselves, ``blocked`` ones from these; both have none. A round takes all
+    versions whose last parent was taken in the round before, so rounds are as many
+    as stages; only what cycles leave over is searched for them.
+    """
+    checkpoint_dir(cat.spark)
+    edges = distinct_edges(cat).dropna()
+    ends = [edges.select(*[F.col(e).alias(v) for e, v in zip(end, VK)]) for end in (PARENT, CHILD)]
+    nodes = version_keys(cat).union(ends[0]).union(ends[1]).distinct().withColumn("key", vk_text(*VK)).checkpoint()
+    links = edges.select(vk_text(*PARENT).alias("a"), vk_text(*CHILD).alias("b")).checkpoint()
+    waiting, stage = nodes.select("key"), 0
+    done = None
+    open_links = links
+    while True:
+        ready = waiting.join(open_links.select(F.col("b").alias("key")).distinct(), "key", "left_anti").withColumn(
+            "stage", F.lit(stage)).checkpoint()
+        if ready.isEmpty():
+            break
+        done = ready if done is None else done.unionByName(ready)
+        waiting = waiting.join(ready, "key", "left_anti").checkpoint()
+        open_links = open_links.join(ready.select(F.col("key").alias("a")), "a", "left_anti").checkpoint()
+        stage += 1
+    done = waiting.withColumn("stage", F.lit(0)).filter("false") if done is None else done
+    cyclic = links.filter("a = b").select(F.col("a").alias("key"))
+    core = open_links.filter("a <> b")
+    if not core.isEmpty():
+        cyclic = cyclic.union(_on_cycles(core))
+    state = F.when(F.col("cyclic"), "cyclic").when(F.col("stage").isNull(), "blocked").otherwise("ordered")
+    return (nodes.join(done, "key", "left").join(cyclic.distinct().withColumn("cyclic", F.lit(True)), "key", "left")
+            .select(*VK, state.alias("state"), "stage"))

@@ -15,8 +15,9 @@ from tidemark.operators.common import (
     distinct_ids,
     first_version_rows,
     valid_status,
+    version_keys,
 )
-from tidemark.operators.lineage import lineage_edges, newest_publication_roots
+from tidemark.operators.lineage import lineage_edges, published_roots
 from tidemark.operators.ordered import prefix_scan
 from tidemark.operators.views import partitions_with_status
 
@@ -109,17 +110,20 @@ def render_connections(cat: Catalog) -> DataFrame:
 
 
 def version_detail(cat: Catalog, roots: DataFrame | None = None) -> DataFrame:
-    """All there is to know about each root version, one row per part of it.
-
-    ``roots`` (root_hub_id, root_dataset_id, root_version) defaults to the newest
-    publication of each hub. Per root, ``part`` says which column is filled:
-    ``version`` (one row: backend, path, keys and the declared columns in order),
-    ``partition`` (a row per registered partition, with its current status), or
-    ``down`` and ``up`` (a row per edge of its whole lineage, ends named). Rows
-    stay small however many partitions or edges a version has.
+    """All there is to know about every version, one row per part of it.
+
+    ``part`` says which column is filled: ``version`` (one row: backend, path,
+    keys and the declared columns in order), ``partition`` (a row per registered
+    partition, with its current status), or ``down`` and ``up`` (a row per edge of
+    its whole lineage, ends named). Rows stay small however many partitions or
+    edges a version has. With ``roots`` (root_hub_id, root_dataset_id,
+    root_version), only these versions. Without, lineage is that of current
+    published versions, because that of all versions grows with their square.
     """
-    roots = roots if roots is not None else newest_publication_roots(cat)
-    keys = roots.select(*[F.col(r).alias(v) for r, v in zip(ROOT, VK)]).distinct()
+    if roots is None:
+        keys, roots = version_keys(cat), published_roots(cat)
+    else:
+        keys = roots.select(*[F.col(r).alias(v) for r, v in zip(ROOT, VK)]).distinct()
     column = F.transform("columns", lambda c: F.struct(
         *[c[f].alias(f) for f in ("position", "name", "type_id", "description", "is_nullable", "is_unique", "has_pii")]))
     version = (first_version_rows(cat).join(keys, VK, "left_semi").join(cat.backends.select(

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidemark.catalog import Catalog
-from tidemark.functions.keys import VK
-from tidemark.operators.common import current_published
+from tidemark.functions.keys import CHILD, DK, PARENT, VK
+from tidemark.operators.common import current_published, current_status, version_keys
+from tidemark.operators.lineage import distinct_edges, fewest_steps
 
 
 def directory(path: Column | str) -> Column:
@@ -53,3 +54,54 @@ def lake_storage_usage(cat: Catalog) -> DataFrame:
     orphans = orphans.withColumn("state", F.lit("orphan"))
     return used.drop("current").unionByName(orphans, allowMissingColumns=True).select(
         *VK, "state", "is_current", "n_files", "size_bytes")
+
+
+def retired_versions(cat: Catalog) -> DataFrame:
+    """Versions that can be deleted, with the files and bytes that only such versions hold.
+
+    Kept are the current and the never published versions of live datasets (all
+    versions, if the current one isn't stored), and everything upstream of them.
+    A file held by several retired versions counts for each.
+    """
+    versions = version_keys(cat)
+    live = cat.datasets.filter("deleted_at is null").select("hub_id", F.col("id").alias("dataset_id")).distinct()
+    current = current_published(cat).select(*VK)
+    unstored = current.join(versions, VK, "left_anti").select(*DK)
+    published = cat.published_versions.select(*VK).distinct()
+    kept = versions.join(published, VK, "left_anti").union(current).union(versions.join(unstored, DK, "left_semi").select(*VK))
+    kept = kept.join(live, DK, "left_semi").join(versions, VK, "left_semi").select(*VK)
+    upstream = distinct_edges(cat).dropna().select(
+        *[F.col(c).alias(f"f_{v}") for c, v in zip(CHILD, VK)], *[F.col(p).alias(v) for p, v in zip(PARENT, VK)])
+    kept = fewest_steps(upstream.checkpoint(), kept, VK).select(*VK, F.lit(True).alias("kept"))
+    roots = cat.dataset_versions.select(directory("path").alias("directory"), *VK).distinct().join(kept, VK, "left")
+    above = files(cat).filter(F.contains("path", F.lit("/"))).withColumn("directory", F.explode(directories_above("path")))
+    holders = above.join(roots, "directory").groupBy("path", "size_bytes").agg(
+        F.max("kept").alias("kept"), F.collect_set(F.struct(*VK)).alias("versions"))
+    freed = holders.filter("kept is null").select("size_bytes", F.explode("versions").alias("v")).groupBy("v").agg(
+        F.count("*").alias("n_files"), F.sum("size_bytes").alias("size_bytes")).select("v.*", "n_files", "size_bytes")
+    return versions.join(kept, VK, "left_anti").join(freed, VK, "left").select(
+        *VK, *[F.coalesce(c, F.lit(0)).cast("bigint").alias(c) for c in ("n_files", "size_bytes")])
+
+
+def read_manifest(cat: Catalog) -> DataFrame:
+    """Every data file of the live datasets' current versions, once, with its partition's values and status.
+
+    A file belongs to the partition whose directory is nearest above it, unless
+    a name in between, or its own, begins with _ or a dot.
+    """
+    live = cat.datasets.filter("deleted_at is null").select("hub_id", F.col("id").alias("dataset_id")).distinct()
+    current = current_published(cat).select(*VK).join(live, DK, "left_semi")
+    parts = (cat.dataset_partitions.filter("deleted_at is null and path is not null").join(current, VK, "left_semi")
+             .select(*VK, directory("path").alias("directory"), "created_at", F.col("id").alias("partition_id"), "partition_values"))
+    names = F.split("path", "/")
+    # Directories that have a hidden name below them don't count.
+    hidden = F.transform(names, lambda n, i: F.when(n.startswith("_") | n.startswith("."), i + 1).otherwise(0))
+    above = files(cat).filter(F.contains("path", F.lit("/"))).select(
+        F.col("path").alias("file_path"), "size_bytes",
+        F.explode(F.slice(directories_above("path"), F.greatest(F.array_max(hidden), F.lit(1)), F.size(names))).alias("directory"))
+    nearest = F.struct(F.length("directory"), "created_at", "partition_id")
+    owned = above.join(parts, "directory").groupBy(*VK, "file_path", "size_bytes").agg(
+        F.max_by(F.struct("partition_id", "partition_values"), nearest).alias("p")).select(*VK, "file_path", "size_bytes", "p.*")
+    status = current_status(cat).select("partition_id", "status")
+    return owned.join(status, "partition_id", "left").select(
+        *VK, "file_path", "size_bytes", "partition_id", "partition_values", F.coalesce("status", F.lit("unknown")).alias("status"))

@@ -474,3 +474,27 @@ def upgrade_impact(spark: SparkSession, root: str) -> DataFrame:
     from tidemark.operators import lineage
 
     return lineage.upgrade_impact(_cat(spark, root))
+
+
+def build_stages(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import lineage
+
+    return lineage.build_stages(_cat(spark, root))
+
+
+def version_outages(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import intervals
+
+    return intervals.version_outages(_cat(spark, root))
+
+
+def retired_versions(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import storage
+
+    return storage.retired_versions(_cat(spark, root))
+
+
+def read_manifest(spark: SparkSession, root: str) -> DataFrame:
+    from tidemark.operators import storage
+
+    return storage.read_manifest(_cat(spark, root))

@@ -204,9 +204,9 @@ class BatchLog:
         self.spark = spark
         self.path = path.rstrip("/")
 
-    def write(self, df: DataFrame, batch_id: int) -> None:
+    def write(self, df: DataFrame, batch_id: int, partition_by: Sequence[str] = ()) -> None:
         target = f"{self.path}/batch_id={batch_id}/attempt={uuid.uuid4().hex}"
-        df.write.mode("errorifexists").parquet(target)
+        df.write.mode("errorifexists").partitionBy(*partition_by).parquet(target)
 
     def chosen(self) -> list[tuple[int, str]]:
         picks = []
@@ -296,19 +296,6 @@ class BucketedTable:
         (staged.repartition("bucket_id").write.mode("append").partitionBy("bucket_id")
          .parquet(target))
 
-    def merge_greatest(self, updates: DataFrame, order: Sequence[str | Column], schema=None) -> None:
-        """Keep per key the row with the greatest ``order`` among stored rows and updates."""
-        upd = updates.withColumn("bucket_id", self.bucket().cast("int"))
-        touched = self._touched(upd)
-        if not touched:
-            return
-        current = self.read(schema, touched)
-        pool = upd
-        if current is not None:
-            pool = (current.withColumn("bucket_id", self.bucket().cast("int"))
-                    .unionByName(upd.select(*current.columns, "bucket_id")))
-        self._write(latest_per_key(pool, [*self.keys, "bucket_id"], order), touched)
-
     def replace_groups(self, rows: DataFrame, groups: DataFrame, group_cols: Sequence[str],
                        schema=None) -> None:
         """Replace all stored rows of the given groups by ``rows`` (buckets by ``group_cols``)."""

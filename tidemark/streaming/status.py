@@ -17,7 +17,7 @@ from pyspark.sql import types as T
 from tidemark import schema as S
 from tidemark.operators.common import pick_per_key, valid_status
 from tidemark.operators.ordered import prefix_scan
-from tidemark.sources.sinks import BatchLog, BucketedTable, join_path, replace_table
+from tidemark.sources.sinks import BatchLog, join_path, replace_table
 
 REPORT_ORDER = ["updated_at", "report_id"]
 
@@ -38,33 +38,35 @@ def _run(query_builder, checkpoint: str):
 
 
 def apply_status_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
-                        buckets: int = 64, max_files_per_trigger: int | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain the current status of every partition from a stream of reports.
 
-    Reports with a status outside queued/ok/error/unknown go to
-    ``out/quarantine`` and are never applied. Valid reports are merged into
-    the bucketed table ``out/current``: per partition the report with the
-    greatest (updated_at, report_id) wins, whatever order reports arrive in,
-    so late reports older than the applied one change nothing and repeated
-    deliveries are harmless. Returns the current table.
+    Reports with a status outside queued/ok/error/unknown are appended to
+    ``out/quarantine`` and never applied. Of the valid ones, Spark's state store
+    keeps the one with the greatest (updated_at, report_id) for each partition,
+    whatever order they arrive in, so late reports older than the applied one
+    change nothing and repeated deliveries are harmless. A batch writes the
+    status of the partitions that it reports on, and nothing else, to
+    ``out/changes``; :func:`applied_statuses` reads the current table from there,
+    which this returns. For very many partitions let the session keep state in
+    RocksDB (``spark.sql.streaming.stateStore.providerClass``).
     """
-    current = BucketedTable(spark, join_path(out, "current"), ["partition_id"], buckets)
-    quarantine = BatchLog(spark, join_path(out, "quarantine"))
-
-    def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.select("report_id", "partition_id", "status", "updated_at", "received_at")
-        valid = valid_status(F.col("status"))
-        quarantine.write(batch.filter(~F.coalesce(valid, F.lit(False))), batch_id)
-        updates = (batch.filter(valid).dropDuplicates(["report_id"])
-                   .select("partition_id", "status", "updated_at", "report_id"))
-        current.merge_greatest(updates, REPORT_ORDER, S.PARTITION_STATUSES)
-
-    _run(read_reports(spark, source, max_files_per_trigger).writeStream.foreachBatch(apply_batch),
-         checkpoint)
-    table = current.read(S.PARTITION_STATUSES)
-    if table is None:
-        return spark.createDataFrame([], S.PARTITION_STATUSES)
-    return table.select("partition_id", "status", "updated_at", "report_id")
+    reports, valid = read_reports(spark, source, max_files_per_trigger), F.coalesce(valid_status(F.col("status")), F.lit(False))
+    _run(reports.filter(~valid).writeStream.format("parquet").option("path", join_path(out, "quarantine")),
+         join_path(checkpoint, "quarantine"))
+    row = F.struct("status", "updated_at", "report_id")
+    latest = reports.filter(valid).groupBy("partition_id").agg(F.max_by(row, F.struct(*REPORT_ORDER)).alias("last"))
+    changes = BatchLog(spark, join_path(out, "changes"))
+    _run(latest.select("partition_id", "last.*").writeStream.outputMode("update").foreachBatch(changes.write),
+         join_path(checkpoint, "changes"))
+    return applied_statuses(spark, out)
+
+
+def applied_statuses(spark: SparkSession, out: str) -> DataFrame:
+    """The current status of every partition that :func:`apply_status_stream` has applied reports to."""
+    columns = S.PARTITION_STATUSES.fieldNames()
+    changes = BatchLog(spark, join_path(out, "changes")).read(S.PARTITION_STATUSES)
+    return pick_per_key(changes.select(*columns), ["partition_id"], REPORT_ORDER)
 
 
 def late_reports_stream(spark: SparkSession, source: str, out: str, checkpoint: str,
