@@ -8,9 +8,10 @@ similarity. Texts that agree in a whole band of samples are compared in full.
 Equal texts form one class and are compared once. In each band's bucket every
 class is compared with the one of least id, its hub, not with all others. So one
 huge group costs one comparison for each member, and no step lists the pairs
-within a group. Then min-hashes of what sets each class apart from the hub tell
-which of them to compare next: what all texts of a bucket share, such as a
-site's boilerplate, no longer counts, and only those alike beyond it meet.
+within a group. Min-hashes of what sets each class apart from the hub then tell
+which of them to compare in a second turn: what all texts of a bucket share, such
+as a site's boilerplate, no longer counts, and only those alike beyond it meet.
+Classes that are in one group by then aren't compared again.
 """
 
 from __future__ import annotations
@@ -183,53 +184,44 @@ def find(docs: DataFrame, similarity: float = 0.8, bands: int = 12, rows: int =
     members = classes.select("least", F.posexplode("bands").alias("band", "key")).select(
         "least", F.xxhash64("band", "key").alias("bucket"))
     compare = _likeness(weights, k)
-    tested, texts = None, None
-
-    def apart(pairs: DataFrame) -> DataFrame:
-        """Pairs of a document and a hub that are not linked yet, neither directly nor through the first hub of each."""
-        first = tested.filter("alike").groupBy("least").agg(F.min("hub").alias("first"))
-        own, other = first.toDF("least", "own"), first.toDF("hub", "other")
-        return pairs.join(own, "least", "left").join(other, "hub", "left").filter(
-            F.coalesce("own", "least") != F.coalesce("other", "hub")).drop("own", "other")
-
-    turn = 0
-    while True:
-        hubs = members.groupBy("bucket").agg(F.min("least").alias("hub"), F.max("least").alias("last"))
-        met = members.join(hubs.filter("hub < last").drop("last"), "bucket").filter("least > hub").checkpoint()
-        if met.isEmpty():
-            break
-        news = []
-        if texts is None:
-            # All comparisons are among these documents, so the others' texts move only once.
-            path = work_dir(spark, "candidate_texts")
-            met.select(F.explode(F.array("least", "hub")).alias("doc_id")).distinct().join(
-                docs, "doc_id").dropDuplicates(["doc_id"]).write.parquet(path)
-            texts = spark.read.parquet(path)
-        # A document first meets one hub; its others matter only if that leaves them in different groups.
-        for one in (True, False) if turn == 0 else (False,):
-            pairs = met.groupBy("least").agg(F.min("hub").alias("hub")) if one else apart(met.select("least", "hub").distinct())
-            if tested is not None:
-                pairs = pairs.join(tested.select("least", "hub"), ["least", "hub"], "left_anti")
-            both = pairs.join(texts.toDF("least", "text"), "least").join(texts.toDF("hub", "hub_text"), "hub")
-            new = both.select("least", "hub", compare("text", "hub_text").alias("c")).select(
-                "least", "hub", (F.col("c.likeness") >= similarity).alias("alike"), "c.apart").checkpoint()
-            news.append(new)
-            new = new.drop("apart")
-            tested = new if tested is None else tested.unionByName(new)
-        # Linked or not, documents go on to meet others that differ from the hub as they do.
-        members = news[0] if len(news) == 1 else news[0].unionByName(news[1])
-        members = members.select("least", "hub", F.explode("apart").alias("key")).select(
-            "least", F.xxhash64("hub", "key").alias("bucket"))
-        if turn == 0:
-            members = members.unionByName(apart(met).select("least", "bucket"))
-        turn += 1
-    if tested is None:
-        return signed.select("doc_id", "digest").distinct().join(classes, "digest").select(
-            "doc_id", F.col("least").alias("group_id"), F.lit(0).cast("long").alias("links"), "copies")
+    hubs = members.groupBy("bucket").agg(F.min("least").alias("hub"), F.max("least").alias("last"))
+    met = members.join(hubs.filter("hub < last").drop("last"), "bucket").filter("least > hub").checkpoint()
+    # All comparisons are among these documents, so the others' texts move only once.
+    path = work_dir(spark, "candidate_texts")
+    met.select(F.explode(F.array("least", "hub")).alias("doc_id")).distinct().join(
+        docs, "doc_id").dropDuplicates(["doc_id"]).write.parquet(path)
+    texts = spark.read.parquet(path)
+
+    def compared(pairs: DataFrame) -> DataFrame:
+        both = pairs.join(texts.toDF("least", "text"), "least").join(texts.toDF("hub", "hub_text"), "hub")
+        return both.select("least", "hub", compare("text", "hub_text").alias("c")).select(
+            "least", "hub", (F.col("c.likeness") >= similarity).alias("alike"), "c.apart").checkpoint()
+
+    # A document first meets one hub; its others matter only if that leaves them in different groups.
+    tested = compared(met.groupBy("least").agg(F.min("hub").alias("hub")))
+    first = tested.filter("alike").select("least", F.col("hub").alias("own"))
+    others = met.join(first, "least", "left").join(first.toDF("hub", "other"), "hub", "left").filter(
+        F.coalesce("own", "least") != F.coalesce("other", "hub")).select("least", "hub", "bucket").join(
+        tested.filter("not alike").select("least", "hub"), ["least", "hub"], "left_anti").checkpoint()
+    tested = tested.unionByName(compared(others.select("least", "hub").distinct()))
+
+    # Those unlike their hub, or in a bucket with such, meet where they differ from it alike. Within a bucket
+    # they are compared with the first one that the hub doesn't hide, unless both are in one group by now.
+    def grouped() -> DataFrame:
+        return groups.components(tested.filter("alike").select(F.col("least").alias("a"), F.col("hub").alias("b"))).toDF(
+            "least", "group")
+
+    again = tested.select("least", F.explode("apart").alias("key"), "hub").select(
+        "least", F.xxhash64("hub", "key").alias("bucket")).unionByName(others.select("least", "bucket"))
+    again = again.join(grouped(), "least", "left").withColumn("group", F.coalesce("group", "least"))
+    hubs = again.groupBy("bucket").agg(F.min(F.struct("least", "group")).alias("h"), F.min("group").alias("a"),
+                                       F.max("group").alias("b")).filter("a < b").select("bucket", "h")
+    pairs = again.join(hubs, "bucket").filter(F.col("group") != F.col("h.group")).select("least", F.col("h.least").alias("hub"))
+    pairs = pairs.distinct().join(tested.select("least", "hub"), ["least", "hub"], "left_anti")
+    tested = tested.unionByName(compared(pairs))
     ends = tested.filter("alike").select(F.explode(F.array("least", "hub")).alias("least")).groupBy("least").agg(
         F.count("*").alias("links"))
-    found = groups.components(tested.filter("alike").select(F.col("least").alias("a"), F.col("hub").alias("b"))).toDF(
-        "least", "group")
+    found = grouped()
     return (signed.select("doc_id", "digest").distinct().join(classes.drop("bands"), "digest")
             .join(found, "least", "left").join(ends, "least", "left")
             .select("doc_id", F.coalesce("group", "least").alias("group_id"),
