@@ -20,7 +20,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidemark.llm import tokens
@@ -154,9 +154,7 @@ def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5,
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
-    path = work_dir(spark, "windows")
-    windows(docs, words, k, functions).write.parquet(path)
-    found = spark.read.parquet(path)
+    found = windows(docs, words, k, functions)
 
     @F.arrow_udf(f"spans {_SPANS}, again array<long>")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
@@ -165,20 +163,24 @@ def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5,
         return pa.StructArray.from_arrays(
             [pa.array([x for x, _ in both], kind), pa.array([x for _, x in both], pa.list_(pa.int64()))], ["spans", "again"])
 
-    # Renamed alike, so that both joins read one shuffle of the texts.
-    own, first = docs.toDF("doc_id", "text"), docs.toDF("first_doc_id", "first_text")
     compared = None
+    # Rows of a value pass in order of their document and only carry the first one along.
+    earlier = Window.partitionBy("value").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     while True:
-        shared = found.groupBy("value").agg(F.min("doc_id").alias("first_doc_id"), F.max("doc_id").alias("last"))
-        shared = shared.filter("first_doc_id < last").drop("last")
-        pairs = found.join(shared, "value").filter("first_doc_id < doc_id").select("doc_id", "first_doc_id").distinct()
+        pairs = found.withColumn("first_doc_id", F.first("doc_id").over(earlier)).filter(
+            "first_doc_id < doc_id").select("doc_id", "first_doc_id").distinct()
         if compared is not None:
             pairs = pairs.join(compared.select("doc_id", "first_doc_id"), ["doc_id", "first_doc_id"], "left_anti")
-        pairs = pairs.checkpoint()
+        # Stored, so that Spark knows their size: where pairs are few, it moves no other texts.
+        path = work_dir(spark, "pairs")
+        pairs.write.parquet(path)
+        pairs = spark.read.parquet(path)
         if compared is not None and pairs.isEmpty():
             return compared.select("doc_id", "first_doc_id", "spans").filter(F.size("spans") > 0)
+        own = docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
         path = work_dir(spark, "compared")
-        pairs.join(own, "doc_id").join(first, "first_doc_id").select(
+        # Last by doc_id: many documents may have the same first one, but few first ones are compared with a document.
+        pairs.join(docs.toDF("first_doc_id", "first_text"), "first_doc_id").join(own, "doc_id").select(
             "doc_id", "first_doc_id", compare("text", "first_text").alias("c")).select(
             "doc_id", "first_doc_id", "c.*").write.parquet(path)
         new = spark.read.parquet(path)
