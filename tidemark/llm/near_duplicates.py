@@ -170,6 +170,8 @@ def find(docs: DataFrame, similarity: float = 0.8, bands: int = 12, rows: int =
     docs has doc_id and text; rows without an id are left out, and repeated ids
     count once. Two documents are linked if their texts are equal, null and empty
     ones included, or at least `similarity` alike; groups join what is linked.
+    As with any sampling, some linked pairs are missed: those that share no band,
+    and those that a third text, first in all their buckets, hides in both turns.
     links counts the other texts that a document's text was compared with and
     found alike, copies the documents with an equal text, itself included.
     """

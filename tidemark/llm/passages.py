@@ -17,6 +17,7 @@ meet again, until none do.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -111,15 +112,20 @@ def windows(docs: DataFrame, words: int, k: int, functions: int) -> DataFrame:
     return docs.select("doc_id", F.explode(find(F.col("text"))).alias("value"))
 
 
+@lru_cache(maxsize=64)
+def _hashes(text: str, k: int) -> np.ndarray:
+    """The different shingles of a text, remembered because many documents meet the same first one."""
+    return np.unique(tokens.shingles(tokens.words(pa.array([text], pa.large_string())), k)[0])
+
+
 def _shared(text: str, other: str, words: int, k: int, similarity: float, functions: int) -> tuple[list[dict[str, int]], list[int]]:
     """Passages of the text, as character ranges, whose shingles the other text has as well.
 
     Also the values of stretches that the other text has only in part, from shingles that it lacks.
     """
     own = tokens.words(pa.array([text], pa.large_string()))
-    theirs = tokens.words(pa.array([other], pa.large_string()))
-    (mine, at), (seen, _) = tokens.shingles(own, k), tokens.shingles(theirs, k)
-    hit, size = np.isin(mine, seen), max(1, words - k + 1)
+    mine, at = tokens.shingles(own, k)
+    hit, size = np.isin(mine, _hashes(other, k)), max(1, words - k + 1)
     if len(hit) < size:
         return [], []
     # Stretches as long as the shortest passage, shared at both ends and mostly in between; those that meet are one.
