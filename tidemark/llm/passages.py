@@ -31,12 +31,12 @@ from tidemark.session import work_dir
 _SPANS = "array<struct<start:int,end:int>>"
 
 
-def _windows(hashed: np.ndarray, text: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Shingles that are the minimum of a stretch of at least `least` shingles of their text: index, start, end."""
+def _minima(hashed: np.ndarray, text: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """Shingles that are the minimum of `least` shingles in a row: where the first such row starts, and their index."""
     n = len(hashed)
     if n < least:
-        return (np.zeros(0, int),) * 3
-    # The least of each run of `least` shingles and its place, by doubling; ties go to the left.
+        return (np.zeros(0, int),) * 2
+    # The least of each row of `least` shingles and its place, by doubling; ties go to the left.
     mins, place_of, reach = hashed, np.arange(n), 1
     while reach < least:
         step = min(reach, least - reach)
@@ -44,9 +44,16 @@ def _windows(hashed: np.ndarray, text: np.ndarray, least: int) -> tuple[np.ndarr
         mins = np.where(right, mins[step:], mins[:-step])
         place_of = np.where(right, place_of[step:], place_of[:-step])
         reach += step
-    # A node of the tree whose stretch is long enough is the minimum of such a run; no other node cuts one off.
-    nodes = place_of[text[: n - least + 1] == text[least - 1 :]]
-    nodes = nodes[np.concatenate([[True], nodes[1:] != nodes[:-1]])] if len(nodes) else nodes
+    starts = np.flatnonzero(text[: n - least + 1] == text[least - 1 :])
+    nodes = place_of[starts]
+    new = np.append(True, nodes[1:] != nodes[:-1])[: len(nodes)]
+    return starts[new], nodes[new]
+
+
+def _windows(hashed: np.ndarray, text: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Shingles that are the minimum of a stretch of at least `least` shingles of their text: index, start, end."""
+    # A node of the tree whose stretch is long enough is the minimum of such a row; no other node cuts one off.
+    nodes = _minima(hashed, text, least)[1]
     bounds = np.flatnonzero(np.concatenate([[True], text[1:] != text[:-1], [True]]))
     starts = bounds[np.searchsorted(bounds, nodes, side="right") - 1]
     ends = bounds[np.searchsorted(bounds, nodes, side="right")]
@@ -70,13 +77,17 @@ def _signatures(hashed: np.ndarray, text: np.ndarray, least: int, functions: int
 
     Windows of two hash functions are joined where they overlap by a whole
     stretch; the value names both min-hashes and the pair of functions. Shingles
-    that are passed over are a minimum only where there are no others.
+    that are passed over are a minimum only where there are no others; with them
+    given, the minima are read off row by row, without the windows around them.
     """
     found = []
     for seed in tokens.mix(np.arange(1, functions + 1, dtype=np.uint64)):
         own = tokens.mix(hashed * (seed | np.uint64(1)))
         if passed is not None:
             own[passed] = np.uint64(2**64 - 1)
+            first, nodes = _minima(own, text, least)
+            found.append((first, own[nodes]))
+            continue
         nodes, left, _ = _windows(own, text, least)
         # The first stretch of which this shingle is the minimum; the next window's first stretch ends the range.
         found.append((np.maximum(left, nodes - least + 1), own[nodes]))
@@ -89,6 +100,16 @@ def _signatures(hashed: np.ndarray, text: np.ndarray, least: int, functions: int
     return np.concatenate(places), np.concatenate(values)
 
 
+def _lists(owner: np.ndarray, value: np.ndarray, rows: int) -> pa.ListArray:
+    """The different values of each row."""
+    order = np.lexsort((value, owner))
+    owner, value = owner[order], value[order]
+    new = np.append(True, (owner[1:] != owner[:-1]) | (value[1:] != value[:-1]))[: len(owner)]
+    owner, value = owner[new], value[new]
+    ends = np.append(0, np.cumsum(np.bincount(owner, minlength=rows))).astype(np.int32)
+    return pa.ListArray.from_arrays(ends, pa.array(value.view(np.int64)))
+
+
 def windows(docs: DataFrame, words: int, k: int, functions: int) -> DataFrame:
     """What the compact windows of all documents say of their passages: doc_id and value, each once."""
 
@@ -100,13 +121,7 @@ def windows(docs: DataFrame, words: int, k: int, functions: int) -> DataFrame:
                 found = tokens.words(part)
                 hashed, at = tokens.shingles(found, k)
                 start, value = _signatures(hashed, found.text[at], max(1, words - k + 1), functions)
-                owner = found.text[at][start]
-                order = np.lexsort((value, owner))
-                owner, value = owner[order], value[order]
-                new = np.append(True, (owner[1:] != owner[:-1]) | (value[1:] != value[:-1]))[: len(owner)]
-                owner, value = owner[new], value[new]
-                ends = np.append(0, np.cumsum(np.bincount(owner, minlength=len(part)))).astype(np.int32)
-                lists.append(pa.ListArray.from_arrays(ends, pa.array(value.view(np.int64))))
+                lists.append(_lists(found.text[at][start], value, len(part)))
             yield pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int64()))
 
     return docs.select("doc_id", F.explode(find(F.col("text"))).alias("value"))
@@ -118,36 +133,74 @@ def _hashes(text: str, k: int) -> np.ndarray:
     return np.unique(tokens.shingles(tokens.words(pa.array([text], pa.large_string())), k)[0])
 
 
-def _shared(text: str, other: str, words: int, k: int, similarity: float, functions: int) -> tuple[list[dict[str, int]], list[int]]:
-    """Passages of the text, as character ranges, whose shingles the other text has as well.
+@lru_cache(maxsize=2)
+def _places(text: str, k: int) -> tuple[np.ndarray, ...]:
+    """A text's shingles, their order by value, and the characters at which each starts and ends.
 
-    Also the values of stretches that the other text has only in part, from shingles that it lacks.
+    Remembered because a long document meets many first ones in a row.
     """
     own = tokens.words(pa.array([text], pa.large_string()))
     mine, at = tokens.shingles(own, k)
-    hit, size = np.isin(mine, _hashes(other, k)), max(1, words - k + 1)
-    if len(hit) < size:
-        return [], []
+    # Characters up to each byte: all bytes count but those that continue a character.
+    chars = np.append(0, np.cumsum((own.data & 0xC0) != 0x80))
+    order = np.argsort(mine)
+    return mine, order, mine[order], chars[own.start[at]], chars[own.end[np.minimum(at + k, len(own.end)) - 1]]
+
+
+def _shared(text: str, other: str, size: int, k: int, similarity: float) -> tuple[list[dict[str, int]], tuple[np.ndarray, ...]]:
+    """Passages of the text, as character ranges, whose shingles the other text has as well.
+
+    Also the stretches that the other text has only in part: all their shingles,
+    which of them it has, and how many belong to each run of such stretches.
+    """
+    mine, order, ranked, starts, ends = _places(text, k)
+    theirs, none = _hashes(other, k), (np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0, int))
+    if len(mine) < size or not len(theirs):
+        return [], none
+    # The shorter text's shingles are looked up in the longer one's.
+    if len(theirs) < len(mine):
+        hit = np.zeros(len(mine), bool)
+        hit[order[_ranges(np.searchsorted(ranked, theirs), np.searchsorted(ranked, theirs, "right"))]] = True
+    else:
+        hit = theirs[np.minimum(np.searchsorted(theirs, mine), len(theirs) - 1)] == mine
     # Stretches as long as the shortest passage, shared at both ends and mostly in between; those that meet are one.
     sums = np.append(0, np.cumsum(hit))
     held = sums[size:] - sums[:-size]
     good = np.flatnonzero(hit[: len(hit) - size + 1] & hit[size - 1 :] & (held >= similarity * size))
-    partly, again = np.append(0, np.cumsum((held > 0) & (held < size))), []
-    if partly[-1]:
-        start, value = _signatures(mine, np.zeros(len(mine), int), size, functions, hit)
-        # Each value holds up to the next start, the last one of a pair of functions up to the end.
-        to = np.append(start[1:], 0)
-        to = np.where(to > start, to, len(held))
-        again = np.unique(value[partly[to] > partly[start]]).view(np.int64).tolist()
+    partly, rest = np.flatnonzero((held > 0) & (held < size)), none
+    if len(partly):
+        new = np.diff(partly) > 1
+        low, high = partly[np.append(True, new)], partly[np.append(new, True)] + size
+        index = _ranges(low, high)
+        rest = mine[index], hit[index], high - low
     if not len(good):
-        return [], again
+        return [], rest
     new = np.diff(good) > size
     first, last = good[np.append(True, new)], good[np.append(new, True)] + size - 1
-    # Characters up to each byte: all bytes count but those that continue a character.
-    chars = np.append(0, np.cumsum((own.data & 0xC0) != 0x80))
-    start = chars[own.start[at[first]]]
-    end = chars[own.end[np.minimum(at[last] + k, len(own.end)) - 1]]
-    return [{"start": a, "end": b} for a, b in zip(start.tolist(), end.tolist())], again
+    return [{"start": a, "end": b} for a, b in zip(starts[first].tolist(), ends[last].tolist())], rest
+
+
+def _compare(texts: pa.Array, others: pa.Array, words: int, k: int, similarity: float, functions: int) -> pa.StructArray:
+    """For each text the spans it shares with the other one, and again: new values of what it shares in part."""
+    size, at, spans, again = max(1, words - k + 1), 0, [], []
+    for part in tokens.pieces(texts):
+        found = [_shared(x.as_py(), y.as_py(), size, k, similarity) for x, y in zip(part, others.slice(at, len(part)))]
+        at += len(part)
+        spans += [x for x, _ in found]
+        hashed, hit, runs = (np.concatenate(x) for x in zip(*[rest for _, rest in found]))
+        # Each run of stretches is hashed like a text of its own, those of many texts at once.
+        start, value = _signatures(hashed, np.repeat(np.arange(len(runs)), runs), size, functions, hit)
+        owner = np.repeat(np.arange(len(part)), [len(rest[0]) for _, rest in found])
+        again.append(_lists(owner[start], value, len(part)))
+    kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    return pa.StructArray.from_arrays(
+        [pa.array(spans, kind), pa.concat_arrays(again) if again else pa.array([], pa.list_(pa.int64()))], ["spans", "again"])
+
+
+def _ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
+    """All numbers from each low up to its high, one range after the other."""
+    sizes = high - low
+    return np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
 
 
 def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5, functions: int = 6) -> DataFrame:
@@ -164,10 +217,7 @@ def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5,
 
     @F.arrow_udf(f"spans {_SPANS}, again array<long>")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
-        both = [_shared(x.as_py(), y.as_py(), words, k, similarity, functions) for x, y in zip(a, b)]
-        kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
-        return pa.StructArray.from_arrays(
-            [pa.array([x for x, _ in both], kind), pa.array([x for _, x in both], pa.list_(pa.int64()))], ["spans", "again"])
+        return _compare(a, b, words, k, similarity, functions)
 
     compared = None
     # Rows of a value pass in order of their document and only carry the first one along.
@@ -185,8 +235,8 @@ def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5,
             return compared.select("doc_id", "first_doc_id", "spans").filter(F.size("spans") > 0)
         own = docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
         path = work_dir(spark, "compared")
-        # Last by doc_id: many documents may have the same first one, but few first ones are compared with a document.
-        pairs.join(docs.toDF("first_doc_id", "first_text"), "first_doc_id").join(own, "doc_id").select(
+        # Last by doc_id, in its order: a document is read once for all the first ones that it is compared with.
+        pairs.join(docs.toDF("first_doc_id", "first_text"), "first_doc_id").join(own.hint("merge"), "doc_id").select(
             "doc_id", "first_doc_id", compare("text", "first_text").alias("c")).select(
             "doc_id", "first_doc_id", "c.*").write.parquet(path)
         new = spark.read.parquet(path)
