@@ -146,6 +146,13 @@ def test_languages_and_rejection(spark):
     assert [r.rejected for r in rows] == [False, False, True, True, True]
 
 
+def test_language_of_repeated_texts_is_learned(spark):
+    english = "the cat sat on the mat with the other cat"
+    for rows in ([(english, "en")] * 5000, [(english, "en")] * 5000 + [("der hund und die katze sind nicht im haus", "de")]):
+        model = language.train(spark.createDataFrame(rows, "text string, lang string"), sample_per_language=2)
+        assert model.languages[-1] == "en" and len(set(model.languages)) == len({lang for _, lang in rows})
+
+
 def test_misspelt_lexicon_words(spark):
     automaton = toxicity.Automaton(["idiot", "scum", "trash*"])
     found = automaton.match(tokens.words(pa.array(["Idiot idot idiiot ideot ideat scum scam trashy"])))
@@ -198,3 +205,14 @@ def test_archives_read_back(spark, scratch_dir):
         1: (None, "revisit", 2), 2: ("same", "response", None), 3: ("é\r\n\r\n", "response", None),
         4: (None, "revisit", 5), 5: ("", "response", None), None: ("same", "response", None)}
     assert re.fullmatch("[A-Z2-7]{32}", found[1].payload_digest) and found[1].payload_bytes == 4
+
+
+def test_equal_records_give_equal_archives(spark, scratch_dir):
+    rows = spark.range(20000).selectExpr("if(id % 3 = 0, null, id * id) as page_id", "'u' as url", "cast(id % 7000 as string) as payload")
+    manifests = []
+    for i, parts in enumerate((3, 8)):
+        warc.write(rows.repartition(parts), f"{scratch_dir}/equal{i}", roll_bytes=50_000, shards=5)
+        manifests.append(sorted(map(tuple, spark.read.parquet(f"{scratch_dir}/equal{i}/manifest").collect())))
+    assert manifests[0] == manifests[1] and sum(x[1] for x in manifests[0]) == 20000
+    sizes = [sum(x[1] for x in manifests[0] if x[0].startswith(f"shard-00000{i}")) for i in range(5)]
+    assert max(sizes) < 1.5 * min(sizes)

@@ -97,8 +97,8 @@ def train(docs: DataFrame, clusters: int = 4, sample_per_language: int = 2000) -
     """Learn from the texts of docs that have a language and a text.
 
     Frequencies cover all of them. Centroids are fitted on about
-    sample_per_language texts of each language, chosen by a hash of the text,
-    so that a rerun chooses the same ones. Without any such row the model has no
+    sample_per_language different texts of each language, one at least, chosen by
+    a hash of the text, so that a rerun chooses the same ones. Without any such row the model has no
     language, and every text is unknown.
     """
     known = docs.select("text", "lang").filter(F.col("text").isNotNull() & F.col("lang").isNotNull())
@@ -113,15 +113,17 @@ def train(docs: DataFrame, clusters: int = 4, sample_per_language: int = 2000) -
 
     sums = known.select("text").mapInArrow(frequencies, "feature long, texts long").groupBy("feature").agg(
         F.sum("texts").alias("texts")).toPandas().sort_values("feature")["texts"].to_numpy(np.float64)
-    sizes = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    place = F.pmod(F.xxhash64("text"), F.lit(1 << 20))
+    sizes = known.groupBy("lang").agg(F.approx_count_distinct("text").alias("texts"), F.min(place).alias("least")).collect()
     if not sizes:
         return LanguageModel(np.ones(DIMENSIONS, np.float32), np.zeros((0, DIMENSIONS), np.float32), [], np.zeros(0))
     idf = np.log((1 + sums[0]) / (1 + sums[1:])).astype(np.float32) + np.float32(0.1)
-    share = F.lit(0.0)
-    for lang, size in sizes.items():
-        share = F.when(F.col("lang") == lang, sample_per_language / size).otherwise(share)
-    chosen = known.filter(F.pmod(F.xxhash64("text"), F.lit(1 << 20)) < share * (1 << 20))
-    # A language with few texts may have none below its share: its texts all count then.
+    limit = F.lit(0.0)
+    for lang, texts, least in sizes:
+        # Whatever the share of a language, its text of least hash counts.
+        limit = F.when(F.col("lang") == lang, max(sample_per_language / max(texts, 1) * (1 << 20), least + 1.0)).otherwise(limit)
+    # Copies have one hash and are chosen together; one of them is enough.
+    chosen = known.filter(place < limit).distinct()
     fitted = chosen.groupBy("lang").applyInPandas(
         _cluster(clusters, idf), "lang string, centroid array<float>, least double").toPandas()
     fitted = fitted.sort_values("lang", kind="stable")

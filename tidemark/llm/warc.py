@@ -17,6 +17,7 @@ import re
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
@@ -57,14 +58,35 @@ def _record(key: int | None, url: str | None, payload: bytes, digest: str, refer
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + block + b"\r\n\r\n"
 
 
+def _sharded(rows: DataFrame, shards: int) -> DataFrame:
+    """Rows in ranges of keys of about equal numbers, one to a partition; rows without a key are spread over all.
+
+    The bounds come from about 100 keys a shard, chosen by their hash: equal rows always get equal bounds.
+    """
+    keys = rows.filter("key is not null").select("key")
+    share = min(1.0, 100 * shards / max(keys.count(), 1))
+    place = F.pmod(F.xxhash64("key"), F.lit(1 << 40))
+    chosen = np.sort(keys.filter(place < share * (1 << 40)).distinct().toPandas()["key"].to_numpy(np.int64))
+    bounds = chosen[np.arange(1, shards) * len(chosen) // shards] if len(chosen) else chosen
+
+    @F.arrow_udf("int")
+    def shard(keys: pa.Array) -> pa.Array:
+        return pa.array(np.searchsorted(bounds, keys.to_numpy(zero_copy_only=False), side="right").astype(np.int32))
+
+    spread = F.pmod(F.xxhash64("digest", "url"), F.lit(shards)).cast("int")
+    return rows.withColumn("shard", shard(F.coalesce("key", F.lit(0)))).withColumn(
+        "shard", F.when(F.col("key").isNull(), spread).otherwise(F.col("shard"))).repartitionById(shards, "shard").drop("shard")
+
+
 def write(pages: DataFrame, folder: str, roll_bytes: int = 64 << 20, revisit_from: int = 0,
-          date: str = "1970-01-01T00:00:00Z", key: str = "page_id") -> None:
+          date: str = "1970-01-01T00:00:00Z", key: str = "page_id", shards: int | None = None) -> None:
     """Write pages (key, url, payload) to files in a new folder, which all executors can reach.
 
     Of equal payloads of at least revisit_from bytes, the record with the largest
     key is a response, and the others revisit it. A null payload counts as
     empty. A record without a key is always a response. Every record carries the
-    given date, so that equal input gives equal files.
+    given date, so that equal input gives equal files, as long as shards (the session's
+    number of shuffle partitions, if not given) is the same.
     """
     rows = pages.select(F.col(key).cast("long").alias("key"), "url", F.coalesce("payload", F.lit("")).cast("binary").alias("payload"))
     rows = rows.withColumn("digest", F.sha1("payload"))
@@ -75,7 +97,8 @@ def write(pages: DataFrame, folder: str, roll_bytes: int = 64 << 20, revisit_fro
     # A revisit's note sorts just before its record: one shuffle brings both together.
     both = rows.withColumn("refers_to", F.lit(None).cast("long")).withColumn("note", F.lit(1)).unionByName(
         revisits.withColumn("note", F.lit(0)), allowMissingColumns=True)
-    ordered = both.repartitionByRange("key").sortWithinPartitions("key", "note", "digest", "url")
+    shards = shards or int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = _sharded(both, shards).sortWithinPartitions("key", "note", "digest", "url")
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         target, root = _open_folder(folder)
