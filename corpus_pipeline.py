@@ -8,23 +8,32 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidemark.llm import bpe, decontamination, language, near_duplicates, passages
 from tidemark.session import work_dir
 
 
+def _whole(docs: DataFrame) -> DataFrame:
+    """Each row as one column beside its text, so that no result takes the place of a column of its name."""
+    return docs.select(F.struct(*_columns(docs)).alias("row"), "text")
+
+
+def _columns(docs: DataFrame) -> list[Column]:
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in one of the languages that the corpus labels; unlike, null and letterless texts go."""
-    found = language.identify(docs, language.train(docs))
-    return found.filter(~F.col("rejected")).select(docs.columns)
+    found = language.identify(_whole(docs), language.train(docs))
+    return found.filter(~F.col("rejected")).select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group of near-duplicates, that of least id. Documents without an id stay."""
     groups = near_duplicates.find(docs)
-    return docs.join(groups.filter("doc_id <> group_id").select("doc_id"), "doc_id", "left_anti").select(docs.columns)
+    return docs.join(groups.filter("doc_id <> group_id").select("doc_id"), "doc_id", "left_anti").select(_columns(docs))
 
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -34,8 +43,8 @@ def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that hold no benchmark item."""
-    found = decontamination.leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return found.filter(F.size("leaked") == 0).select(docs.columns)
+    found = decontamination.leaks(_whole(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return found.filter(F.size("leaked") == 0).select("row.*")
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
