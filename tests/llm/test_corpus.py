@@ -79,6 +79,17 @@ def test_passage_around_a_frequent_line_is_found(spark):
     assert found == {(101 + 2 * i, 100 + 2 * i) for i in range(40)}
 
 
+def test_many_near_copies_are_linked_a_few_times_each(spark):
+    base, texts = _words(150, 21).split(), []
+    for i in range(120):
+        words, rng = list(base), random.Random(i)
+        for at in rng.sample(range(150), 4):
+            words[at] = _words(1, rng.random())
+        texts.append(" ".join(words))
+    found = passages.find(_docs(spark, texts)).collect()
+    assert {r.doc_id for r in found} == set(range(1, 120)) and len(found) < 120 * 8
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(3)
     base = [_words(150, s) for s in range(8)]

@@ -11,7 +11,10 @@ word, with the first that has one of its pairs.
 That first document may share only a part, such as a frequent line, and hide one
 that has the whole passage. So stretches that it shares in part get new
 min-hashes, of the shingles it lacks, by which the documents compared with it
-meet again, until none do.
+meet again, until none do. A stretch inside a passage found with any earlier
+document is settled. From the third time on, documents meet only where many
+min-hashes agree: those that have a whole stretch in common always do, while a
+large group of half alike texts falls apart instead of being compared in pairs.
 """
 
 from __future__ import annotations
@@ -29,6 +32,7 @@ from tidemark.llm.columns import unused
 from tidemark.session import work_dir
 
 _SPANS = "array<struct<start:int,end:int>>"
+_AGAIN = "array<struct<value:long,start:int,end:int>>"
 
 
 def _minima(hashed: np.ndarray, text: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
@@ -72,11 +76,13 @@ def _windows(hashed: np.ndarray, text: np.ndarray, least: int) -> tuple[np.ndarr
 
 
 def _signatures(hashed: np.ndarray, text: np.ndarray, least: int, functions: int,
-                passed: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+                passed: np.ndarray | None = None, joined: int = 2) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Start and value of each stretch of `least` shingles that has other min-hashes than the one before it.
 
-    Windows of two hash functions are joined where they overlap by a whole
-    stretch; the value names both min-hashes and the pair of functions. Shingles
+    Between them, where the next such stretch starts, in this text or a later one.
+
+    Windows of `joined` hash functions are joined where they overlap by a whole
+    stretch; the value names their min-hashes and the functions. Shingles
     that are passed over are a minimum only where there are no others; with them
     given, the minima are read off row by row, without the windows around them.
     """
@@ -91,13 +97,16 @@ def _signatures(hashed: np.ndarray, text: np.ndarray, least: int, functions: int
         nodes, left, _ = _windows(own, text, least)
         # The first stretch of which this shingle is the minimum; the next window's first stretch ends the range.
         found.append((np.maximum(left, nodes - least + 1), own[nodes]))
-    places, values = [np.zeros(0, int)], [np.zeros(0, np.uint64)]
-    for (a, x), (b, y) in zip(found[::2], found[1::2]):
-        starts = np.union1d(a, b)
-        x, y = (v[np.searchsorted(at, starts, side="right") - 1] for at, v in ((a, x), (b, y)))
+    places, nexts, values = [np.zeros(0, int)], [np.zeros(0, int)], [np.zeros(0, np.uint64)]
+    for i in range(0, functions, joined):
+        starts = np.unique(np.concatenate([at for at, _ in found[i : i + joined]]))
+        value = np.full(len(starts), i, np.uint64)
+        for at, minimum in found[i : i + joined]:
+            value = tokens.mix(value) + minimum[np.searchsorted(at, starts, side="right") - 1]
         places.append(starts)
-        values.append(tokens.mix(x + np.uint64(len(places)) * tokens.mix(y)))
-    return np.concatenate(places), np.concatenate(values)
+        nexts.append(np.append(starts[1:], len(hashed))[: len(starts)])
+        values.append(tokens.mix(value))
+    return np.concatenate(places), np.concatenate(nexts), np.concatenate(values)
 
 
 def _lists(owner: np.ndarray, value: np.ndarray, rows: int) -> pa.ListArray:
@@ -120,7 +129,7 @@ def windows(docs: DataFrame, words: int, k: int, functions: int) -> DataFrame:
             for part in tokens.pieces(texts):
                 found = tokens.words(part)
                 hashed, at = tokens.shingles(found, k)
-                start, value = _signatures(hashed, found.text[at], max(1, words - k + 1), functions)
+                start, _, value = _signatures(hashed, found.text[at], max(1, words - k + 1), functions)
                 lists.append(_lists(found.text[at][start], value, len(part)))
             yield pa.concat_arrays(lists) if lists else pa.array([], pa.list_(pa.int64()))
 
@@ -150,11 +159,12 @@ def _places(text: str, k: int) -> tuple[np.ndarray, ...]:
 def _shared(text: str, other: str, size: int, k: int, similarity: float) -> tuple[list[dict[str, int]], tuple[np.ndarray, ...]]:
     """Passages of the text, as character ranges, whose shingles the other text has as well.
 
-    Also the stretches that the other text has only in part: all their shingles,
-    which of them it has, and how many belong to each run of such stretches.
+    Also the stretches outside these passages that the other text has in part: all
+    their shingles, which of them it has, the characters at which each starts and
+    ends, and how many belong to each run of such stretches.
     """
     mine, order, ranked, starts, ends = _places(text, k)
-    theirs, none = _hashes(other, k), (np.zeros(0, np.uint64), np.zeros(0, bool), np.zeros(0, int))
+    theirs, none = _hashes(other, k), (np.zeros(0, np.uint64), np.zeros(0, bool), *[np.zeros(0, int)] * 3)
     if len(mine) < size or not len(theirs):
         return [], none
     # The shorter text's shingles are looked up in the longer one's.
@@ -167,34 +177,41 @@ def _shared(text: str, other: str, size: int, k: int, similarity: float) -> tupl
     sums = np.append(0, np.cumsum(hit))
     held = sums[size:] - sums[:-size]
     good = np.flatnonzero(hit[: len(hit) - size + 1] & hit[size - 1 :] & (held >= similarity * size))
-    partly, rest = np.flatnonzero((held > 0) & (held < size)), none
+    new = np.diff(good) > size
+    first, last = good[np.append(True, new)[: len(good)]], good[np.append(new, True)[: len(good)]]
+    unsettled = (held > 0) & (held < size)
+    unsettled[_ranges(first, last + 1)] = False
+    partly, rest = np.flatnonzero(unsettled), none
     if len(partly):
         new = np.diff(partly) > 1
         low, high = partly[np.append(True, new)], partly[np.append(new, True)] + size
         index = _ranges(low, high)
-        rest = mine[index], hit[index], high - low
-    if not len(good):
-        return [], rest
-    new = np.diff(good) > size
-    first, last = good[np.append(True, new)], good[np.append(new, True)] + size - 1
-    return [{"start": a, "end": b} for a, b in zip(starts[first].tolist(), ends[last].tolist())], rest
+        rest = mine[index], hit[index], starts[index], ends[index], high - low
+    return [{"start": a, "end": b} for a, b in zip(starts[first].tolist(), ends[last + size - 1].tolist())], rest
 
 
-def _compare(texts: pa.Array, others: pa.Array, words: int, k: int, similarity: float, functions: int) -> pa.StructArray:
-    """For each text the spans it shares with the other one, and again: new values of what it shares in part."""
+def _compare(texts: pa.Array, others: pa.Array, words: int, k: int, similarity: float, functions: int, joined: int = 2) -> pa.StructArray:
+    """For each text the spans it shares with the other one, and again: new values of what it shares in part, and where."""
     size, at, spans, again = max(1, words - k + 1), 0, [], []
     for part in tokens.pieces(texts):
         found = [_shared(x.as_py(), y.as_py(), size, k, similarity) for x, y in zip(part, others.slice(at, len(part)))]
         at += len(part)
         spans += [x for x, _ in found]
-        hashed, hit, runs = (np.concatenate(x) for x in zip(*[rest for _, rest in found]))
+        hashed, hit, starts, ends, runs = (np.concatenate(x) for x in zip(*[rest for _, rest in found]))
         # Each run of stretches is hashed like a text of its own, those of many texts at once.
-        start, value = _signatures(hashed, np.repeat(np.arange(len(runs)), runs), size, functions, hit)
-        owner = np.repeat(np.arange(len(part)), [len(rest[0]) for _, rest in found])
-        again.append(_lists(owner[start], value, len(part)))
+        run = np.repeat(np.arange(len(runs)), runs)
+        start, following, value = _signatures(hashed, run, size, functions, hit, joined)
+        # A value holds for all stretches up to the next one's first, or to the end of its run.
+        last = np.minimum(following + size - 2, np.cumsum(runs)[run[start]] - 1)
+        owner = np.repeat(np.arange(len(part)), [len(rest[0]) for _, rest in found])[start]
+        order = np.argsort(owner, kind="stable")
+        offsets = np.append(0, np.cumsum(np.bincount(owner, minlength=len(part)))).astype(np.int32)
+        rows = [pa.array(value[order].view(np.int64)), *(pa.array(x[order].astype(np.int32)) for x in (starts[start], ends[last]))]
+        again.append(pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(rows, ["value", "start", "end"])))
     kind = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+    places = pa.list_(pa.struct([("value", pa.int64()), ("start", pa.int32()), ("end", pa.int32())]))
     return pa.StructArray.from_arrays(
-        [pa.array(spans, kind), pa.concat_arrays(again) if again else pa.array([], pa.list_(pa.int64()))], ["spans", "again"])
+        [pa.array(spans, kind), pa.concat_arrays(again) if again else pa.array([], places)], ["spans", "again"])
 
 
 def _ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
@@ -208,17 +225,22 @@ def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5,
 
     docs has doc_id and text. first_doc_id is smaller than doc_id; spans are
     ranges of characters in doc_id's text, from start up to end, made of stretches
-    of `words` words at least `similarity` of whose shingles the first document holds. Null texts and rows
+    of `words` words at least `similarity` of whose shingles the first document holds. A passage that several
+    earlier documents have is linked to one of them at least, not to each. Null texts and rows
     without an id have no passages. Repeated ids give repeated rows at most.
     """
     spark = docs.sparkSession
     docs = docs.select("doc_id", "text").filter("doc_id is not null and text is not null")
     found = windows(docs, words, k, functions)
 
-    @F.arrow_udf(f"spans {_SPANS}, again array<long>")
+    @F.arrow_udf(f"spans {_SPANS}, again {_AGAIN}")
     def compare(a: pa.Array, b: pa.Array) -> pa.Array:
         return _compare(a, b, words, k, similarity, functions)
 
+    @F.arrow_udf(f"spans {_SPANS}, again {_AGAIN}")
+    def compare_again(a: pa.Array, b: pa.Array) -> pa.Array:
+        return _compare(a, b, words, k, similarity, 2 * functions, 2 * functions)
+
     compared = None
     # Rows of a value pass in order of their document and only carry the first one along.
     earlier = Window.partitionBy("value").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -237,12 +259,14 @@ def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5,
         path = work_dir(spark, "compared")
         # Last by doc_id, in its order: a document is read once for all the first ones that it is compared with.
         pairs.join(docs.toDF("first_doc_id", "first_text"), "first_doc_id").join(own.hint("merge"), "doc_id").select(
-            "doc_id", "first_doc_id", compare("text", "first_text").alias("c")).select(
+            "doc_id", "first_doc_id", (compare if compared is None else compare_again)("text", "first_text").alias("c")).select(
             "doc_id", "first_doc_id", "c.*").write.parquet(path)
         new = spark.read.parquet(path)
-        found = new.select("doc_id", F.explode("again").alias("value"), "first_doc_id").select(
-            "doc_id", F.xxhash64("first_doc_id", "value").alias("value"))
         compared = new if compared is None else compared.unionByName(new)
+        settled = compared.filter(F.size("spans") > 0).groupBy("doc_id").agg(F.flatten(F.collect_set("spans")).alias("settled"))
+        inside = F.exists("settled", lambda s: (s["start"] <= F.col("start")) & (F.col("end") <= s["end"]))
+        found = new.select("doc_id", "first_doc_id", F.inline("again")).join(settled, "doc_id", "left").filter(
+            ~F.coalesce(inside, F.lit(False))).select("doc_id", F.xxhash64("first_doc_id", "value").alias("value"))
 
 
 def remove(docs: DataFrame, found: DataFrame) -> DataFrame:
