@@ -174,7 +174,7 @@ def test_late_reports_follow_arrival_whatever_the_files(spark, scratch_dir):
 
 def test_version_detail_holds_every_part(spark, stored):
     found = stats.version_detail(stored).collect()
-    assert sorted(r.part for r in found) == ["down", "up", "version"]
+    assert sorted(r.part for r in found) == ["down", "partition", "up", "version", "version", "version"]
     edges = {r.part: (r.edge.parent_key, r.edge.child_key) for r in found if r.edge}
     assert edges == {"up": ("h:d:1", "h:d:2"), "down": ("h:d:2", "h:d:3")}
     one = spark.createDataFrame([("h", "d", 1)], "root_hub_id string, root_dataset_id string, root_version int")
