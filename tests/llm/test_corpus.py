@@ -189,6 +189,12 @@ def test_model_counts_and_scores(spark, scratch_dir):
     assert rows[1].score > rows[1].base_score == pytest.approx(np.log10([3.1 / 11.5, 3.1 / 11.5, 4.1 / 11.5]).sum())
 
 
+def test_model_learns_pairs_seen_once(spark, scratch_dir):
+    model = language_model.train(_docs(spark, ["u v w x"]), f"{scratch_dir}/once")
+    seen, turned = language_model.score(_docs(spark, ["u v w x", "x w v u"]), model).orderBy("doc_id").collect()
+    assert seen.base_score == pytest.approx(turned.base_score) and seen.score > turned.score + 0.5
+
+
 def test_article_text_without_the_rest(spark):
     page = ("<html><head><title>T</title></head><body><nav><a>Home</a></nav><div class='cookie-notice'>We use it</div>"
             "<article><h1>A &amp; B {0}</h1><p>First  <b>part</b>\n{0}<p>Second {0}</article>"

@@ -2,7 +2,7 @@
 
 The trie has two levels, split into shards by a word's hash. The first holds
 every word of the training texts with its count; the second, for each word, the
-words seen after it at least twice. Sorted hashes, running counts and pointers
+words seen after it, be it once. Sorted hashes, running counts and pointers
 to successors are monotone, so each is stored as Elias-Fano: low bits as they
 are, high bits in unary. Probabilities are discounted, smoothed and quantised to
 a byte. Executors map the shards into memory and look up whole batches at once.
@@ -30,8 +30,8 @@ END = np.uint64(0x5851F42D4C957F2D)
 DISCOUNT = 0.75
 #: Steps of a quantised probability for a factor of ten.
 STEPS = 32
-#: About so many different words go to a shard.
-SHARD_WORDS = 400_000
+#: About so many different words and pairs go to a shard.
+SHARD_ROWS = 1_000_000
 
 
 class Monotone:
@@ -193,10 +193,11 @@ def train(docs: DataFrame, folder: str) -> LanguageModel:
 
     Null texts count as empty: they hold only their end.
     """
-    _counted(docs).filter("not pair or n > 1").write.parquet(f"{folder}/counts")
+    _counted(docs).write.parquet(f"{folder}/counts")
     counts = docs.sparkSession.read.parquet(f"{folder}/counts")
-    total = counts.filter("not pair").agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    bits = max(1, (total[1] // SHARD_WORDS).bit_length())
+    total = counts.agg(F.coalesce(F.sum(F.when(~F.col("pair"), F.col("n"))), F.lit(0)),
+                       F.count(F.when(~F.col("pair"), True)), F.count("*")).first()
+    bits = max(1, (total[2] // SHARD_ROWS).bit_length())
 
     def store(rows: pd.DataFrame) -> pd.DataFrame:
         pair = rows["pair"].to_numpy(bool)
