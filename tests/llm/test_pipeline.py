@@ -52,6 +52,14 @@ def test_passage_stage_cuts_later_copies(spark, folder):
     assert len(rows) == 4 and shared in rows[0].text and shared not in rows[1].text and rows[1].n_chars == len(rows[1].text)
 
 
+def test_passage_stage_cuts_every_near_copy_of_a_large_group(spark, folder):
+    texts = [_text(7, 150).split() for _ in range(80)]
+    for i, words in enumerate(texts):
+        words[20 + i] = f"copy{i}"
+    rows = _kept(spark, folder, pipeline.without_repeats, _docs(spark, [" ".join(words) for words in texts]))
+    assert len(rows) == 80 and all(len(rows[i].text.split()) < 30 for i in range(1, 80))
+
+
 def test_benchmark_stage_drops_leaks(spark, folder):
     docs = _docs(spark, [_text(1), f"{_text(2)} {_text(99, 40)} {_text(3)}", None, ""])
     assert set(_kept(spark, folder, pipeline.without_benchmark, docs)) == {0, 2, 3}
