@@ -35,6 +35,14 @@ def test_tokens_equal_those_of_the_tokenizers_library(spark):
         assert row.decoded == (text or "")
 
 
+def test_ids_of_a_batch_are_decoded_list_by_list(spark):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    rows = spark.createDataFrame([(0, [40, 41]), (1, None), (2, [])], "doc_id long, token_ids array<int>")
+    own = bpe.codec(path)
+    found = {r.doc_id: r.decoded for r in bpe.decode(rows.coalesce(1), path).collect()}
+    assert found == {0: own.decode(np.array([40, 41], "<u4").tobytes()), 1: "", 2: ""}
+
+
 def test_fingerprints_share_hashes_of_shared_passages(spark):
     shared = _words(12, 2)
     texts = [*ODD, f"{_words(60, 3)} {shared} {_words(9, 4)}", f"{shared} {_words(70, 5)}"]
@@ -90,6 +98,16 @@ def test_many_near_copies_are_linked_a_few_times_each(spark):
     assert {r.doc_id for r in found} == set(range(1, 120)) and len(found) < 120 * 8
 
 
+def test_pairs_get_the_text_of_a_frequent_first_document_once(spark):
+    docs = _docs(spark, [f"text {i}" for i in range(40)]).select("doc_id", "text")
+    ids = [r.doc_id for r in docs.orderBy("doc_id").collect()]
+    pairs = spark.createDataFrame([(i, ids[0]) for i in ids[1:]] + [(ids[5], ids[4])], docs.select("doc_id", F.col("doc_id").alias("first_doc_id")).schema)
+    found = passages._with_first(pairs, docs, most=4)
+    text = {r.doc_id: r.text for r in docs.collect()}
+    assert sorted((r.doc_id, r.first_doc_id, r.first_text) for r in found.collect()) == sorted(
+        (r.doc_id, r.first_doc_id, text[r.first_doc_id]) for r in pairs.collect())
+
+
 def test_near_duplicates_equal_brute_force(spark):
     rng = random.Random(3)
     base = [_words(150, s) for s in range(8)]

@@ -183,7 +183,10 @@ def decode(docs: DataFrame, tokenizer: str, token_ids: str = "token_ids") -> Dat
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         own = codec(tokenizer)
         for lists in batches:
-            yield pa.array([own.decode(np.array(x or [], "<u4").tobytes()) for x in lists.to_pylist()], pa.string())
+            # List by list: the ids of a whole batch as Python numbers would take hundreds of megabytes.
+            ids = (x.values for x in lists)
+            yield pa.array([own.decode(b"" if x is None else x.to_numpy(zero_copy_only=False).astype("<u4").tobytes())
+                            for x in ids], pa.string())
 
     return docs.withColumn("decoded", texts(F.col(token_ids)))
 

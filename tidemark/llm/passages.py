@@ -220,6 +220,16 @@ def _ranges(low: np.ndarray, high: np.ndarray) -> np.ndarray:
     return np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
 
 
+def _with_first(pairs: DataFrame, texts: DataFrame, most: int = 1000) -> DataFrame:
+    """Pairs with first_text, the text of their first document; one that more than `most` others have goes to several tasks."""
+    parts = pairs.groupBy("first_doc_id").agg(F.ceil(F.count("*") / most).alias("parts"))
+    part = F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("parts")), F.lit(0)).cast("long")
+    firsts = texts.toDF("first_doc_id", "first_text").join(parts, "first_doc_id").select(
+        "first_doc_id", "first_text", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
+    return pairs.join(parts.filter("parts > 1"), "first_doc_id", "left").withColumn("part", part).join(
+        firsts, ["first_doc_id", "part"]).select("doc_id", "first_doc_id", "first_text")
+
+
 def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5, functions: int = 6) -> DataFrame:
     """Passages of at least `words` words that an earlier document has too: doc_id, first_doc_id and spans.
 
@@ -241,7 +251,8 @@ def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5,
     def compare_again(a: pa.Array, b: pa.Array) -> pa.Array:
         return _compare(a, b, words, k, similarity, 2 * functions, 2 * functions)
 
-    compared = None
+    compared = met = None
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Rows of a value pass in order of their document and only carry the first one along.
     earlier = Window.partitionBy("value").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
     while True:
@@ -254,11 +265,15 @@ def find(docs: DataFrame, words: int = 50, similarity: float = 0.8, k: int = 5,
         pairs.write.parquet(path)
         pairs = spark.read.parquet(path)
         if compared is not None and pairs.isEmpty():
+            met.unpersist()
             return compared.select("doc_id", "first_doc_id", "spans").filter(F.size("spans") > 0)
-        own = docs.join(pairs.select("doc_id").distinct(), "doc_id", "left_semi")
+        if met is None:
+            # No other documents meet in a later turn. Dealt out and sorted by id once, they need not move again.
+            ids = pairs.select("doc_id").union(pairs.select("first_doc_id")).distinct()
+            met = docs.repartition(tasks, "doc_id").join(ids, "doc_id", "left_semi").sortWithinPartitions("doc_id").persist()
         path = work_dir(spark, "compared")
         # Last by doc_id, in its order: a document is read once for all the first ones that it is compared with.
-        pairs.join(docs.toDF("first_doc_id", "first_text"), "first_doc_id").join(own.hint("merge"), "doc_id").select(
+        _with_first(pairs, met).join(met.hint("merge"), "doc_id").select(
             "doc_id", "first_doc_id", (compare if compared is None else compare_again)("text", "first_text").alias("c")).select(
             "doc_id", "first_doc_id", "c.*").write.parquet(path)
         new = spark.read.parquet(path)
