@@ -293,7 +293,8 @@ class BucketedTable:
         for b in touched:
             _make_dir(self.spark, f"{target}/bucket_id={b}")
         staged = rows.checkpoint()
-        (staged.repartition("bucket_id").write.mode("append").partitionBy("bucket_id")
+        # One group may hold most rows: a large bucket is written by several tasks.
+        (staged.hint("rebalance", "bucket_id").write.mode("append").partitionBy("bucket_id")
          .parquet(target))
 
     def replace_groups(self, rows: DataFrame, groups: DataFrame, group_cols: Sequence[str],
