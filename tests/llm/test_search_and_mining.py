@@ -3,6 +3,7 @@
 import collections
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pyarrow as pa
@@ -145,3 +146,14 @@ def test_transducers_keep_all_ngrams():
     assert all((a == b).all() for a, b in zip(read, columns)) and (weights == weight).all()
     single = collocations.transducer([np.zeros(50, int), np.arange(50), np.full(50, 7)], np.ones(50, int))
     assert len(single[6]) == 1 and pa.array(single[8]).to_pylist() == [1]
+
+
+def test_sorting_ngrams_takes_little_memory_beside_them():
+    rng = np.random.default_rng(4)
+    tracemalloc.start()
+    held = [[rng.integers(0, 3, 20_000), *(rng.integers(1, 2**31, 20_000, np.int32) for _ in range(5))] for _ in range(20)]
+    size = sum(c.nbytes for columns in held for c in columns)
+    columns, weight = collocations._sorted(collocations._joined(held))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert len(columns) == 6 and weight.sum() == 400_000 and peak < 3.5 * size, peak / size

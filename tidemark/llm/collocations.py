@@ -51,6 +51,13 @@ def _shards(batches: Iterator[pa.RecordBatch], take: Callable) -> Iterator[list]
         yield held
 
 
+def _joined(held: list) -> list[np.ndarray]:
+    """The columns of all slices, each in one array. Empties held on the way, so that no column is in memory twice for long."""
+    columns = [list(c) for c in zip(*held)]
+    held.clear()
+    return [np.concatenate(columns.pop(0)) for _ in range(len(columns))]
+
+
 def word_counts(texts: DataFrame) -> DataFrame:
     """language, word, hash and n of every word; texts has text and language (a hash)."""
 
@@ -65,7 +72,7 @@ def word_counts(texts: DataFrame) -> DataFrame:
             return kinds[pair % max(1, len(kinds))], spoken[pair // max(1, len(kinds))], names[pair % max(1, len(kinds))], n
 
         for held in _shards(batches, take):
-            hashes, language, names, n = (np.concatenate(c) for c in zip(*held))
+            hashes, language, names, n = _joined(held)
             order = np.lexsort((hashes, language))
             new = np.flatnonzero(np.append(True, (np.diff(hashes[order]) != 0) | (np.diff(language[order]) != 0)))
             first = order[new]
@@ -78,18 +85,28 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return found.groupBy("language", "hash").agg(F.min("word").alias("word"), F.sum("n").alias("n"))
 
 
-def _sorted(columns: list[np.ndarray], weight: np.ndarray) -> tuple[list[np.ndarray], np.ndarray]:
-    """Different rows of the columns in order, with summed weights. All columns but the first hold at most 31 bits."""
+def _sorted(columns: list[np.ndarray], weight: np.ndarray | None = None) -> tuple[list[np.ndarray], np.ndarray]:
+    """Different rows of the columns in order, with summed weights (without any: how often each occurs).
+
+    All columns but the first hold at most 31 bits. Empties the list of columns, to free each once it is in order.
+    """
     keys = [columns[0]]
     for i in range(1, len(columns), 2):
         keys.append(columns[i].astype(np.int64) << 31 | (columns[i + 1] if i + 1 < len(columns) else 0))
     order = np.lexsort(keys[::-1])
-    new = np.arange(len(order)) == 0
-    for key in keys:
-        key = key[order]
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    while keys:
+        key = keys.pop()[order]
         new[1:] |= key[1:] != key[:-1]
+    del key
     new = np.flatnonzero(new)
-    return [c[order[new]] for c in columns], np.add.reduceat(weight[order], new) if len(new) else weight
+    if weight is None:
+        weight = np.diff(np.append(new, len(order)))
+    elif len(new):
+        weight = np.add.reduceat(weight[order], new)
+    order = order[new]
+    return [columns.pop(0)[order] for _ in range(len(columns))], weight
 
 
 def _starts(columns: list[np.ndarray]) -> list[np.ndarray]:
@@ -188,22 +205,21 @@ def phrase_counts(texts: DataFrame, frequent: np.ndarray, total: int, words: int
 
     def sampled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _shards(batches, take):
-            columns = [np.concatenate(c)[::step] for c in zip(*held)]
-            yield pa.RecordBatch.from_arrays([pa.array(c.astype(np.int64)) for c in columns], [f"c{i}" for i in range(words + 1)])
+            columns = [np.concatenate(c)[::step].astype(np.int64) for c in zip(*held)]
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in columns], [f"c{i}" for i in range(words + 1)])
 
     # Every text of a share of them, and every so manieth word in it.
     share = min(1.0, max(0.01, 20 * SAMPLE / total))
     step = max(1, int(total * share / SAMPLE))
     some = texts.sample(share, 1).mapInArrow(sampled, ", ".join(f"c{i} long" for i in range(words + 1))).toArrow()
-    some, weight = _sorted([c.to_numpy() for c in some.columns], np.ones(some.num_rows, int))
+    some, weight = _sorted([c.to_numpy() for c in some.columns])
     parts = -(-total // RANGE)
     at = np.searchsorted(np.cumsum(weight), np.arange(1, parts) * weight.sum() / parts) if len(weight) else np.zeros(0, int)
     cuts = np.stack([c[np.unique(at)] for c in some], axis=1).tolist()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for held in _shards(batches, take):
-            columns = [np.concatenate(c) for c in zip(*held)]
-            columns, weight = _sorted(columns, np.ones(len(columns[0]), int))
+            columns, weight = _sorted(_joined(held))
             edges = [0, *(_place(columns, c) for c in cuts), len(weight)]
             rows = [(i, *_packed(transducer([c[a:b] for c in columns], weight[a:b])))
                     for i, (a, b) in enumerate(zip(edges, edges[1:])) if a < b]
@@ -211,9 +227,8 @@ def phrase_counts(texts: DataFrame, frequent: np.ndarray, total: int, words: int
                 zip(*rows) if rows else [[]] * 3, [pa.int32(), pa.int64(), pa.binary()])], ["part", "size", "automaton"])
 
     def unite(shards: pa.Table) -> pa.Table:
-        read = [ngrams(_unpacked(s, d, 3 * words + 3)) for s, d in zip(*(shards[c].to_pylist() for c in ("size", "automaton")))]
-        columns, weight = [np.concatenate(c) for c in zip(*(c for c, _ in read))], np.concatenate([w for _, w in read])
-        del read
+        read = (ngrams(_unpacked(s.as_py(), d.as_py(), 3 * words + 3)) for s, d in zip(shards["size"], shards["automaton"]))
+        *columns, weight = _joined([[*c, w] for c, w in read])
         columns, weight = _sorted(columns, weight)
         found = []
         for size, start in enumerate(_starts(columns)[1:], 1):
