@@ -48,9 +48,15 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def encoded(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's token ids and their number, and whether they decode to its exact text."""
+    """Each document's token ids and their number, and whether they decode to its exact text.
+
+    The ids are written out before they are decoded. In one pass every task would
+    need two Python workers, each with a vocabulary of its own in memory.
+    """
     tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    found = bpe.decode(bpe.encode(docs, tokenizer), tokenizer)
+    path = work_dir(spark, "token_ids")
+    bpe.encode(docs.select("doc_id", "lang", "source", "text"), tokenizer).write.parquet(path)
+    found = bpe.decode(spark.read.parquet(path), tokenizer)
     return found.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"),
                         (F.col("decoded") == F.coalesce("text", F.lit(""))).alias("exact"))
 

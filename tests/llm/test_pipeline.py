@@ -70,3 +70,8 @@ def test_token_stage_and_empty_tables(spark, folder):
     assert all(r.exact and r.n_tokens == len(r.token_ids) for r in pipeline.encoded(spark, docs, folder).collect())
     for _, stage in pipeline.STAGES:
         assert stage(spark, docs.limit(0), folder).count() == 0
+
+
+def test_token_stage_takes_one_python_worker_a_task(spark, folder):
+    found = pipeline.encoded(spark, _docs(spark, [_text(1)]), folder)
+    assert found._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
