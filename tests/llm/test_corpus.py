@@ -3,8 +3,10 @@
 import os
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
@@ -164,6 +166,17 @@ def test_short_benchmark_items_beside_long_ones_are_found(spark):
     assert [[x["item_id"] for x in r.leaked] for r in found] == [[i] for i in range(10, 60)]
 
 
+def test_centroids_of_many_texts_are_fitted_in_little_memory():
+    texts = pd.DataFrame({"text": [_words(60, i) for i in range(1500)], "lang": "x"})
+    fit = language._cluster(4, np.ones(language.DIMENSIONS, np.float32))
+    tracemalloc.start()
+    found = fit(texts)
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    # All vectors side by side would take 49 MB, and as much again while they are put together.
+    assert len(found) == 4 and most < 30e6
+
+
 def test_languages_and_rejection(spark):
     english = ["the cat sat on the mat with the other cat", "this is the house that they built there"] * 5
     german = ["der hund und die katze sind nicht im haus", "das ist ein schönes haus und ich mag es nicht"] * 5

@@ -41,7 +41,7 @@ def _shards(batches: Iterator[pa.RecordBatch], take: Callable) -> Iterator[list]
     held, size = [], 0
     for batch in batches:
         at = 0
-        for part in tokens.pieces(batch.column("text")):
+        for part in tokens.pieces(batch.column("text"), max_bytes=1 << 20):
             held.append(take(part, batch.column("language").slice(at, len(part)).to_numpy()))
             at, size = at + len(part), size + len(held[-1][0])
             if size >= SHARD:

@@ -25,6 +25,8 @@ DIMENSIONS = 8192
 UNKNOWN = "und"
 #: Texts of fewer trigrams are farther from any centroid; their limit shrinks with the root of the size.
 LONG_ENOUGH = 200
+#: Texts turned into vectors at once: a row takes 64 KB while its trigrams are counted.
+ROWS = 64
 #: A text may have so much of the least cosine in the sample, which does not hold every kind of text.
 SLACK = 0.5
 RESULT = "lang_pred string, score double, rejected boolean"
@@ -80,14 +82,32 @@ class LanguageModel:
 def _cluster(clusters: int, idf: np.ndarray):
     def fit(rows: pd.DataFrame) -> pd.DataFrame:
         texts = pa.array(rows.sort_values("text")["text"], pa.large_string())
-        x = np.concatenate([_vectors(_counts(part), idf) for part in tokens.pieces(texts, max_rows=256)])
-        centers = x[np.linspace(0, len(x) - 1, min(clusters, len(x))).astype(int)]
+        # A text has few of all trigrams, so only features other than 0 are kept, and vectors are laid out a few at a time.
+        packed = []
+        for part in tokens.pieces(texts, max_rows=ROWS):
+            x = _vectors(_counts(part), idf)
+            at = np.flatnonzero(x)
+            packed.append((len(x), at.astype(np.int32), x.ravel()[at]))
+
+        def vectors() -> Iterator[np.ndarray]:
+            for n, at, values in packed:
+                x = np.zeros((n, DIMENSIONS), np.float32)
+                np.put(x, at, values)
+                yield x
+
+        first = np.zeros(len(texts), bool)
+        first[np.linspace(0, len(texts) - 1, min(clusters, len(texts))).astype(int)] = True
+        ends = np.cumsum([n for n, _, _ in packed])
+        centers = np.concatenate([x[first[end - len(x) : end]] for x, end in zip(vectors(), ends)])
         for _ in range(12):
-            nearest = (x @ centers.T).argmax(1)
-            sums = np.stack([x[nearest == i].sum(0) for i in range(len(centers))])
+            sums = np.zeros_like(centers)
+            for x in vectors():
+                # Row by row, so that rounding doesn't depend on how many vectors are laid out.
+                for i, row in zip((x @ centers.T).argmax(1), x):
+                    sums[i] += row
             norms = np.sqrt((sums * sums).sum(1, keepdims=True))
             centers = np.where(norms > 0, sums / np.maximum(norms, 1e-9), centers).astype(np.float32)
-        least = float((x @ centers.T).max(1).min())
+        least = min(float((x @ centers.T).max(1).min()) for x in vectors())
         return pd.DataFrame({"lang": rows["lang"].iloc[0], "centroid": list(centers), "least": least})
 
     return fit
@@ -106,7 +126,7 @@ def train(docs: DataFrame, clusters: int = 4, sample_per_language: int = 2000) -
     def frequencies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total, n = np.zeros(DIMENSIONS, np.int64), 0
         for batch in batches:
-            for part in tokens.pieces(batch.column(0), max_rows=256):
+            for part in tokens.pieces(batch.column(0), max_rows=ROWS):
                 total += (_counts(part) > 0).sum(0)
                 n += len(part)
         yield pa.RecordBatch.from_pydict({"feature": np.arange(-1, DIMENSIONS), "texts": np.concatenate([[n], total])})
@@ -143,7 +163,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
         least = np.append(model.least * SLACK, 0.0)
         for texts in batches:
             best, cosine, sizes = [np.zeros(0, int)], [np.zeros(0)], [np.ones(0)]
-            for part in tokens.pieces(texts, max_rows=256):
+            for part in tokens.pieces(texts, max_rows=ROWS):
                 near = np.zeros((len(part), len(model.languages) + 1), np.float32)
                 if model.languages:
                     counts = _counts(part)

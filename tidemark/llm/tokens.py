@@ -43,7 +43,7 @@ def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     return np.cumprod(up), np.cumprod(down)
 
 
-def pieces(texts: pa.Array, max_bytes: int = 1 << 20, max_rows: int = 4096) -> Iterator[pa.Array]:
+def pieces(texts: pa.Array, max_bytes: int = 1 << 18, max_rows: int = 4096) -> Iterator[pa.Array]:
     """Slices of whole texts, each of about max_bytes or one longer text, so that work arrays stay small."""
     texts = texts.cast(pa.large_string())
     ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
@@ -106,7 +106,7 @@ def words(texts: pa.Array, spaces: bool = False) -> Words:
     edges = edges[edges > 0] - 1
     closes[edges] = inside[edges]
     start, end = np.flatnonzero(opens), np.flatnonzero(closes) + 1
-    up, down = _powers(1 << max(20, int(n).bit_length()))
+    up, down = _powers(1 << max(18, int(n).bit_length()))
     sums = np.zeros(n + 1, np.uint64)
     np.cumsum(_BYTE_VALUE[low] * up[:n], out=sums[1:])
     hashed = mix((sums[end] - sums[start]) * down[start])
