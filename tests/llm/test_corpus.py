@@ -166,6 +166,14 @@ def test_short_benchmark_items_beside_long_ones_are_found(spark):
     assert [[x["item_id"] for x in r.leaked] for r in found] == [[i] for i in range(10, 60)]
 
 
+def test_short_runs_are_summed_like_one_by_one():
+    rng = np.random.default_rng(3)
+    rows, run = rng.normal(size=(50, 4)), np.sort(rng.integers(0, 40, 200))
+    place, firsts = rng.integers(0, 50, 200), np.flatnonzero(np.diff(run, prepend=-1))
+    expected = [rows[place[run == r]].sum(0) for r in np.unique(run)]
+    assert np.allclose(decontamination._sums(rows, place, firsts), expected)
+
+
 def test_centroids_of_many_texts_are_fitted_in_little_memory():
     texts = pd.DataFrame({"text": [_words(60, i) for i in range(1500)], "lang": "x"})
     fit = language._cluster(4, np.ones(language.DIMENSIONS, np.float32))

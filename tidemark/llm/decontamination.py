@@ -51,12 +51,16 @@ class Vocabulary:
         found = tokens.words(pa.array(items, pa.large_string()))
         self.words = np.unique(found.hash)
         self.items = [found.hash[a:b] for a, b in zip(found.first, found.first[1:])]
+        # Most words of a text aren't in the vocabulary, and 20 bits of their hashes rule out nearly all of those.
+        self.starts = np.zeros(1 << 20, bool)
+        self.starts[self.words >> np.uint64(44)] = True
 
     def places(self, hashed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Which words are in the vocabulary, and their places."""
-        at = np.minimum(np.searchsorted(self.words, hashed), max(len(self.words) - 1, 0))
-        known = np.flatnonzero(self.words[at] == hashed)
-        return known, at[known]
+        known = np.flatnonzero(self.starts[hashed >> np.uint64(44)])
+        at = np.minimum(np.searchsorted(self.words, hashed[known]), max(len(self.words) - 1, 0))
+        same = self.words[at] == hashed[known]
+        return known[same], at[same]
 
 
 def _sum_by_row(rows: DataFrame, width: int, height: int) -> np.ndarray:
@@ -73,17 +77,39 @@ def _emit(total: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_arrays([pa.array(rows), pa.array(list(total[rows]), pa.list_(pa.float64()))], ["row", "values"])
 
 
-def _passages(found: tokens.Words, vocabulary: Vocabulary, idf: np.ndarray, length: int):
-    """Weighted vocabulary words and the passage of each: passages that start every STRIDE words, cut at texts."""
+def _blocks(found: tokens.Words, vocabulary: Vocabulary, idf: np.ndarray, apart: int = 1):
+    """Weighted vocabulary words, in order, and the block of STRIDE words that each is in.
+
+    Blocks are numbered through all texts; at least apart numbers stay free between two texts.
+    """
     known, place = vocabulary.places(found.hash)
     telling = idf[place] > 0
     known, place = known[telling], place[telling]
-    within = known - found.first[found.text[known]]
-    base = np.append(0, np.cumsum(found.per_text() // STRIDE + 1))[found.text[known]]
-    back = np.arange(-(-length // STRIDE))
-    passage = within[:, None] // STRIDE - back
-    keep = passage >= 0
-    return (base[:, None] + passage)[keep], np.repeat(place, keep.sum(1)), np.repeat(known, keep.sum(1))
+    base = np.append(0, np.cumsum(found.per_text() // STRIDE + 1 + apart))
+    text = found.text[known]
+    return base[text] + (known - found.first[text]) // STRIDE, place, known
+
+
+def _starts(ordered: np.ndarray) -> np.ndarray:
+    """Where each run of equal numbers starts; they are 0 or more."""
+    return np.flatnonzero(np.diff(ordered, prepend=-1))
+
+
+def _sums(rows: np.ndarray, place: np.ndarray, firsts: np.ndarray) -> np.ndarray:
+    """The sum of rows[place] for each run of places, which start at firsts.
+
+    First words of all runs are added at once, then second ones, and so on: runs are short, and there are many.
+    """
+    counts = np.diff(np.append(firsts, len(place)))
+    order = np.argsort(-counts, kind="stable")
+    firsts, counts = firsts[order], counts[order]
+    total = rows[place[firsts]]
+    for i in range(1, counts.max(initial=0)):
+        longer = np.searchsorted(-counts, -i)
+        total[:longer] += rows[place[firsts[:longer] + i]]
+    found = np.empty_like(total)
+    found[order] = total
+    return found
 
 
 def leaks(docs: DataFrame, benchmark: DataFrame, near: float = 0.5, overlap: float = 0.7, rank: int = 64) -> DataFrame:
@@ -131,20 +157,22 @@ def _leaks(docs: DataFrame, items: list[tuple], near: float, overlap: float, ran
     queries = queries * idf
     weights = np.linalg.norm(queries, axis=1)
     queries /= np.maximum(weights[:, None], 1e-9)
-    start = np.random.default_rng(5).normal(size=(size, rank))
+    weighted = np.random.default_rng(5).normal(size=(size, rank)) * idf[:, None]
 
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """The passages' matrix, transposed and times itself, times random vectors."""
         total = np.zeros((size, rank))
         for batch in batches:
             for part in tokens.pieces(batch.column(0)):
-                passage, place, _ = _passages(tokens.words(part), vocabulary, idf, STRIDE)
+                block, place, _ = _blocks(tokens.words(part), vocabulary, idf)
                 if len(place):
-                    _, row = np.unique(passage, return_inverse=True)
-                    weight = idf[place][:, None]
-                    sums = np.zeros((row.max() + 1, rank))
-                    np.add.at(sums, row, start[place] * weight)
-                    np.add.at(total, place, sums[row] * weight)
+                    firsts = _starts(block)
+                    sums = _sums(weighted, place, firsts)
+                    row = np.repeat(np.arange(len(firsts)), np.diff(np.append(firsts, len(block))))
+                    order = np.argsort(place, kind="stable")
+                    firsts = _starts(place[order])
+                    total[place[order][firsts]] += np.add.reduceat(sums[row[order]], firsts)
+        total *= idf[:, None]
         yield _emit(total)
 
     ranged = _sum_by_row(texts.mapInArrow(gather, "row long, values array<double>"), rank, size)
@@ -153,6 +181,10 @@ def _leaks(docs: DataFrame, items: list[tuple], near: float, overlap: float, ran
     basis = basis[:, values > 1e-6 * max(values.max(initial=0), 1e-9)].astype(np.float32)
     latent = (queries @ basis).astype(np.float32)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-9)
+    # What a word adds to the product of a passage's latent vector and each item's.
+    adds = (basis * idf[:, None].astype(np.float32)) @ latent.T
+    across = -(-length // STRIDE)
+    weights = weights.astype(np.float32)
     words = [x.tolist() for x in vocabulary.items]
     ids = [i for i, _ in items]
 
@@ -164,31 +196,44 @@ def _leaks(docs: DataFrame, items: list[tuple], near: float, overlap: float, ran
             for part in tokens.pieces(texts):
                 found = tokens.words(part)
                 leaked: list[dict[int, float]] = [{} for _ in range(len(part))]
-                passage, place, word = _passages(found, vocabulary, idf, length)
+                block, place, word = _blocks(found, vocabulary, idf, across)
+                if not len(block):
+                    out += [[] for _ in leaked]
+                    continue
+                # A block's words are added up once for all the passages that it is in; the last row is for empty blocks.
+                firsts = _starts(block)
+                sums = np.append(_sums(adds, place, firsts), np.zeros((1, len(items)), np.float32), axis=0)
+                row = np.full(block[-1] + across + 1, len(firsts))
+                row[block[firsts]] = np.arange(len(firsts))
+                # A passage holds the block that it is numbered by and those after it.
+                back = np.arange(across)
+                keep = (word - found.first[found.text[word]])[:, None] // STRIDE >= back
+                passage = (block[:, None] - back)[keep]
+                place, word = np.repeat(place, keep.sum(1)), np.repeat(word, keep.sum(1))
                 order = np.argsort(passage * size + place)
                 passage, place, word = passage[order], place[order], word[order]
-                firsts = np.flatnonzero(np.diff(passage, prepend=-1))
-                counts = np.diff(np.append(firsts, len(passage)))
                 # Fewer than three telling words cannot make most of an item.
-                several = counts >= 3
-                keep = np.repeat(several, counts)
+                counts = np.diff(np.append(_starts(passage), len(passage)))
+                keep = np.repeat(counts >= 3, counts)
                 passage, place, word = passage[keep], place[keep], word[keep]
-                firsts = np.flatnonzero(np.diff(passage, prepend=-1))
-                for group in np.array_split(np.arange(len(firsts)), 1 + len(firsts) // 2048):
-                    if not len(group):
-                        continue
-                    low, high = firsts[group[0]], firsts[group[-1] + 1] if group[-1] + 1 < len(firsts) else len(passage)
-                    starts = firsts[group] - low
-                    # A word's repeats in a passage add up before they are squared.
-                    new = np.flatnonzero(np.diff(passage[low:high] * size + place[low:high], prepend=-1))
-                    weight = np.diff(np.append(new, high - low)) * idf[place[low:high][new]]
-                    rows = np.searchsorted(new, starts)
-                    norm = np.sqrt(np.add.reduceat(weight**2, rows))[:, None]
-                    sums = np.add.reduceat(basis[place[low:high][new]] * weight[:, None].astype(np.float32), rows)
+                if not len(passage):
+                    out += [[] for _ in leaked]
+                    continue
+                firsts = _starts(passage)
+                # A word's repeats in a passage add up before they are squared.
+                new = _starts(passage * size + place)
+                weight = np.diff(np.append(new, len(passage))) * idf[place[new]]
+                norm = np.sqrt(np.add.reduceat(weight**2, np.searchsorted(new, firsts))).astype(np.float32)
+                begin, end = (f.reduceat(word, firsts) for f in (np.minimum, np.maximum))
+                for at in range(0, len(firsts), 512):
+                    numbers = passage[firsts[at : at + 512]]
+                    alike = sums[row[numbers]]
+                    for i in range(1, across):
+                        alike += sums[row[numbers + i]]
                     # Beside a longer item, passages hold much more than a short one; that must not make them unlike it.
-                    alike = sums @ latent.T / np.maximum(np.minimum(norm, weights), 1e-9)
-                    begin, end = (f.reduceat(word[low:high], starts) for f in (np.minimum, np.maximum))
-                    for g, item in zip(*np.nonzero(alike >= near)):
+                    enough = near * np.maximum(np.minimum(norm[at : at + 512, None], weights), np.float32(1e-9))
+                    for g, item in zip(*(x.tolist() for x in np.nonzero(alike >= enough))):
+                        g += at
                         text = found.text[begin[g]]
                         if leaked[text].get(item, 0) >= 1:
                             continue
